@@ -1,24 +1,20 @@
-"""Products to recommend to each visitor, learned from who viewed what.
+"""Products to recommend to each visitor, learned from the order in which visitors browse a category.
 
-A product's score for a visitor is its popularity, raised by how much more of the visitor's attention than
-of everybody's has gone to its category::
+Two products are *neighbours* each time a visitor discovers them in close succession within their category.
+A rule "who viewed this will view that" holds where the second product makes up a fair part of the first's
+neighbours, and that part is its confidence. A product's score for a visitor is the sum of the confidences of
+the rules that lead to it from what they have seen, plus a term for its popularity.
 
-    score = product's share of all viewings * (1 + visitor's viewings in the category
-                                                   / (PRIOR_VIEWINGS * category's share of all viewings))
-
-A viewing is a distinct pair of visitor and product, so a crawler's repeats count for nothing.
-
-Within a category this ranks products by popularity alone. A visitor's best ``n`` therefore lie at the top of
-a few popularity lists: the overall one and those of the categories they viewed. Reading each list ``n``
-places beyond the products they have seen in it finds the exact best ``n``, at a cost that grows with the
-views and not with visitors times products.
+Everything rests on *viewings*, the distinct pairs of visitor and product, so a crawler's repeats count for
+nothing. The work grows with the viewings, never with pairs of products or with visitors times products, and
+still finds each visitor's exact best products: one that no rule leads to can only win by popularity.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import moment
@@ -28,11 +24,14 @@ from tillworks.operators.ordering import with_row_number
 from tillworks.sources.scratch import Scratch
 
 RECOMMENDATIONS = 10
-# A visitor's own taste weighs as much as the crowd's once they have this many viewings.
-PRIOR_VIEWINGS = 10
+# Products are neighbours if they are at most this many places apart in a visitor's trail.
+NEIGHBOURHOOD = 2
+# As a product's confidences add up to 1 at most, this also bounds the number of its rules.
+MIN_CONFIDENCE = 0.03
+# What a product's share of all viewings is multiplied by in its score.
+POPULARITY_WEIGHT = 10
 
-_ALL_PRODUCTS = "all"
-_PLACES_PER_STRETCH = 1000
+_PLACES_PER_TASK = 10_000
 
 
 def recommend_products(
@@ -40,60 +39,64 @@ def recommend_products(
 ) -> DataFrame:
     """For each visitor with a view before ``cutoff``, the ``n`` best active products that they have not seen."""
     scratch = Scratch(views.sparkSession)
-    viewings = scratch.keep(_viewings(views, sessions, cutoff))
-    catalog = scratch.keep(_popularity(viewings, products))
-    lists = scratch.keep(_popularity_lists(catalog))
-
-    candidates = skew_join(_places_to_read(_interests(viewings, catalog), n), lists, ["list", "place"])
-    # A product may be met on the overall list and on its category's; only the latter has its full score.
-    scored = candidates.groupBy("user_id", "product_id").agg(F.max(F.col("share") * F.col("boost")).alias("score"))
-    unseen = scored.join(viewings, ["user_id", "product_id"], "left_anti")
-    # Spark keeps only the best n per visitor in each task before it shuffles for this window.
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
-    return unseen.select("user_id", rank.alias("rec_rank"), "product_id", "score").where(F.col("rec_rank") <= n)
-
-
-def _viewings(views: DataFrame, sessions: DataFrame, cutoff: datetime) -> DataFrame:
-    past = views.where(F.col("view_timestamp") < moment(cutoff)).select("session_id", "product_id", "view_id")
-    visitors = sessions.select("session_id", "user_id").dropna()
-    return skew_join(past.dropna(), visitors, "session_id").select("user_id", "product_id").distinct()
-
-
-def _popularity(viewings: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's ``share`` of all viewings. Each gets one for free, so that an unseen one has a share."""
-    catalog = products.select("product_id", "category_id", "is_active")
-    counted = catalog.join(viewings.groupBy("product_id").count(), "product_id", "left")
-    weighted = counted.select(*catalog.columns, (F.zeroifnull("count") + 1).alias("weight"))
-    return weighted.withColumn("total", grand_total(weighted, "weight"))
-
-
-def _lists_of_product() -> Column:
-    return F.explode(F.array_compact(F.array(F.lit(_ALL_PRODUCTS), F.concat(F.lit("in "), "category_id")))).alias("list")
-
-
-def _popularity_lists(catalog: DataFrame) -> DataFrame:
-    """The active products by popularity, overall and per category: ``list``, ``place`` and ``share``."""
-    share = (F.col("weight") / F.col("total")).alias("share")
-    entries = catalog.where("is_active").select(_lists_of_product(), "product_id", share)
-    return with_row_number(entries, "place", [F.desc("share"), "product_id"], ["list"])
-
-
-def _interests(viewings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per visitor and list: how many of its products they have ``seen``, and the ``boost`` for its scores."""
-    categorized = skew_join(viewings, catalog.select("product_id", "category_id"), "product_id", "left")
-    seen = categorized.select("user_id", _lists_of_product()).groupBy("user_id", "list").agg(F.count("*").alias("seen"))
-    shares = (
-        catalog.select(_lists_of_product(), "weight", "total")
-        .groupBy("list")
-        .agg((F.sum("weight") / F.max("total")).alias("list_share"))
-    )
-    liking = F.when(F.col("list") != _ALL_PRODUCTS, F.col("seen") / (PRIOR_VIEWINGS * F.col("list_share")))
-    return skew_join(seen, shares, "list").select("user_id", "list", "seen", (1 + F.zeroifnull(liking)).alias("boost"))
-
-
-def _places_to_read(interests: DataFrame, n: int) -> DataFrame:
-    """The first ``seen + n`` places of each list. A crawler's long reads are spread over tasks in stretches."""
-    depth = F.col("seen") + n
-    stretches = interests.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_STRETCH))))
-    places = F.sequence("start", F.least(depth, F.col("start") + _PLACES_PER_STRETCH - 1))
-    return stretches.repartition("user_id", "start").select("user_id", "list", "boost", F.explode(places).alias("place"))
+    viewings = scratch.keep(first_viewings(views.where(F.col("view_timestamp") < moment(cutoff)), sessions))
+    # Candidates go by their place in the chart, which is far cheaper to shuffle than their id.
+    chart = scratch.keep(popularity_chart(viewings, products))
+    leads = scratch.keep(_leads(association_rules(viewings, products, scratch), chart))
+
+    suggested = skew_join(viewings.drop("first_seen"), leads, "product_id").drop("product_id")
+    candidates = suggested.unionByName(_most_popular(viewings, chart, n), allowMissingColumns=True)
+    score = F.zeroifnull(F.sum("confidence")) + POPULARITY_WEIGHT * F.max("share")
+    scored = candidates.groupBy("user_id", "place").agg(score.alias("score"), F.count("is_seen").alias("seen"))
+
+    # Spark keeps only each visitor's best n in every task before it shuffles for this window.
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
+    best = scratch.keep(scored.where("seen = 0").withColumn("rec_rank", rank).where(F.col("rec_rank") <= n))
+    return skew_join(best, chart.drop("share"), "place").select("user_id", "rec_rank", "product_id", "score")
+
+
+def first_viewings(views: DataFrame, sessions: DataFrame) -> DataFrame:
+    """When each visitor first saw each product: ``user_id``, ``product_id`` and ``first_seen``."""
+    looks = views.select("session_id", "product_id", "view_timestamp").dropna()
+    attributed = skew_join(looks, sessions.select("session_id", "user_id").dropna(), "session_id")
+    return attributed.groupBy("user_id", "product_id").agg(F.min("view_timestamp").alias("first_seen"))
+
+
+def popularity_chart(viewings: DataFrame, products: DataFrame) -> DataFrame:
+    """The active products with their ``share`` of all viewings and their ``place`` by it, from 1."""
+    counts = viewings.groupBy("product_id").count()
+    counted = products.where("is_active").join(counts, "product_id", "left")
+    shares = counted.select("product_id", F.zeroifnull(F.col("count") / grand_total(counts, "count")).alias("share"))
+    return with_row_number(shares, "place", [F.desc("share"), "product_id"])
+
+
+def association_rules(viewings: DataFrame, products: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rules from a ``product_id`` to a ``neighbour``, with their ``confidence``."""
+    trail = ["user_id", "category_id"]
+    categorized = skew_join(viewings, products.select("product_id", "category_id").dropna(), "product_id")
+    steps = with_row_number(categorized, "step", [*trail, "first_seen", "product_id"]).drop("first_seen")
+    following = F.explode(F.sequence(F.col("step") + 1, F.col("step") + NEIGHBOURHOOD))
+    pairs = steps.withColumn("step", following).join(steps.withColumnRenamed("product_id", "later"), [*trail, "step"])
+
+    both_ways = pairs.selectExpr("stack(2, product_id, later, later, product_id) AS (product_id, neighbour)")
+    sightings = scratch.keep(both_ways.groupBy("product_id", "neighbour").count())
+    totals = sightings.groupBy("product_id").agg(F.sum("count").alias("total"))
+    # As decimals, confidences add up to the same score in any order.
+    confidence = (F.col("count") / F.col("total")).cast("decimal(7,6)").alias("confidence")
+    rules = skew_join(sightings, totals, "product_id").select("product_id", "neighbour", confidence)
+    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+
+
+def _leads(rules: DataFrame, chart: DataFrame) -> DataFrame:
+    """What viewing a product says about the chart's places: it suggests its neighbours and rules out itself."""
+    neighbours = skew_join(rules, chart.withColumnRenamed("product_id", "neighbour"), "neighbour").drop("neighbour")
+    return neighbours.unionByName(chart.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
+
+
+def _most_popular(viewings: DataFrame, chart: DataFrame, n: int) -> DataFrame:
+    """For each visitor, as much of the top of the chart as is sure to hold ``n`` products they have not seen."""
+    depths = viewings.groupBy("user_id").agg((F.count("*") + n).alias("depth"))
+    stretches = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_TASK))))
+    places = F.sequence("start", F.least("depth", F.col("start") + _PLACES_PER_TASK - 1))
+    wanted = stretches.repartition("user_id", "start").select("user_id", F.explode(places).alias("place"))
+    return skew_join(wanted, chart.drop("product_id"), "place")

@@ -36,7 +36,7 @@ def refused_offers(offers: DataFrame, scratch: Scratch) -> DataFrame:
     other one walks through a bounded stretch of the earliest open offers instead.
     """
     # An offer without a second key claims one of its own, which no real key can equal.
-    claim = F.expr("coalesce('key:' || second_key, 'id:' || row_id)")
+    claim = F.expr("coalesce('key:' || second_key, 'own:' || arrival_no)")
     remaining = scratch.keep(offers.withColumn("claim", claim).drop("second_key"))
     for pass_no in count():
         in_sequence = pass_no >= PARALLEL_PASSES and (pass_no - PARALLEL_PASSES) % 2 == 0

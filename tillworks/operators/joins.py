@@ -1,14 +1,18 @@
-"""An equi-join that keeps every row and still spreads a hot key over many tasks.
+"""Help for the two kinds of equi-join that Spark's defaults handle badly.
 
-Most queries avoid hot keys by aggregating before they join. This join is for those that cannot, because
-they return the rows themselves: the sessions of a very busy account, the lines of a best seller.
+Most queries avoid hot keys by aggregating before they join. :func:`skew_join` is for those that cannot,
+because they return the rows themselves: the sessions of a very busy account, the lines of a best seller.
+
+:func:`probable_partners` is for looking up a batch that is too large to broadcast in a table that is far
+too large to shuffle for every batch.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The sample only decides which keys are salted. It never affects the result.
@@ -16,7 +20,10 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
 _SALT = "_salt"
+# A hot key is cut into pieces well below a partition's size, because several may be hashed to the same one.
+_PIECES_PER_PARTITION = 8
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_BYTES_PER_FILTER_WORD = 32
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,36 +31,91 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
 
     If either side is within the session's broadcast limit, no task can be overloaded and the join is left
     to Spark. Otherwise one extra pass over ``rows`` finds their hot keys. The rows of those keys are dealt
-    out over all shuffle partitions, and only their partners in ``other`` are copied to each.
+    out over many partitions, and only their partners in ``other`` are copied to each. Rows are dealt
+    by their content, so they should carry their id.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if _fits_broadcast(other) or _fits_broadcast(rows):
+    limit = _broadcast_limit(rows.sparkSession)
+    if _estimated_bytes(other) <= limit or _estimated_bytes(rows) <= limit:
         return rows.join(other, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_key_hashes(rows, keys, partitions)
-    if not hot:
+    hot_keys = _salts_of_hot_keys(rows, keys)
+    if not hot_keys:
         return rows.join(other, keys, how)
 
-    is_hot = F.xxhash64(*keys).isin(hot)
-    # The salt comes from the row's content, so a retried task sends each row where its first attempt did.
-    row_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(partitions))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
-    salted = rows.withColumn(_SALT, row_salt)
-    return salted.join(other.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how).drop(_SALT)
+    salts_by_hash = F.expr(f"map({', '.join(f'{key_hash}L, {salts}' for key_hash, salts in hot_keys.items())})")
+    salts = F.coalesce(F.try_element_at(salts_by_hash, F.xxhash64(*keys)), F.lit(1))
+    # Unlike a random salt, this one sends each row of a retried task where its first attempt did.
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
+    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def probable_partners(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """All rows of ``table`` that join with ``batch``, and few of the others, without shuffling the table.
+
+    The batch's keys are folded into a Bloom filter whose size is set by the session's broadcast limit and
+    not by the batch; a very large batch only lets more rows through. The table is returned as it is if
+    Spark can broadcast one of the two sides anyway.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    limit = _broadcast_limit(table.sparkSession)
+    words = limit // _BYTES_PER_FILTER_WORD
+    if words < 1 or _estimated_bytes(batch) <= limit or _estimated_bytes(table) <= limit:
+        return table
+
+    word, bits = _filter_position(F.xxhash64(*keys), words)
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(bloom), is_set, "left_semi")
+
 
+def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch, unique by ``key``, that a much larger table lacks.
+
+    A plain anti join would shuffle the whole table, as Spark cannot broadcast its left side.
+    """
+    wanted = batch.select(key)
+    present = probable_partners(table.select(key), wanted, key).join(wanted, key, "left_semi")
+    return batch.join(present, key, "left_anti")
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """The hashes of the keys that would each fill half a partition; at most twice as many as partitions."""
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """The size by which Spark decides whether to broadcast a frame."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many pieces to cut each key that would fill half a partition, by the key's hash.
+
+    There cannot be more such keys than twice the partitions, so the limit loses none.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
-    counts = hashes.rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
-    threshold = max(largest.pop(None, 0) / (2 * partitions), MIN_SAMPLED_ROWS)
-    return [key_hash for key_hash, count in largest.items() if count >= threshold]
+    counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
+    fair_share = counts.pop(None, 0) / partitions
+    return {
+        key_hash: math.ceil(_PIECES_PER_PARTITION * count / fair_share)
+        for key_hash, count in counts.items()
+        if count >= max(fair_share / 2, MIN_SAMPLED_ROWS)
+    }
+
+
+def _filter_position(key_hash: Column, words: int) -> tuple[Column, Column]:
+    """A key's word in the filter, and the three bits that it sets there."""
+    # A shift takes its distance modulo 64, so each of these uses six other bits of the hash.
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key_hash, drop).cast("int"))
+        for drop in (46, 52, 58)
+    )
+    return F.pmod(key_hash, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)

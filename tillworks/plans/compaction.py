@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from tillworks.session import concurrently
 from tillworks.sources.store import Batch, Store
-from tillworks.streaming.consumer import parts_of
+from tillworks.streaming.ledger import parts_of
 from tillworks.streaming.live_result import LiveResult
 from tillworks.streaming.topics import Topic
 
@@ -17,6 +17,8 @@ def compact(store: Store, topics: Sequence[Topic], results: Sequence[LiveResult]
     Nothing that readers see changes, and the stored rows are not rewritten. The older folders are no longer
     read afterwards, but stay in place for readers that are still at an older version.
     """
+    for result in results:
+        result.catch_up(store)
     batch = Batch(store)
     parts = parts_of(topics)
     batch.supersede([*parts, *(result.part for result in results)])

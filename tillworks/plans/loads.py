@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillworks import schema
 from tillworks.functions.times import moment
 from tillworks.reports import accounts, assortment
-from tillworks.sources.store import INSERTED, Batch, Store, Version
+from tillworks.schema import Outcome
+from tillworks.sources.store import Batch, Store, Version
 from tillworks.sources.tables import TableSource
 from tillworks.streaming import topics
 from tillworks.streaming.consumer import Consumer
@@ -66,8 +67,7 @@ def backfill_demographics(store: Store, load_time: datetime) -> DataFrame:
         "user_id",
         moment(load_time).alias("created_at"),
         moment(load_time).alias("updated_at"),
-        F.lit(None).cast("bigint").alias("arrival_no"),
-        F.lit(INSERTED).alias("outcome"),
+        F.lit(Outcome.INSERTED).alias("outcome"),
     )
     batch.write_changes(demographics, records)
     batch.commit()

@@ -319,6 +319,19 @@ STORED_TABLES = (
 
 TABLES = {table.name: table for table in (*STORED_TABLES, USER_DEMOGRAPHICS, WISHLISTS, TICKET_MESSAGES)}
 
+
+class Outcome:
+    """What can become of a message. The first two change a table; the others lead to the quarantine."""
+
+    INSERTED = "inserted"
+    UPDATED = "updated"
+    IGNORED = "ignored"
+    KEY_CLASH = "key_clash"
+    MISSING_PARENT = "missing_parent"
+    MALFORMED = "malformed"
+    STOPPED = "stopped"
+
+
 # The log of all topics. ``arrival_no`` orders it; rows that share one are the same message, delivered again.
 MESSAGE_SCHEMA = T.StructType(
     [

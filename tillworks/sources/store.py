@@ -15,19 +15,17 @@ store, and one at a time may write each of its tables.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillworks.schema import MESSAGE_SCHEMA, SHOP_USERS, TABLES, USER_DEMOGRAPHICS, Kind, Table
+from tillworks.schema import MESSAGE_SCHEMA, SHOP_USERS, TABLES, USER_DEMOGRAPHICS, Kind, Outcome, Table
 from tillworks.sources import files
 from tillworks.sources.tables import TableFolder, conform, empty_frame, nested_demographics
 
-INSERTED = "inserted"
-UPDATED = "updated"
-
 BATCH_NO = T.StructField("batch_no", T.IntegerType())
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -39,7 +37,7 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-_CHANGE_FIELDS = (T.StructField("arrival_no", T.LongType()), T.StructField("outcome", T.StringType()))
+_CHANGE_FIELDS = [QUARANTINE_SCHEMA[name] for name in ("arrival_no", "arrived_at", "outcome")]
 
 
 def table_part(table: str) -> str:
@@ -86,7 +84,9 @@ class Store:
         origins = [table.name, SHOP_USERS.name] if table is USER_DEMOGRAPHICS else [table.name]
         found = (name for name in origins if self.stored and TableFolder(self.spark, self.stored).has(name))
         definition = {"schema": table.spark_schema.simpleString(), "stored": self.stored, "origin": next(found, None)}
-        files.create_json(self.spark, path, definition)
+        # Another consumer that needs the same table may be starting at the same time.
+        with suppress(FileExistsError):
+            files.create_json(self.spark, path, definition)
 
     def table_names(self) -> list[str]:
         names = files.list_names(self.spark, files.join(self.root, "definitions"))
@@ -127,6 +127,14 @@ class Version:
         self.store = store
         self.commits = commits
 
+    def until(self, batch_no: int) -> Version:
+        """The store as it was after an earlier batch."""
+        return Version(self.store, [commit for commit in self.commits if commit.number <= batch_no])
+
+    def since(self, batch_no: int) -> Version:
+        """Only what was written after an earlier batch."""
+        return Version(self.store, [commit for commit in self.commits if commit.number > batch_no])
+
     def names(self) -> list[str]:
         return self.store.table_names()
 
@@ -137,17 +145,17 @@ class Version:
         if not self.batches(table_part(name)):
             return rows
         changes = self.changes(name)
-        rows = rows.unionByName(changes.where(F.col("outcome") == INSERTED).select(*table.columns))
+        rows = rows.unionByName(changes.where(F.col("outcome") == Outcome.INSERTED).select(*table.columns))
         if not table.mutable:
             return rows
 
         last_update = F.max_by(F.struct(*table.mutable), F.struct("batch_no", "arrival_no")).alias("latest")
-        updates = changes.where(F.col("outcome") == UPDATED).groupBy(table.key).agg(last_update)
+        updates = changes.where(F.col("outcome") == Outcome.UPDATED).groupBy(table.key).agg(last_update)
         updated = {column: f"if(latest IS NULL, {column}, latest.{column}) AS {column}" for column in table.mutable}
         return rows.join(updates, table.key, "left").selectExpr(*(updated.get(c, c) for c in table.columns))
 
     def changes(self, name: str) -> DataFrame:
-        """A table's inserts and updates: its columns, ``arrival_no``, ``outcome`` and ``batch_no``."""
+        """A table's inserts and updates: its columns, ``arrival_no``, ``arrived_at``, ``outcome``, ``batch_no``."""
         durations = _durations(TABLES[name])
         written = [
             T.StructField(column.name, T.DayTimeIntervalType()) if column.name in durations else column
@@ -216,7 +224,7 @@ class Batch:
 
     def write_changes(self, table: Table, rows: DataFrame) -> None:
         """Write inserts and updates. Durations are written as intervals, so the files state their unit."""
-        origin = [name for name in ("arrival_no", "outcome", BATCH_NO.name) if name in rows.columns]
+        origin = [column.name for column in (*_CHANGE_FIELDS, BATCH_NO) if column.name in rows.columns]
         intervals = {column: F.make_dt_interval(secs=column) for column in _durations(table)}
         self.write(table_part(table.name), conform(rows, table, *origin).withColumns(intervals))
 

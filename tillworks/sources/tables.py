@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from pathlib import PurePosixPath
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +61,11 @@ class TableFolder:
         return reader.parquet(self.location(name))
 
     def overwrite(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.location(name))
+        """Replace a table. Spark clears it before it writes, so the rows must not come from that table."""
+        target = files.qualified(self.spark, self.location(name))
+        if any(PurePosixPath(unquote(read)).is_relative_to(target) for read in rows.inputFiles()):
+            raise ValueError(f"cannot overwrite {target} with rows that are read from it")
+        rows.write.mode("overwrite").parquet(target)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Decide for a whole batch what a database would decide for its messages one by one.
 
 Both judges return only the messages that are *not* inserted, as ``(arrival_no, outcome, field_name,
-reason)``. They work on keys alone, and they look the batch up in the tables with joins in which the batch
-may be the broadcast side, so a small batch scans a large table's keys but does not shuffle them.
+reason)``. They work on keys alone. A batch scans the keys of the tables it is checked against, but it
+shuffles only those that may concern it.
 """
 
 from __future__ import annotations
@@ -15,16 +15,11 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.admission import refused_offers
 from tillworks.operators.frames import union_all
-from tillworks.operators.joins import skew_join
-from tillworks.schema import TABLES, Table
+from tillworks.operators.joins import absent_from, probable_partners, skew_join
+from tillworks.schema import TABLES, Outcome, Table
 from tillworks.sources.scratch import Scratch
-from tillworks.sources.store import UPDATED
 from tillworks.sources.tables import TableSource
 
-IGNORED = "ignored"
-KEY_CLASH = "key_clash"
-MISSING_PARENT = "missing_parent"
-
 _SECOND_KEY = "second_key"
 
 
@@ -39,8 +34,7 @@ class Lookup(NamedTuple):
 def judge_ids(rows: DataFrame, table: Table, tables: TableSource, scratch: Scratch) -> DataFrame:
     """Check the primary key only: a message is inserted if it is the first with an id that the table lacks."""
     firsts = rows.groupBy(table.key).agg(F.min("arrival_no").alias("arrival_no"))
-    known = tables.table(table.name).select(table.key).join(firsts, table.key, "left_semi")
-    inserted = firsts.join(known, table.key, "left_anti")
+    inserted = absent_from(firsts, tables.table(table.name), table.key)
     repeats = scratch.keep(rows.select("arrival_no").join(inserted, "arrival_no", "left_anti"))
     return repeats.selectExpr("arrival_no", f"inline(array({_known_id(table)}))")
 
@@ -75,8 +69,8 @@ def judge_all(
         f"{first_missing_parent(table)} AS missing",
     )
     refused = refused_offers(screened.withColumn("eligible", F.isnull("missing")), scratch)
-    clash = _verdict(KEY_CLASH, f"'{','.join(table.second_key)}'", KEY_CLASH)
-    orphan = _verdict(MISSING_PARENT, "missing", MISSING_PARENT)
+    clash = _verdict(Outcome.KEY_CLASH, f"'{','.join(table.second_key)}'", Outcome.KEY_CLASH)
+    orphan = _verdict(Outcome.MISSING_PARENT, "missing", Outcome.MISSING_PARENT)
     verdict = f"CASE WHEN id_taken THEN {_known_id(table)} WHEN key_taken THEN {clash} ELSE {orphan} END"
     return refused.selectExpr("arrival_no", f"inline(array({verdict}))")
 
@@ -97,7 +91,7 @@ def look_up(rows: DataFrame, lookups: Iterable[Lookup], keys: DataFrame) -> Data
         f"named_struct('lookup', '{name}', 'space', '{space}', 'value', {value})" for name, space, value in lookups
     )
     asked = rows.selectExpr("arrival_no", f"inline(array({questions}))").where("value IS NOT NULL")
-    return skew_join(asked, keys, ["space", "value"])
+    return skew_join(asked, probable_partners(keys, asked, ["space", "value"]), ["space", "value"])
 
 
 def answers(hits: DataFrame, lookups: Iterable[Lookup], *aggregates: str) -> DataFrame:
@@ -116,7 +110,7 @@ def first_missing_parent(table: Table) -> str:
 
 
 def _known_id(table: Table) -> str:
-    return _verdict(UPDATED if table.mutable else IGNORED, f"'{table.key}'", "known_id")
+    return _verdict(Outcome.UPDATED if table.mutable else Outcome.IGNORED, f"'{table.key}'", "known_id")
 
 
 def _verdict(outcome: str, field_name: str, reason: str) -> str:

@@ -8,20 +8,24 @@ and it lets the consumer put a straggler in its rightful place.
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.frames import union_all
-from tillworks.schema import MESSAGE_SCHEMA, TABLES
+from tillworks.operators.joins import absent_from
+from tillworks.schema import TABLES, Outcome
 from tillworks.session import concurrently
 from tillworks.sources.message_log import start_stream, stream_log
 from tillworks.sources.scratch import Scratch
-from tillworks.sources.store import INSERTED, UPDATED, Batch, Store, Version, quarantine_part, table_part
+from tillworks.sources.store import Batch, Store, Version
 from tillworks.streaming import codec, constraints
+from tillworks.streaming.ledger import failures, outcomes, parts_of, taken_messages
 from tillworks.streaming.live_result import LiveResult
 from tillworks.streaming.topics import Topic, parents_first
 
@@ -30,8 +34,7 @@ logger = logging.getLogger(__name__)
 SKIP = "skip"
 STOP = "stop"
 
-MALFORMED = "malformed"
-STOPPED = "stopped"
+ByTopic = dict[Topic, DataFrame]
 
 
 class _Span(NamedTuple):
@@ -109,19 +112,18 @@ class Consumer:
         for table in tables:
             self.store.create_table(table)
         for result in self.results:
-            result.create(self.store)
+            result.catch_up(self.store)
 
     def _apply(self, messages: DataFrame) -> None:
         batch = Batch(self.store)
         with Scratch(self.spark) as scratch:
             pending = self._decode(messages, scratch)
             spans = _spans(pending)
-            if self._overlaps(batch.base, spans):
-                pending = self._each(pending, lambda topic: scratch.keep(_unseen(pending[topic], topic, batch.base)))
+            if self._reaches_back(spans, batch.base):
+                pending = self._without_redelivered(pending, batch.base, scratch)
                 spans = _spans(pending)
-            redo_from = _first(spans) if self.reorder and self._overlaps(batch.base, spans) else None
-            if redo_from is not None:
-                pending = self._recall(pending, batch, redo_from, scratch)
+            if self.reorder and self._reaches_back(spans, batch.base):
+                pending = self._with_recalled(pending, batch, _first(spans), scratch)
                 spans = _spans(pending)
             if self.on_error == STOP:
                 spans = self._until_failure(spans, batch.preview())
@@ -131,34 +133,41 @@ class Consumer:
             pending = {topic: pending[topic].where(f"arrival_no <= {span.last}") for topic, span in spans.items()}
             self._write(batch, pending, self._judge(pending, batch.preview(), scratch))
             for result in self.results:
-                result.update(batch, redo_from)
+                result.update(batch)
             batch.commit(max(span.last for span in spans.values()))
 
-    def _decode(self, messages: DataFrame, scratch: Scratch) -> dict[Topic, DataFrame]:
+    def _decode(self, messages: DataFrame, scratch: Scratch) -> ByTopic:
+        def decoded(topic: Topic) -> DataFrame:
+            return scratch.keep(codec.decode_distinct(messages, topic))
+
         if len(self.topics) > 1 and not any(topic.holds_secret for topic in self.topics):
             messages.persist()
         try:
-            return self._each(self.topics, lambda topic: scratch.keep(codec.decode_distinct(messages, topic)))
+            return concurrently(self.spark, decoded, self.topics)
         finally:
             messages.unpersist()
 
-    def _overlaps(self, version: Version, spans: Mapping[Topic, _Span]) -> bool:
-        """Whether a batch reaches back among the messages already taken. Most don't, and skip the history."""
+    def _reaches_back(self, spans: Mapping[Topic, _Span], version: Version) -> bool:
+        """Whether a batch begins among the messages already taken. Most don't, and need not read the ledger."""
         last_taken = version.last_arrival(parts_of(self.topics))
         return bool(spans) and last_taken is not None and _first(spans) <= last_taken
 
-    def _recall(
-        self, pending: Mapping[Topic, DataFrame], batch: Batch, start: int, scratch: Scratch
-    ) -> dict[Topic, DataFrame]:
+    def _without_redelivered(self, pending: ByTopic, version: Version, scratch: Scratch) -> ByTopic:
+        def unseen(topic: Topic) -> DataFrame:
+            return scratch.keep(absent_from(pending[topic], outcomes(version, [topic]), "arrival_no"))
+
+        return concurrently(self.spark, unseen, self.topics)
+
+    def _with_recalled(self, pending: ByTopic, batch: Batch, start: int, scratch: Scratch) -> ByTopic:
         """Withdraw the messages from ``start`` on from the store, and add them to the pending ones."""
         logger.info("judging the messages from arrival %d on again", start)
         batch.supersede(parts_of(self.topics), start)
 
-        def with_recalled(topic: Topic) -> DataFrame:
-            recalled = _taken_messages(topic, batch.base).where(f"arrival_no >= {start}")
+        def merged(topic: Topic) -> DataFrame:
+            recalled = taken_messages(batch.base, topic).where(f"arrival_no >= {start}")
             return scratch.keep(pending[topic].unionByName(codec.decode(recalled, topic)))
 
-        return self._each(self.topics, with_recalled)
+        return concurrently(self.spark, merged, self.topics)
 
     def _until_failure(self, spans: Mapping[Topic, _Span], version: Version) -> dict[Topic, _Span]:
         """Leave out the topics that are halted, and end the others at their first malformed message."""
@@ -173,10 +182,10 @@ class Consumer:
             running[topic] = span
         return running
 
-    def _judge(self, pending: Mapping[Topic, DataFrame], tables: Version, scratch: Scratch) -> dict[Topic, DataFrame]:
+    def _judge(self, pending: ByTopic, tables: Version, scratch: Scratch) -> ByTopic:
         """Per topic, the verdicts on the well-formed messages that are not inserted."""
         rows = {topic: codec.well_formed(messages) for topic, messages in pending.items()}
-        verdicts: dict[Topic, DataFrame] = {}
+        verdicts: ByTopic = {}
 
         def judge(topic: Topic) -> DataFrame:
             if topic not in self.constrained:
@@ -190,57 +199,28 @@ class Consumer:
             return constraints.judge_all(rows[topic], topic.table, tables, new_rows, scratch)
 
         for level in parents_first(pending, [topic for topic in self.constrained if topic in pending]):
-            verdicts.update(self._each(level, judge))
+            verdicts.update(concurrently(self.spark, judge, level))
         return verdicts
 
-    def _write(self, batch: Batch, pending: Mapping[Topic, DataFrame], verdicts: Mapping[Topic, DataFrame]) -> None:
+    def _write(self, batch: Batch, pending: ByTopic, verdicts: ByTopic) -> None:
         def judged(topic: Topic) -> DataFrame:
             rows = codec.well_formed(pending[topic]).drop("field_name", "reason")
-            return rows.join(verdicts[topic], "arrival_no", "left").fillna({"outcome": INSERTED})
+            return rows.join(verdicts[topic], "arrival_no", "left").fillna({"outcome": Outcome.INSERTED})
 
         def write_table(topic: Topic) -> None:
-            batch.write_changes(topic.table, judged(topic).where(F.col("outcome").isin(INSERTED, UPDATED)))
+            batch.write_changes(topic.table, judged(topic).where(F.col("outcome").isin(Outcome.INSERTED, Outcome.UPDATED)))
 
         def write_quarantine(topic: Topic) -> None:
-            outcome = STOPPED if self.on_error == STOP else MALFORMED
+            outcome = Outcome.STOPPED if self.on_error == STOP else Outcome.MALFORMED
             unreadable = codec.malformed(pending[topic]).withColumn("outcome", F.lit(outcome))
-            refused = judged(topic).where(~F.col("outcome").isin(INSERTED, UPDATED))
+            refused = judged(topic).where(~F.col("outcome").isin(Outcome.INSERTED, Outcome.UPDATED))
             batch.write_quarantine(topic.name, unreadable.unionByName(refused))
 
-        writes = [(write, topic) for topic in pending for write in (write_table, write_quarantine)]
-        self._each(writes, lambda job: job[0](job[1]))
-
-    def _each(self, items, action) -> dict:
-        return concurrently(self.spark, action, items)
-
-
-def parts_of(topics: Collection[Topic]) -> list[str]:
-    """The parts of a store that hold the messages of some topics."""
-    return [part for topic in topics for part in (table_part(topic.table.name), quarantine_part(topic.name))]
-
-
-def outcomes(version: Version, topics: Collection[Topic]) -> DataFrame:
-    """What became of every message taken: ``arrival_no``, ``topic`` and ``outcome``."""
-    frames = []
-    for topic in topics:
-        applied = version.changes(topic.table.name).where("arrival_no IS NOT NULL")
-        frames.append(applied.selectExpr("arrival_no", f"'{topic.name}' AS topic", "outcome"))
-        frames.append(version.quarantine(topic.name).select("arrival_no", "topic", "outcome"))
-    return union_all(frames)
+        writes = [partial(write, topic) for topic in pending for write in (write_table, write_quarantine)]
+        concurrently(self.spark, operator.call, writes)
 
 
-def quarantine(version: Version, topics: Collection[Topic]) -> DataFrame:
-    """The refused messages of several topics."""
-    return union_all(version.quarantine(topic.name) for topic in topics)
-
-
-def failures(version: Version, topics: Collection[Topic]) -> list[Row]:
-    """The message at which each halted topic stopped, with its fault. A topic has at most one."""
-    stopped = quarantine(version, topics).where(F.col("outcome") == STOPPED)
-    return stopped.select("topic", "arrival_no", "field_name", "reason").collect()
-
-
-def _spans(pending: Mapping[Topic, DataFrame]) -> dict[Topic, _Span]:
+def _spans(pending: ByTopic) -> dict[Topic, _Span]:
     """The span of each topic that has messages."""
     by_name = {topic.name: topic for topic in pending}
     messages = union_all(rows.select("topic", "arrival_no", "reason") for rows in pending.values())
@@ -255,15 +235,4 @@ def _first(spans: Mapping[Topic, _Span]) -> int:
 
 
 def _unseen(messages: DataFrame, topic: Topic, version: Version) -> DataFrame:
-    numbers = messages.select("arrival_no")
-    seen = outcomes(version, [topic]).select("arrival_no").join(numbers, "arrival_no", "left_semi")
-    return messages.join(seen, "arrival_no", "left_anti")
-
-
-def _taken_messages(topic: Topic, version: Version) -> DataFrame:
-    """A topic's messages so far. Those that were applied are spelled anew from the rows they became."""
-    applied = version.changes(topic.table.name).select(
-        "arrival_no", F.lit(topic.name).alias("topic"), codec.encode(topic).alias("payload")
-    )
-    refused = version.quarantine(topic.name).select(*MESSAGE_SCHEMA.names)
-    return refused.unionByName(applied, allowMissingColumns=True)
+    return absent_from(messages, outcomes(version, [topic]), "arrival_no")

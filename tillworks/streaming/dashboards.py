@@ -148,7 +148,7 @@ class LowStockAlerts(LiveResult):
         withdrawn_units = F.sum(F.when(F.col("sign") < 0, F.col("quantity")).otherwise(0))
         touched = change.messages(schema.ORDER_ITEMS).groupBy("product_id").agg(withdrawn_units.alias("withdrawn"))
         stocks = change.after.table(schema.PRODUCTS.name).select("product_id", "stock_quantity").dropna()
-        is_withdrawn = F.col("alert.arrival_no") >= F.lit(change.redo_from)
+        is_withdrawn = F.col("alert.arrival_no") >= F.lit(change.withdrawn_from(schema.ORDER_ITEMS))
         return (
             touched.join(stocks, "product_id")
             .join(previous.join(touched, "product_id", "left_semi"), "product_id", "left")

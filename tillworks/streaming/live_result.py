@@ -8,35 +8,38 @@ late it comes.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.schema import Table
-from tillworks.sources.store import Batch, Store, Version
+from tillworks.sources.store import Batch, Store, Version, table_part
 from tillworks.streaming.topics import Topic
 
 
-@dataclass(frozen=True)
 class Change:
-    """What the batches from ``first_batch`` on did to the tables.
+    """What the batches after number ``since`` did to the tables.
 
-    If they put a straggler in its place, they withdrew all earlier changes from arrival ``redo_from`` on
-    and made those that still hold again.
+    A batch that puts a straggler in its place withdraws all earlier changes from that arrival on, and adds
+    those that still hold again.
     """
 
-    before: Version
-    after: Version
-    first_batch: int
-    redo_from: int | None = None
+    def __init__(self, after: Version, since: int):
+        self.before = after.until(since)
+        self.after = after
+        self.since = since
 
     def added(self, table: Table) -> DataFrame:
-        return self.after.changes(table.name).where(F.col("batch_no") >= self.first_batch)
+        return self.after.since(self.since).changes(table.name).where(F.col("batch_no") > self.since)
+
+    def withdrawn_from(self, table: Table) -> int | None:
+        """The arrival number from which a table's earlier changes were withdrawn, if any were."""
+        cuts = (commit.supersedes.get(table_part(table.name)) for commit in self.after.since(self.since).commits)
+        return min((cut for cut in cuts if cut is not None), default=None)
 
     def withdrawn(self, table: Table) -> DataFrame:
-        return self.before.changes(table.name).where(F.col("arrival_no") >= F.lit(self.redo_from))
+        return self.before.changes(table.name).where(F.col("arrival_no") >= F.lit(self.withdrawn_from(table)))
 
     def messages(self, table: Table) -> DataFrame:
         """The added changes with ``sign`` 1 and the withdrawn ones with ``sign`` -1."""
@@ -76,39 +79,46 @@ class LiveResult(ABC):
     def part(self) -> str:
         return f"results/{self.name}"
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
+
     def read(self, version: Version) -> DataFrame:
         return self.present(self.latest_rows(version))
 
     def latest_rows(self, version: Version) -> DataFrame:
         """Each key's row from the last batch that touched it."""
-        rows = version.read(self.part, StructType.fromDDL(self.columns))
+        rows = version.read(self.part, self.schema)
         if len(version.batches(self.part)) <= 1:
             return rows.drop("batch_no")
         values = F.struct(*(name for name in rows.columns if name not in (self.key, "batch_no")))
         return rows.groupBy(self.key).agg(F.max_by(values, "batch_no").alias("row")).select(self.key, "row.*")
 
-    def create(self, store: Store) -> None:
-        """Unless the result exists, compute it from the stored rows and the messages taken so far."""
+    def catch_up(self, store: Store) -> None:
+        """Bring the result up to date if it is new, or if its tables were changed without it."""
         batch = Batch(store)
-        if batch.base.batches(self.part):
-            return
-        start = Version(store, [])
-        rows = self.opening(start)
-        if batch.base.commits:
-            previous = self.latest_rows(start) if rows is None else rows
-            touched = self.refresh(previous, Change(start, batch.base, first_batch=0))
-            rows = previous.join(touched, self.key, "left_anti").unionByName(touched)
-        if rows is not None:
-            self._write(batch, rows)
+        since = self._last_batch(batch.base)
+        missed = batch.base.since(since)
+        if any(missed.batches(table_part(topic.table.name)) for topic in self.topics):
+            self.update(batch)
+            batch.commit()
+        elif not since and (opening := self.opening(batch.base)) is not None:
+            batch.write(self.part, opening.to(self.schema))
             batch.commit()
 
-    def update(self, batch: Batch, redo_from: int | None) -> None:
-        """Add the rows that a batch changes to that batch."""
-        change = Change(batch.base, batch.preview(), batch.number, redo_from)
-        self._write(batch, self.refresh(self.latest_rows(batch.base), change))
-
-    def _write(self, batch: Batch, rows: DataFrame) -> None:
-        batch.write(self.part, rows.to(StructType.fromDDL(self.columns)))
+    def update(self, batch: Batch) -> None:
+        """Add to a batch the rows that have changed since the result was last written."""
+        change = Change(batch.preview(), self._last_batch(batch.base))
+        opening = None if change.since else self.opening(change.before)
+        if opening is None:
+            rows = self.refresh(self.latest_rows(batch.base), change)
+        else:
+            touched = self.refresh(opening, change)
+            rows = opening.join(touched, self.key, "left_anti").unionByName(touched)
+        batch.write(self.part, rows.to(self.schema))
+
+    def _last_batch(self, version: Version) -> int:
+        return max(version.batches(self.part), default=0)
 
 
 def _signed(plus: DataFrame, minus: DataFrame) -> DataFrame:

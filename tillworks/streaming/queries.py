@@ -12,13 +12,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.schema import Outcome
 from tillworks.sources import files
 from tillworks.sources.message_log import log_in, read_log
 from tillworks.sources.scratch import new_folder
 from tillworks.sources.store import Store, Version
 from tillworks.sources.tables import read_table
 from tillworks.streaming import dashboards, topics
-from tillworks.streaming.consumer import MALFORMED, STOP, Consumer, outcomes, quarantine
+from tillworks.streaming.consumer import STOP, Consumer
+from tillworks.streaming.ledger import outcomes, quarantine
 from tillworks.streaming.live_result import LiveResult
 from tillworks.streaming.monitoring import consumer_status
 from tillworks.streaming.publish import publish_to_folder, read_published
@@ -83,7 +85,7 @@ def ingest_all_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The malformed events that the skip policy sets aside, each with its first fault."""
     refused = quarantine(_consume(spark, sf_dir, None, EVENT_TOPICS), EVENT_TOPICS)
-    return refused.where(F.col("outcome") == MALFORMED).select("arrival_no", "topic", "payload", "field_name", "reason")
+    return refused.where(F.col("outcome") == Outcome.MALFORMED).select("arrival_no", "topic", "payload", "field_name", "reason")
 
 
 def ingest_stop_on_error(spark: SparkSession, sf_dir: str) -> DataFrame:

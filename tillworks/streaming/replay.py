@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import union_all
-from tillworks.schema import MESSAGE_SCHEMA, TABLES
+from tillworks.schema import MESSAGE_SCHEMA, TABLES, Outcome
 from tillworks.session import concurrently
 from tillworks.sources.scratch import Scratch
-from tillworks.sources.store import INSERTED, QUARANTINE_SCHEMA, Batch, Store, Version, quarantine_part
+from tillworks.sources.store import QUARANTINE_SCHEMA, Batch, Store, Version, quarantine_part
 from tillworks.streaming import codec, constraints
-from tillworks.streaming.constraints import MISSING_PARENT
-from tillworks.streaming.consumer import quarantine
+from tillworks.streaming.ledger import quarantine
 from tillworks.streaming.topics import EVENT_TOPICS, Topic, parents_first
 
 _REPORT_PART = "results/replay_waves"
@@ -32,7 +31,7 @@ _REPORT_COLUMNS = "topic string, row_id string, arrival_no bigint, wave int"
 
 def replay_quarantine(store: Store, topics: Sequence[Topic] = EVENT_TOPICS) -> DataFrame:
     """Replay the messages that the store's consumers refused for a missing parent."""
-    orphans = quarantine(store.current(), topics).where(F.col("outcome") == MISSING_PARENT)
+    orphans = quarantine(store.current(), topics).where(F.col("outcome") == Outcome.MISSING_PARENT)
     return replay(store, orphans.select(*MESSAGE_SCHEMA.names), topics)
 
 
@@ -92,8 +91,8 @@ def _with_waves(rows: DataFrame, topic: Topic, tables: Version, placed: Mapping[
 
 
 def _write(batch: Batch, topic: Topic, rows: DataFrame) -> None:
-    batch.write_changes(topic.table, rows.where("wave IS NOT NULL").withColumn("outcome", F.lit(INSERTED)))
-    orphans = rows.where("wave IS NULL").withColumns(dict.fromkeys(["outcome", "reason"], F.lit(MISSING_PARENT)))
+    batch.write_changes(topic.table, rows.where("wave IS NOT NULL").withColumn("outcome", F.lit(Outcome.INSERTED)))
+    orphans = rows.where("wave IS NULL").withColumns(dict.fromkeys(["outcome", "reason"], F.lit(Outcome.MISSING_PARENT)))
     others = batch.base.quarantine(topic.name).join(rows, "arrival_no", "left_anti")
     columns = QUARANTINE_SCHEMA.names
     batch.write_quarantine(topic.name, orphans.select(*columns).unionByName(others.select(*columns)))
