@@ -1,14 +1,12 @@
-"""Build the shop's tables from a few rows, and compare results."""
+"""Build the shop's tables and messages from a few rows."""
 
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -64,35 +62,3 @@ def message(topic: Topic, arrival_no: int, row_id: int, **values: object) -> dic
 
 def raw_message(topic: Topic, arrival_no: int, payload: str | None) -> dict:
     return {"arrival_no": arrival_no, "topic": topic.name, "arrived_at": ARRIVED_AT, "payload": payload}
-
-
-def sql_on(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and the rows that DuckDB gives for a statement over a folder's tables."""
-    with duckdb.connect() as connection:
-        for name in FOLDER_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        result = connection.sql(statement)
-        return result.columns, result.fetchall()
-
-
-def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as sorted tuples, nulls last."""
-    return sorted(map(tuple, (df.select(*columns) if columns else df).collect()), key=_order)
-
-
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """The same rows in any order. Everything but floating point must be exactly equal."""
-    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
-    for found, due in zip(actual, expected):
-        assert len(found) == len(due) and all(map(_same, found, due)), f"{found} != {due}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-
-
-def _same(found: object, due: object) -> bool:
-    if isinstance(found, float) and due is not None:
-        return math.isclose(found, due, rel_tol=1e-12)
-    return found == due
-
-
-def _order(row: tuple) -> list:
-    return [(value is None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]

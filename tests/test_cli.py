@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.helpers.tables import deliver, message, raw_message, rows_of, uid
+from tests.helpers.results import rows_of
+from tests.helpers.tables import deliver, message, raw_message, uid
 from tillworks.cli import main
 from tillworks.streaming.topics import CARTS, SESSIONS, USERS
 

@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 
 from tests.helpers import one_by_one
-from tests.helpers.tables import ARRIVED_AT, LOG, assert_same_rows, frame, message, raw_message, read_shop, rows_of, uid
+from tests.helpers.results import assert_same_rows, rows_of
+from tests.helpers.tables import ARRIVED_AT, LOG, frame, message, raw_message, read_shop, uid
 from tillworks.streaming import codec, publish, queries, topics
 
 # JSON values as they are written in a payload. Each is tried in every field of a topic.

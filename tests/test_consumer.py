@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import one_by_one
-from tests.helpers.tables import LOG, assert_same_rows, deliver, frame, message, raw_message, read_shop, rows_of, uid
-from tests.helpers.tables import write_shop
+from tests.helpers.results import assert_same_rows, rows_of
+from tests.helpers.tables import LOG, deliver, frame, message, raw_message, read_shop, uid, write_shop
 from tillworks.plans.compaction import compact
 from tillworks.sources.message_log import read_log
 from tillworks.sources.store import Batch, Store
@@ -138,7 +138,8 @@ def test_refused_messages_are_quarantined_with_payload_and_reason(spark, store):
 
 
 def test_view_durations_are_written_as_intervals(spark, store):
-    version = Consumer(store, [PRODUCT_VIEWS]).load(frame(spark, LOG, [message(PRODUCT_VIEWS, 1, 1, view_duration=-90)]))
+    view = message(PRODUCT_VIEWS, 1, 1, view_duration=-90)
+    version = Consumer(store, [PRODUCT_VIEWS]).load(frame(spark, LOG, [view]))
     written = spark.read.parquet(store.folder("tables/product_views", 1))
     assert rows_of(written, "view_duration") == [(timedelta(seconds=-90),)]
     assert rows_of(version.table("product_views"), "view_duration") == [(-90,)]

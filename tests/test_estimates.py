@@ -9,7 +9,8 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tests.helpers.tables import assert_same_rows, read_shop, rows_of, sql_on, write_shop
+from tests.helpers.results import assert_same_rows, rows_of, sql_on
+from tests.helpers.tables import read_shop, write_shop
 from tillworks.insights import queries as insights
 from tillworks.insights import sql
 from tillworks.models import queries as models
@@ -29,7 +30,8 @@ def is_future(time):
 
 def area_under_curve(scores, outcomes):
     """The chance that a positive case scores above a negative one, with ties counting half."""
-    positive, negative = (np.array([scores[key] for key in outcomes if outcomes[key] is side]) for side in (True, False))
+    positive = np.array([scores[key] for key in outcomes if outcomes[key]])
+    negative = np.array([scores[key] for key in outcomes if not outcomes[key]])
     return (np.sign(positive[:, None] - negative[None, :]).mean() + 1) / 2
 
 
@@ -68,7 +70,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(request, spark, folder):
 def test_abandonment_forecast_on_held_out_carts(spark, large_sample_folder):
     carts = read_shop(large_sample_folder)["carts"]
     statuses = {cart["cart_id"]: (cart["status"] or "").lower() for cart in carts if is_future(cart["created_at"])}
-    outcomes = {cart: status == "abandoned" for cart, status in statuses.items() if status in ("abandoned", "completed")}
+    labels = {"abandoned": True, "completed": False}
+    outcomes = {cart: labels[status] for cart, status in statuses.items() if status in labels}
     scores = dict(models.predict_cart_abandonment(spark, large_sample_folder).collect())
     assert scores.keys() == statuses.keys()
     assert area_under_curve(scores, outcomes) >= 0.7

@@ -7,8 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers.tables import LOG, assert_same_rows, frame, message, raw_message, read_shop, rows_of, sql_on, uid
-from tests.helpers.tables import write_shop
+from tests.helpers.results import assert_same_rows, rows_of, sql_on
+from tests.helpers.tables import LOG, frame, message, raw_message, read_shop, uid, write_shop
 from tillworks.kpis import sql as kpis_sql
 from tillworks.plans import end_to_end, kpi_jobs, loads, migration, quality_job, sales_export, sql
 from tillworks.quality import sql as quality_sql
@@ -143,10 +143,9 @@ def test_the_end_to_end_job_recovers_from_a_stop_between_its_stages(spark, tmp_p
     assert_same_rows(run().collect(), sql_on(odd_folder, sql.TOPICS_TO_KPIS)[1])
 
 
-def test_the_quality_job_counts_the_findings_of_every_check(spark, tmp_path, odd_folder):
-    counts = dict(quality_job.run_checks(spark, FolderWithLog(spark, odd_folder), str(tmp_path)).collect())
-    assert counts.keys() == {folder.name for folder in tmp_path.iterdir()} == quality_job.CHECKS.keys()
-    for name, found in counts.items():
-        statement = getattr(quality_sql, f"CHECK_{name.upper()}")
-        is_finding = "drifted" if name == "value_shares" else "true"
-        assert sql_on(odd_folder, f"SELECT count(*) FROM ({statement}) WHERE {is_finding}")[1] == [(found,)]
+def test_the_quality_job_keeps_the_findings_of_its_latest_run(spark, tmp_path, sample_folder, odd_folder):
+    for folder in (sample_folder, odd_folder):
+        counts = quality_job.run_checks(spark, FolderWithLog(spark, folder), str(tmp_path), ["time_order"])
+    _, expected = sql_on(odd_folder, quality_sql.CHECK_TIME_ORDER)
+    assert rows_of(counts) == [("time_order", len(expected))]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/time_order").collect(), expected)

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers.tables import frame, rows_of
+from tests.helpers.results import rows_of
+from tests.helpers.tables import frame
 from tillworks.kpis import customers, products, sales
 from tillworks.reports import accounts
 

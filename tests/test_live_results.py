@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.helpers.tables import LOG, assert_same_rows, frame, message, read_shop, rows_of, sql_on, uid, write_shop
+from tests.helpers.results import assert_same_rows, rows_of, sql_on
+from tests.helpers.tables import LOG, frame, message, read_shop, uid, write_shop
 from tillworks.plans.compaction import compact
 from tillworks.sources.store import Store
 from tillworks.streaming import sql

@@ -7,7 +7,7 @@ from itertools import accumulate, combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers.tables import assert_same_rows, rows_of
+from tests.helpers.results import assert_same_rows, rows_of
 from tillworks.operators import admission, paging
 from tillworks.operators.cooccurrence import repeated_pairs
 from tillworks.operators.frames import literal_rows
@@ -17,6 +17,12 @@ from tillworks.operators.ordering import with_row_number, with_running_total
 from tillworks.sources.scratch import Scratch
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as tables:
+        yield tables
+
+
 def largest_share_of_a_task(df):
     sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -87,7 +93,7 @@ def test_a_page_deep_in_billions_of_pairs(spark):
     assert rows_of(page) == [(2_500_000_000, 49_999, 49_999, 3 * 10**9), (2_500_000_001, 50_000, 0, 3 * 10**9)]
 
 
-def test_ancestry_of_chains_cycles_and_orphans(spark):
+def test_ancestry_of_chains_cycles_and_orphans(spark, scratch):
     parents = {0: None, **{n: n - 1 for n in range(1, 20)}, 20: 21, 21: 22, 22: 20, 23: 22, 24: 24, 25: 99, 26: 25}
     expected = set()
     for member in parents:
@@ -96,25 +102,25 @@ def test_ancestry_of_chains_cycles_and_orphans(spark):
             expected.add((member, node))
             node = parents[node]
     nodes = literal_rows(spark, list(parents.items()), "id int, parent int")
-    assert rows_of(ancestry(nodes, "id", "parent"), "member", "ancestor") == sorted(expected)
+    assert rows_of(ancestry(nodes, "id", "parent", scratch), "member", "ancestor") == sorted(expected)
 
 
 @pytest.mark.parametrize("small_basket", [0, 6, 100])
-def test_repeated_pairs_do_not_depend_on_the_method(spark, small_basket):
+def test_repeated_pairs_do_not_depend_on_the_method(spark, scratch, small_basket):
     rng = random.Random(3)
     baskets = [{0, *rng.sample(range(60), rng.choice([1, 2, 3, 8]))} for _ in range(40)]
     baskets += [set(range(30, 90)), set(range(80, 120)), *[set(range(200, 212))] * 5]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    pairs = repeated_pairs(literal_rows(spark, entries, "basket int, item int"), small_basket)
+    pairs = repeated_pairs(literal_rows(spark, entries, "basket int, item int"), scratch, small_basket)
     assert rows_of(pairs) == sorted((*pair, count) for pair, count in counts.items() if count >= 2)
 
 
-def test_giant_baskets_are_not_paired_out(spark):
+def test_giant_baskets_are_not_paired_out(spark, scratch):
     """Listing their pairs would take ten billion rows."""
     giants = spark.range(200_000).selectExpr("id div 100000 AS basket", "id - 3 * (id div 100000) AS item")
     small = spark.range(2).selectExpr("7L AS basket", "id AS item")
-    assert rows_of(repeated_pairs(giants.union(small))) == [
+    assert rows_of(repeated_pairs(giants.union(small), scratch)) == [
         (0, 1, 2),
         *((a, b, 2) for a, b in combinations(range(99_997, 100_000), 2)),
     ]

@@ -3,7 +3,8 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from tests.helpers.tables import frame, message, rows_of, uid, write_shop
+from tests.helpers.results import rows_of
+from tests.helpers.tables import frame, message, uid, write_shop
 from tillworks.quality import audits, master_data, orders, traffic
 from tillworks.schema import SHOP_ORDERS
 from tillworks.sources.tables import TableFolder
@@ -47,7 +48,7 @@ def test_a_rule_can_watch_a_stream(spark, tmp_path):
 
 def test_item_lines(spark):
     catalog = table(spark, "products", "product_id price", [("p", Decimal(10))])
-    in_carts = table(spark, "cart_items", "cart_item_id product_id quantity unit_price", [("a", "other", 0, Decimal(1))])
+    in_carts = table(spark, "cart_items", "cart_item_id product_id quantity unit_price", [("a", "q", 0, Decimal(1))])
     rows = [("b", "p", 5, *money("10.00 10.00")), ("c", "p", 1, *money("9.99 2.00"))]
     ordered = table(spark, "order_items", "order_item_id product_id quantity unit_price discount_amount", rows)
     found = orders.check_item_lines(in_carts, ordered, catalog)

@@ -56,5 +56,6 @@ def test_the_table_is_scanned_once(plan_of, query):
     assert plan_of(query).count("ReadSchema") == 1
 
 
-def test_a_payload_is_parsed_once_however_it_is_filtered(plan_of):
-    assert plan_of(selections.new_skus).count("from_json(") == 1
+def test_a_payload_is_parsed_and_checked_once_however_it_is_filtered(plan_of):
+    plan = plan_of(selections.new_skus)
+    assert plan.count("from_json(") == plan.count("(?:true|false)") == 1

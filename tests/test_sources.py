@@ -4,13 +4,16 @@ import uuid
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import call, patch
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.helpers.tables import frame, read_shop, rows_of, write_shop
+from tests.helpers.results import assert_same_rows, rows_of, sql_on
+from tests.helpers.tables import frame, read_shop, write_shop
+from tillworks.kpis import sql as kpis_sql
 from tillworks.operators.frames import literal_rows
-from tillworks.plans import migration
+from tillworks.plans import kpi_jobs, migration
 from tillworks.sources import catalog, files, message_log, scratch
 from tillworks.sources.database import Database, embedded_database_url
 from tillworks.sources.tables import TableFolder, matching
@@ -43,6 +46,19 @@ def test_tables_with_lists_and_records_migrate_to_a_database(spark, database, od
     assert database.names() == ["products", "shop_users"]
     for name in database.names():
         assert rows_of(database.table(name)) == rows_of(source.table(name))
+    with pytest.raises(ValueError, match="read from"):
+        migration.migrate(spark, database, database)
+
+
+def test_indicators_read_a_database_table_once(spark, tmp_path, database, odd_folder):
+    migration.migrate(spark, TableFolder(spark, odd_folder), database, "products|order_items")
+    with patch.object(database, "table", wraps=database.table) as table:
+        written = kpi_jobs.run_periods(spark, ["weekly", "monthly"], database, str(tmp_path))
+    assert table.call_args_list.count(call("products")) == 1
+    assert written["monthly"]["churn_rate"].error and written["weekly"]["payment_method_usage"].error
+    for name in ("sales_by_category", "customer_reviews"):
+        _, expected = sql_on(odd_folder, getattr(kpis_sql, name.upper()))
+        assert_same_rows(written["weekly"][name].read(spark).collect(), expected)
 
 
 def test_a_database_table_gets_its_declared_columns(spark, database):

@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.helpers.tables import assert_same_rows, sql_on
+from tests.helpers.results import assert_same_rows, sql_on
 
 PACKAGES = ("kpis", "reports", "selections", "quality", "insights", "plans", "streaming")
 FOLDERS = ("sample_folder", "odd_folder", "empty_folder")

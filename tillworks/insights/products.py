@@ -11,7 +11,7 @@ from tillworks.kpis.products import LOW_STOCK_THRESHOLD, rows_per_product
 from tillworks.operators.cooccurrence import repeated_pairs
 from tillworks.operators.joins import skew_join
 from tillworks.operators.ordering import with_row_number
-from tillworks.sources.scratch import Scratch
+from tillworks.sources.scratch import Scratch, checkpoint
 
 # HyperLogLog sketches of 2^13 buckets err by about 1.2%. They start as plain lists, so the sketch of a
 # product with few views is small and all but exact.
@@ -67,15 +67,16 @@ def product_reach(views: DataFrame, sessions: DataFrame) -> DataFrame:
 def bought_together(order_items: DataFrame) -> DataFrame:
     """The pairs of products that share at least two orders. A ``lift`` above 1 is more than chance explains."""
     lines = order_items.selectExpr("order_id AS basket", "product_id AS item").dropna()
-    entries = Scratch(order_items.sparkSession).keep(lines.distinct())
-    orders_with = entries.groupBy("item").count()
-    all_orders = entries.select(F.count_distinct("basket")).scalar()
+    with Scratch(order_items.sparkSession) as scratch:
+        entries = scratch.keep(lines.distinct())
+        orders_with = entries.groupBy("item").count()
+        pairs = repeated_pairs(entries, scratch).toDF("product_a", "product_b", "shared_orders")
+        for product, orders in (("product_a", "orders_a"), ("product_b", "orders_b")):
+            pairs = skew_join(scratch.keep(pairs), orders_with.toDF(product, orders), product)
 
-    pairs = repeated_pairs(entries).toDF("product_a", "product_b", "shared_orders")
-    for side in "ab":
-        pairs = skew_join(pairs, orders_with.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    lift = ratio(F.col("shared_orders").cast("double") * all_orders, F.col("orders_a").cast("double") * F.col("orders_b"))
-    return pairs.select("product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift"))
+        by_chance = ratio("orders_a", entries.select(F.count_distinct("basket")).scalar()) * F.col("orders_b")
+        lift = ratio("shared_orders", by_chance).alias("lift")
+        return checkpoint(pairs.select("product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift))
 
 
 def _estimated_distinct(column: str) -> Column:

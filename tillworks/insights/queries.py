@@ -25,7 +25,8 @@ def category_revenue_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_scorecard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All figures of each product on one row."""
-    return products.product_scorecard(*read_tables(spark, sf_dir, "products", "product_views", "cart_items", "order_items"))
+    names = ("products", "product_views", "cart_items", "order_items")
+    return products.product_scorecard(*read_tables(spark, sf_dir, *names))
 
 
 def approx_product_reach(spark: SparkSession, sf_dir: str) -> DataFrame:

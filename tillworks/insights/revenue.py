@@ -9,6 +9,7 @@ from tillworks.functions.arithmetic import REVENUE_TYPE, line_revenue, ratio, re
 from tillworks.functions.times import month_start
 from tillworks.kpis.sales import order_values, sales_by_category
 from tillworks.operators.hierarchy import ancestry
+from tillworks.sources.scratch import Scratch, checkpoint
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimate's rank is off by at most one in this many orders.
@@ -65,9 +66,10 @@ def category_revenue_rollup(categories: DataFrame, products: DataFrame, order_it
     """For each category: its own revenue, and the size and revenue of its subtree, to any depth."""
     sales = sales_by_category(order_items, products).withColumnRenamed("category_id", "member")
     own = F.when(F.col("member") == F.col("ancestor"), F.col("total_revenue"))
+    with Scratch(categories.sparkSession) as scratch:
+        members = checkpoint(ancestry(categories, "category_id", "parent_category_id", scratch))
     subtrees = (
-        ancestry(categories, "category_id", "parent_category_id")
-        .join(sales, "member", "left")
+        members.join(sales, "member", "left")
         .groupBy(F.col("ancestor").alias("category_id"))
         .agg(
             F.count("*").alias("subtree_size"),

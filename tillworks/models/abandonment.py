@@ -36,9 +36,13 @@ def predict_cart_abandonment(
 
 
 def _described(carts: DataFrame, sessions: DataFrame, cart_items: DataFrame) -> DataFrame:
-    visits = sessions.selectExpr("session_id", "lower(trim(device_type)) AS device", "lower(trim(utm_medium)) AS medium")
+    visits = sessions.selectExpr(
+        "session_id", "lower(trim(device_type)) AS device", "lower(trim(utm_medium)) AS medium"
+    )
     contents = cart_items.groupBy("cart_id").agg(
-        F.count("*").alias("items"), F.count("removed_timestamp").alias("removals"), F.sum(line_revenue()).alias("value")
+        F.count("*").alias("items"),
+        F.count("removed_timestamp").alias("removals"),
+        F.sum(line_revenue()).alias("value"),
     )
     return skew_join(carts, visits, "session_id", "left").join(contents, "cart_id", "left")
 

@@ -14,7 +14,8 @@ CUTOFF = datetime(2023, 12, 1)
 
 def predict_cart_abandonment(spark: SparkSession, sf_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """How likely each cart created since the cutoff is to be abandoned."""
-    return abandonment.predict_cart_abandonment(*read_tables(spark, sf_dir, "carts", "shop_sessions", "cart_items"), cutoff)
+    tables = read_tables(spark, sf_dir, "carts", "shop_sessions", "cart_items")
+    return abandonment.predict_cart_abandonment(*tables, cutoff)
 
 
 def predict_customer_churn(spark: SparkSession, sf_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -24,4 +25,5 @@ def predict_customer_churn(spark: SparkSession, sf_dir: str, cutoff: datetime =
 
 def recommend_products(spark: SparkSession, sf_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Ten unseen products for each visitor's recommendations page."""
-    return recommender.recommend_products(*read_tables(spark, sf_dir, "product_views", "shop_sessions", "products"), cutoff)
+    tables = read_tables(spark, sf_dir, "product_views", "shop_sessions", "products")
+    return recommender.recommend_products(*tables, cutoff)

@@ -21,7 +21,7 @@ from tillworks.functions.times import moment
 from tillworks.operators.frames import grand_total
 from tillworks.operators.joins import skew_join
 from tillworks.operators.ordering import with_row_number
-from tillworks.sources.scratch import Scratch
+from tillworks.sources.scratch import Scratch, checkpoint
 
 RECOMMENDATIONS = 10
 # Products are neighbours if they are at most this many places apart in a visitor's trail.
@@ -38,21 +38,16 @@ def recommend_products(
     views: DataFrame, sessions: DataFrame, products: DataFrame, cutoff: datetime, n: int = RECOMMENDATIONS
 ) -> DataFrame:
     """For each visitor with a view before ``cutoff``, the ``n`` best active products that they have not seen."""
-    scratch = Scratch(views.sparkSession)
-    viewings = scratch.keep(first_viewings(views.where(F.col("view_timestamp") < moment(cutoff)), sessions))
-    # Candidates go by their place in the chart, which is far cheaper to shuffle than their id.
-    chart = scratch.keep(popularity_chart(viewings, products))
-    leads = scratch.keep(_leads(association_rules(viewings, products, scratch), chart))
-
-    suggested = skew_join(viewings.drop("first_seen"), leads, "product_id").drop("product_id")
-    candidates = suggested.unionByName(_most_popular(viewings, chart, n), allowMissingColumns=True)
-    score = F.zeroifnull(F.sum("confidence")) + POPULARITY_WEIGHT * F.max("share")
-    scored = candidates.groupBy("user_id", "place").agg(score.alias("score"), F.count("is_seen").alias("seen"))
+    with Scratch(views.sparkSession) as scratch:
+        viewings = scratch.keep(first_viewings(views.where(F.col("view_timestamp") < moment(cutoff)), sessions))
+        # Candidates go by their place in the chart, which is far cheaper to shuffle than their id.
+        chart = scratch.keep(popularity_chart(viewings, products))
+        leads = scratch.keep(_leads(association_rules(viewings, products, scratch), chart))
 
-    # Spark keeps only each visitor's best n in every task before it shuffles for this window.
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
-    best = scratch.keep(scored.where("seen = 0").withColumn("rec_rank", rank).where(F.col("rec_rank") <= n))
-    return skew_join(best, chart.drop("share"), "place").select("user_id", "rec_rank", "product_id", "score")
+        suggested = skew_join(viewings.drop("first_seen"), leads, "product_id").drop("product_id")
+        candidates = suggested.unionByName(_most_popular(viewings, chart, n), allowMissingColumns=True)
+        best = skew_join(scratch.keep(_best_unseen(candidates, n)), chart.drop("share"), "place")
+        return checkpoint(best.select("user_id", "rec_rank", "product_id", "score"))
 
 
 def first_viewings(views: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -84,7 +79,7 @@ def association_rules(viewings: DataFrame, products: DataFrame, scratch: Scratch
     # As decimals, confidences add up to the same score in any order.
     confidence = (F.col("count") / F.col("total")).cast("decimal(7,6)").alias("confidence")
     rules = skew_join(sightings, totals, "product_id").select("product_id", "neighbour", confidence)
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return scratch.keep(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
 
 
 def _leads(rules: DataFrame, chart: DataFrame) -> DataFrame:
@@ -100,3 +95,11 @@ def _most_popular(viewings: DataFrame, chart: DataFrame, n: int) -> DataFrame:
     places = F.sequence("start", F.least("depth", F.col("start") + _PLACES_PER_TASK - 1))
     wanted = stretches.repartition("user_id", "start").select("user_id", F.explode(places).alias("place"))
     return skew_join(wanted, chart.drop("product_id"), "place")
+
+
+def _best_unseen(candidates: DataFrame, n: int) -> DataFrame:
+    score = F.zeroifnull(F.sum("confidence")) + POPULARITY_WEIGHT * F.max("share")
+    scored = candidates.groupBy("user_id", "place").agg(score.alias("score"), F.count("is_seen").alias("seen"))
+    # Spark keeps only each visitor's best n in every task before it shuffles for this window.
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
+    return scored.where("seen = 0").withColumn("rec_rank", rank).where(F.col("rec_rank") <= n)

@@ -11,19 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import skew_join
+from tillworks.operators.joins import shuffle_partitions, skew_join
 from tillworks.sources.scratch import Scratch
 
 SMALL_BASKET = 100
 
 
-def repeated_pairs(entries: DataFrame, small_basket: int = SMALL_BASKET) -> DataFrame:
+def repeated_pairs(entries: DataFrame, scratch: Scratch, small_basket: int = SMALL_BASKET) -> DataFrame:
     """Rows ``(item_a, item_b, shared)`` with ``item_a < item_b`` and at least two shared baskets.
 
     ``entries`` holds distinct, non-null rows ``(basket, item)`` and is read several times. ``small_basket``
     only selects the method for each basket; the result does not depend on it.
     """
-    scratch = Scratch(entries.sparkSession)
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = scratch.keep(sizes.where(F.col("size") > small_basket))
 
@@ -47,7 +46,7 @@ def _large_basket_pairs(entries: DataFrame, large: DataFrame, scratch: Scratch)
 
     # For an item that is in more baskets than this basket has items, the basket is the shorter walk.
     is_common = F.col("baskets") >= F.col("size")
-    with_common = _pairs_within(members.where(is_common), members, ["basket"])
+    with_common = _pairs_within(members, members.where(is_common), ["basket"])
 
     overlaps = scratch.keep(_overlaps(members.where(~is_common), entries, scratch))
     among_rare = _pairs_within(overlaps, overlaps, ["basket", "other"]).where("item < partner")
@@ -77,7 +76,6 @@ def _overlaps(members: DataFrame, entries: DataFrame, scratch: Scratch) -> DataF
 
 def _pairs_within(items: DataFrame, partners: DataFrame, group: list[str]) -> DataFrame:
     # The output is far larger than the input, so the input's size must not decide the number of tasks.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = items.select(*group, "item").repartition(tasks, *group, "item")
+    left = items.select(*group, "item").repartition(shuffle_partitions(items.sparkSession), *group, "item")
     pairs = skew_join(left, partners.select(*group, F.col("item").alias("partner")), group)
     return pairs.where("item != partner").select("basket", "item", "partner")

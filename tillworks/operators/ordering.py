@@ -8,47 +8,50 @@ counts or adds up its own rows, and is then shifted by the totals of the slices
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.sources.scratch import checkpoint
 
+# The bits in which ``monotonically_increasing_id`` counts the rows of a partition.
+_POSITION_BITS = 2**33 - 1
+
 
 def with_row_number(
     df: DataFrame, name: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each group from 1. ``order_by`` must break all ties; null is a group of its own."""
-    sort_key = [*group_by, *order_by]
-    in_order = df.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-    sliced = _fix_slices(in_order.withColumn(name, F.monotonically_increasing_id()), group_by)
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("_total"), F.min(name).alias("_first"))
-    shifts = slices.select("_slice", (_total_before(group_by) - F.col("_first") + 1).alias("_shift"))
-    return _shifted(sliced, shifts, name)
+    if group_by:
+        return with_running_total(df, name, F.lit(1), order_by, group_by)
+
+    in_order = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    sliced = _fix_slices(in_order.withColumn(name, F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)))
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first_number = F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), "_slice")
+    return sliced.withColumn(name, first_number + F.col(name)).drop("_slice")
 
 
 def with_running_total(
-    df: DataFrame, name: str, value: str, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
+    df: DataFrame, name: str, value: Column | str, order_by: Sequence[Column | str], group_by: Sequence[str]
 ) -> DataFrame:
     """Add up ``value`` over each row and those before it in its group. Nulls count as zero."""
-    sliced = _fix_slices(df.repartitionByRange(*group_by, *order_by), group_by)
-    slices = sliced.groupBy("_slice").agg(F.sum(value).alias("_total"))
-    shifts = slices.select("_slice", _total_before(group_by).alias("_shift"))
-    so_far = Window.partitionBy("_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return _shifted(sliced.withColumn(name, F.zeroifnull(F.sum(value).over(so_far))), shifts, name)
-
-
-def _fix_slices(ranged: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """Range bounds are sampled anew for every reader, so the slices must be stored before they are used."""
-    return checkpoint(ranged.withColumn("_slice", F.struct(F.spark_partition_id().alias("_no"), *group_by)))
+    # As a struct, a group can be joined on even where its columns are null.
+    sliced = _fix_slices(df.repartitionByRange(*group_by, *order_by)).withColumn("_group", F.struct(*group_by))
+    piece = ["_group", "_slice"]
 
+    earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*piece).agg(F.sum(value).alias("_total"))
+    shifts = totals.select(*piece, F.sum("_total").over(earlier_slices).alias("_shift"))
 
-def _total_before(group_by: Sequence[str]) -> Column:
-    """A window over the totals of a group's slices, which are no more than the shuffle partitions."""
-    slices = Window.partitionBy(*(F.col("_slice")[name] for name in group_by)).orderBy("_slice._no")
-    return F.zeroifnull(F.sum("_total").over(slices.rowsBetween(Window.unboundedPreceding, -1)))
+    so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    within = sliced.withColumn(name, F.sum(value).over(so_far))
+    total = F.zeroifnull(name) + F.zeroifnull("_shift")
+    return within.join(shifts, piece).select(*df.columns, total.alias(name))
 
 
-def _shifted(sliced: DataFrame, shifts: DataFrame, name: str) -> DataFrame:
-    joined = sliced.join(shifts, "_slice")
-    return joined.withColumn(name, F.col(name) + F.col("_shift")).drop("_slice", "_shift")
+def _fix_slices(ranged: DataFrame) -> DataFrame:
+    """Range bounds are sampled anew for every reader, so the slices must be stored before they are used."""
+    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))

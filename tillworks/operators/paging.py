@@ -37,7 +37,7 @@ def pair_page(
         raise ValueError("limit and offset must not be negative")
     spark = left.sparkSession
     sizes = (side.select(F.count("*")).scalar() for side in (left, right))
-    left_rows, right_rows = spark.range(1).select(*sizes).first()
+    left_rows, right_rows = spark.range(1, numPartitions=1).select(*sizes).first()
     total = left_rows * right_rows
     end = min(offset + limit, total)
     width = max(right_rows, 1)

@@ -37,6 +37,7 @@ def refresh_shop_kpis(spark: SparkSession, stored: str, log: str, root: str) ->
     snapshot = TableFolder(spark, files.join(root, "snapshot"))
     migrate(spark, version, snapshot)
 
-    written = write_indicators(spark, INDICATORS, snapshot, files.join(root, "kpis"))
-    figures = (folder.read(spark).select(name).scalar().alias(name) for name, folder in written.items())
+    folders = {files.join(root, "kpis", indicator.name): indicator for indicator in INDICATORS}
+    written = write_indicators(spark, folders, snapshot)
+    figures = (written[path].read(spark).select(kpi.name).scalar().alias(kpi.name) for path, kpi in folders.items())
     return spark.range(1, numPartitions=1).select(*figures)

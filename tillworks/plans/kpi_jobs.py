@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 from tillworks.kpis import customers, products, sales
 from tillworks.session import concurrently
 from tillworks.sources import files
+from tillworks.sources.database import Database
+from tillworks.sources.scratch import Scratch
 from tillworks.sources.tables import TableSource
 
 logger = logging.getLogger(__name__)
@@ -80,29 +84,45 @@ def run_periods(
     if unknown:
         raise ValueError(f"unknown run type {unknown[0]!r}; choose from {', '.join(RUN_TYPES)}")
 
-    def run(run_type: str) -> dict[str, Written]:
-        return write_indicators(spark, RUN_TYPES[run_type], source, files.join(output_root, f"{run_type}_kpis"))
+    wanted = {
+        files.join(output_root, f"{run_type}_kpis", indicator.name): (run_type, indicator)
+        for run_type in run_types
+        for indicator in RUN_TYPES[run_type]
+    }
+    written = write_indicators(spark, {path: indicator for path, (_, indicator) in wanted.items()}, source)
+    periods: dict[str, dict[str, Written]] = {run_type: {} for run_type in run_types}
+    for path, (run_type, indicator) in wanted.items():
+        periods[run_type][indicator.name] = written[path]
+    return periods
 
-    return concurrently(spark, run, dict.fromkeys(run_types))
 
+def write_indicators(spark: SparkSession, folders: Mapping[str, Indicator], source: TableSource) -> dict[str, Written]:
+    """Overwrite each folder with its indicator, side by side. One that fails is reported and stops no other.
 
-def write_indicators(
-    spark: SparkSession, indicators: Iterable[Indicator], source: TableSource, folder: str
-) -> dict[str, Written]:
-    """Overwrite ``<folder>/<indicator>`` for each indicator. One that fails is reported and stops no other.
-
-    The inputs are not cached. Each indicator scans just the few columns it needs, which costs less than
-    holding a table of any size in memory or on the executors' disks.
+    Parquet inputs are not cached: each indicator scans just its few columns, which costs less than holding
+    a table of any size. A database is spared, and read once for a table that several indicators need.
     """
-
-    def write(indicator: Indicator) -> Written:
-        path = files.join(folder, indicator.name)
+    readers = Counter(name for indicator in folders.values() for name in indicator.reads)
+    shared = {name: Lock() for name, count in readers.items() if count > 1 and isinstance(source, Database)}
+    copies: dict[str, DataFrame] = {}
+
+    def table(name: str) -> DataFrame:
+        if name not in shared:
+            return source.table(name)
+        with shared[name]:
+            if name not in copies:
+                copies[name] = scratch.keep(source.table(name))
+            return copies[name]
+
+    def write(path: str) -> Written:
+        indicator = folders[path]
         try:
-            result = indicator.compute(*map(source.table, indicator.reads))
+            result = indicator.compute(*map(table, indicator.reads))
             result.write.mode("overwrite").parquet(path)
         except Exception as error:
             logger.exception("indicator %s failed", indicator.name)
             return Written(path, error=error)
         return Written(path, result.schema)
 
-    return {indicator.name: written for indicator, written in concurrently(spark, write, indicators).items()}
+    with Scratch(spark) as scratch:
+        return concurrently(spark, write, folders)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
-from tillworks.plans import end_to_end, kpi_jobs, loads, migration, sales_export
+from tillworks.plans import end_to_end, kpi_jobs, loads, migration, quality_job, sales_export
 from tillworks.reports.accounts import distribution
 from tillworks.schema import STORED_TABLES
 from tillworks.sources import catalog
@@ -24,6 +24,7 @@ from tillworks.sources.scratch import new_folder
 from tillworks.sources.store import Store, Version
 from tillworks.sources.tables import TableFolder, read_table
 from tillworks.streaming import topics
+from tillworks.streaming.logged_tables import FolderWithLog
 from tillworks.streaming.topics import Topic
 
 STORED_TABLES_PATTERN = "|".join(table.name for table in STORED_TABLES)
@@ -84,7 +85,13 @@ def monthly_sales_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the order lines by year and month; the totals of each month in the registered table."""
     root = new_folder(spark, "export")
     database = _new_database(spark, "reporting", root)
-    return sales_export.monthly_totals(sales_export.export_monthly_sales(spark, TableFolder(spark, sf_dir), root, database))
+    exported = sales_export.export_monthly_sales(spark, TableFolder(spark, sf_dir), root, database)
+    return sales_export.monthly_totals(exported)
+
+
+def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run all quality checks and keep their findings; how many each of them has."""
+    return quality_job.run_checks(spark, FolderWithLog(spark, sf_dir), new_folder(spark, "quality"))
 
 
 def snapshot_migration(spark: SparkSession, sf_dir: str, runs: int = 2) -> DataFrame:
@@ -161,7 +168,9 @@ def _headlines(
     folders: Mapping[str, DataFrame], headlines: Mapping[str, tuple[str | None, str]], key_name: str
 ) -> DataFrame:
     return union_all(
-        folders[kpi].selectExpr(f"'{kpi}' AS kpi", f"string({key or 'NULL'}) AS {key_name}", f"double({figure}) AS value")
+        folders[kpi].selectExpr(
+            f"'{kpi}' AS kpi", f"string({key or 'NULL'}) AS {key_name}", f"double({figure}) AS value"
+        )
         for kpi, (key, figure) in headlines.items()
     )
 

@@ -1,6 +1,7 @@
 """What the batch jobs write, restated in DuckDB's SQL over their input, as a check for the tests."""
 
 from tillworks.kpis import sql as kpis
+from tillworks.quality import sql as checks
 from tillworks.schema import STORED_TABLES
 from tillworks.streaming import sql as consumed
 from tillworks.streaming import topics
@@ -76,6 +77,28 @@ CATALOG_REGISTRATION = " UNION ALL ".join(
     for ordinal, field in enumerate(table.fields, start=1)
 )
 
+QUALITY_REPORT = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, count(*) AS findings FROM ({statement})"
+    for name, statement in {
+        "order_amounts": checks.CHECK_ORDER_AMOUNTS,
+        "item_lines": checks.CHECK_ITEM_LINES,
+        "ticket_scores": checks.CHECK_TICKET_SCORES,
+        "durations": checks.CHECK_DURATIONS,
+        "device_profiles": checks.CHECK_DEVICE_PROFILES,
+        "traffic_tags": checks.CHECK_TRAFFIC_TAGS,
+        "product_patterns": checks.CHECK_PRODUCT_PATTERNS,
+        "sku_prefixes": checks.CHECK_SKU_PREFIXES,
+        "category_tree": checks.CHECK_CATEGORY_TREE,
+        "user_addresses": checks.CHECK_USER_ADDRESSES,
+        "required_and_widths": checks.CHECK_REQUIRED_AND_WIDTHS,
+        "references": checks.CHECK_REFERENCES,
+        "second_keys": checks.STORED_SECOND_KEYS,
+        "value_domains": checks.CHECK_VALUE_DOMAINS,
+        "time_order": checks.CHECK_TIME_ORDER,
+        "value_shares": f"FROM ({checks.CHECK_VALUE_SHARES}) WHERE drifted",
+    }.items()
+)
+
 DATABASE_ROUND_TRIP = "SELECT * FROM order_items"
 
 LOAD_CATEGORIES = consumed.consumed_table(topics.PRODUCT_CATEGORIES)

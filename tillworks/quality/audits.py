@@ -20,17 +20,18 @@ from tillworks.sources.tables import TableSource
 
 def check_required_and_widths(source: TableSource, tables: Iterable[Table] = STORED_TABLES) -> DataFrame:
     """The cells that are null though required, or hold more code points than their column's width."""
+    no_length = F.lit(None).cast("int")
 
     def rules(table: Table) -> Iterator[Rule]:
         for field in table.fields:
-            details = {"column_name": field.name, "text_length": F.length(F.col(field.name).cast("string"))}
+            cell = {"column_name": field.name}
             if field.required:
-                yield F.isnull(field.name), {**details, "rule_name": "null_required"}
+                yield F.isnull(field.name), {**cell, "rule_name": "null_required", "text_length": no_length}
             if field.width:
-                yield F.length(field.name) > field.width, {**details, "rule_name": "too_long"}
+                length = F.length(field.name)
+                yield length > field.width, {**cell, "rule_name": "too_long", "text_length": length}
 
-    cells = union_all(findings(source.table(table.name), row_of(table.name), rules(table)) for table in tables)
-    return cells.select("table_name", "row_id", "column_name", "rule_name", "text_length")
+    return union_all(findings(source.table(table.name), row_of(table.name), rules(table)) for table in tables)
 
 
 def check_references(source: TableSource, tables: Iterable[Table] = STORED_TABLES) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.quality import audits, master_data, orders, traffic
 from tillworks.sources.tables import TableFolder, read_table, read_tables
 from tillworks.streaming.logged_tables import FolderWithLog
+from tillworks.streaming.topics import TOPICS
 
 
 def check_order_amounts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def check_references(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def check_second_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keys of the stored tables that should be unique besides the id, and are not."""
-    return audits.check_second_keys(TableFolder(spark, sf_dir))
+    """Keys that should be unique besides the id, and are not or would not be if the log were applied unchecked."""
+    return audits.check_second_keys(FolderWithLog(spark, sf_dir, TOPICS.values()))
 
 
 def check_value_domains(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """The quality checks restated in DuckDB's SQL, as an independent check for the tests."""
 
 from tillworks.quality.expectations import DOMAINS, SHARES
-from tillworks.schema import STORED_TABLES
-from tillworks.streaming.sql import INGEST_TICKET_MESSAGES, INGEST_WISHLISTS
+from tillworks.schema import STORED_TABLES, Table
+from tillworks.streaming.sql import INGEST_TICKET_MESSAGES, INGEST_WISHLISTS, new_rows
+from tillworks.streaming.topics import TOPICS
 
 CHECK_ORDER_AMOUNTS = """
 SELECT order_id, 'tax' AS rule_name, tax_amount AS amount FROM shop_orders
@@ -136,13 +137,22 @@ CHECK_REFERENCES = " UNION ALL ".join(
     for link in table.foreign_keys
 )
 
+
+def _shared_keys(table: Table, rows: str) -> str:
+    key_value = " || ', ' || ".join(f"{column}::VARCHAR" for column in table.second_key)
+    return f"""SELECT '{table.name}' AS table_name, '{", ".join(table.second_key)}' AS key_columns,
+                      {key_value} AS key_value, count(*) AS row_count, min({table.key}) AS first_row_id
+               FROM ({rows}) WHERE key_value IS NOT NULL GROUP BY key_value HAVING row_count > 1"""
+
+
+STORED_SECOND_KEYS = " UNION ALL ".join(
+    _shared_keys(table, f"FROM {table.name}") for table in STORED_TABLES if table.second_key
+)
+
 CHECK_SECOND_KEYS = " UNION ALL ".join(
-    f"""SELECT '{table.name}' AS table_name, '{", ".join(table.second_key)}' AS key_columns,
-               {" || ', ' || ".join(f"{column}::VARCHAR" for column in table.second_key)} AS key_value,
-               count(*) AS row_count, min({table.key}) AS first_row_id
-        FROM {table.name} WHERE key_value IS NOT NULL GROUP BY key_value HAVING row_count > 1"""
-    for table in STORED_TABLES
-    if table.second_key
+    _shared_keys(topic.table, f"FROM {topic.table.name} UNION ALL BY NAME {new_rows(topic)}")
+    for topic in TOPICS.values()
+    if topic.table.second_key
 )
 
 _WITH_LOGGED_TABLES = f"WITH wishlists AS ({INGEST_WISHLISTS}), ticket_messages AS ({INGEST_TICKET_MESSAGES}) "

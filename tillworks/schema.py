@@ -81,6 +81,10 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parents(self) -> list[Table]:
+        return [TABLES[link.parent] for link in self.foreign_keys]
+
     @property
     def spark_schema(self) -> T.StructType:
         """All columns are nullable here: ``required`` is a rule to check, and stored rows may break it."""

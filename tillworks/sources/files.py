@@ -15,7 +15,7 @@ def join(root: str, *parts: str) -> str:
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """Hadoop's file system for a path, with the session's credentials, and the path as Hadoop takes it."""
+    """Hadoop's file system for a path, and the path as Hadoop takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from pathlib import PurePosixPath
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,12 @@ class TableSource(Protocol):
     def table(self, name: str) -> DataFrame: ...
 
 
+@runtime_checkable
 class TableSink(TableSource, Protocol):
     """A source whose tables can be replaced."""
 
+    def location(self, name: str) -> str: ...
+
     def overwrite(self, name: str, rows: DataFrame) -> None: ...
 
 

@@ -27,13 +27,15 @@ _SPELLINGS = {
 
 _WIRE_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_REASON = f"""
+# A generator, so that a filter on its columns is not pushed down with its own copy of all the field checks.
+_VERDICT = f"""inline(array(struct(
+    if(_sent IS NULL, NULL, _fault.name) AS field_name,
     CASE WHEN _sent IS NULL THEN 'not_object'
          WHEN _fault IS NULL THEN NULL
          WHEN _fault.sent IS NULL THEN 'absent'
          WHEN _fault.sent = '{NULL_MARK}' THEN 'null_required'
          WHEN _fault.is_text AND startswith(_fault.sent, '{SCALAR_MARK}') THEN 'too_long'
-         ELSE 'bad_value' END"""
+         ELSE 'bad_value' END AS reason)))"""
 
 
 def decode(messages: DataFrame, topic: Topic) -> DataFrame:
@@ -52,8 +54,7 @@ def decode(messages: DataFrame, topic: Topic) -> DataFrame:
         "arrived_at",
         "CAST(NULL AS string) AS payload" if topic.holds_secret else "payload",
         *(f"{topic.derived.get(name, name)} AS {name}" for name in topic.columns),
-        "if(_sent IS NULL, NULL, _fault.name) AS field_name",
-        f"{_REASON} AS reason",
+        _VERDICT,
     )
 
 

@@ -47,7 +47,7 @@ def judge_all(
     ``new_rows`` holds, by table, the rows that this batch inserts. Each is a parent only to the messages
     that arrived after it.
     """
-    lookups = [Lookup(table.key, table.name, table.key), *parent_lookups(table)]
+    lookups = [id_lookup(table), *parent_lookups(table)]
     spaces = dict.fromkeys(lookup.space for lookup in lookups)
     keys = [primary_keys(tables.table(name), name, "bigint(NULL) AS since") for name in spaces]
     keys += [primary_keys(new_rows[name], name, "arrival_no AS since") for name in spaces if name in new_rows]
@@ -75,6 +75,10 @@ def judge_all(
     return refused.selectExpr("arrival_no", f"inline(array({verdict}))")
 
 
+def id_lookup(table: Table) -> Lookup:
+    return Lookup(table.key, table.name, table.key)
+
+
 def parent_lookups(table: Table) -> list[Lookup]:
     """One lookup per foreign key into another table. A table's links to its own rows are not enforced."""
     return [Lookup(link.name, link.parent, link.name) for link in table.foreign_keys if link.parent != table.name]

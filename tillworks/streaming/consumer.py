@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import absent_from
-from tillworks.schema import TABLES, Outcome
+from tillworks.schema import Outcome
 from tillworks.session import concurrently
 from tillworks.sources.message_log import start_stream, stream_log
 from tillworks.sources.scratch import Scratch
@@ -107,7 +107,7 @@ class Consumer:
 
     def _prepare(self) -> None:
         tables = {topic.table for topic in self.topics}
-        tables.update(TABLES[link.parent] for topic in self.constrained for link in topic.table.foreign_keys)
+        tables.update(parent for topic in self.constrained for parent in topic.table.parents)
         tables.update(table for result in self.results for table in result.also_reads)
         for table in tables:
             self.store.create_table(table)
@@ -190,11 +190,10 @@ class Consumer:
         def judge(topic: Topic) -> DataFrame:
             if topic not in self.constrained:
                 return constraints.judge_ids(rows[topic], topic.table, tables, scratch)
-            parents = {link.parent for link in topic.table.foreign_keys}
             new_rows = {
                 judged.table.name: rows[judged].join(verdicts[judged], "arrival_no", "left_anti")
                 for judged in verdicts
-                if judged.table.name in parents
+                if judged.table in topic.table.parents
             }
             return constraints.judge_all(rows[topic], topic.table, tables, new_rows, scratch)
 
@@ -203,17 +202,19 @@ class Consumer:
         return verdicts
 
     def _write(self, batch: Batch, pending: ByTopic, verdicts: ByTopic) -> None:
+        is_applied = F.col("outcome").isin(Outcome.INSERTED, Outcome.UPDATED)
+
         def judged(topic: Topic) -> DataFrame:
             rows = codec.well_formed(pending[topic]).drop("field_name", "reason")
             return rows.join(verdicts[topic], "arrival_no", "left").fillna({"outcome": Outcome.INSERTED})
 
         def write_table(topic: Topic) -> None:
-            batch.write_changes(topic.table, judged(topic).where(F.col("outcome").isin(Outcome.INSERTED, Outcome.UPDATED)))
+            batch.write_changes(topic.table, judged(topic).where(is_applied))
 
         def write_quarantine(topic: Topic) -> None:
             outcome = Outcome.STOPPED if self.on_error == STOP else Outcome.MALFORMED
             unreadable = codec.malformed(pending[topic]).withColumn("outcome", F.lit(outcome))
-            refused = judged(topic).where(~F.col("outcome").isin(Outcome.INSERTED, Outcome.UPDATED))
+            refused = judged(topic).where(~is_applied)
             batch.write_quarantine(topic.name, unreadable.unionByName(refused))
 
         writes = [partial(write, topic) for topic in pending for write in (write_table, write_quarantine)]

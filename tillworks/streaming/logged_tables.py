@@ -1,25 +1,39 @@
-"""Read the tables that exist only as messages, without running a consumer first."""
+"""Look at tables together with the rows that wait for them in the log, without running a consumer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tillworks.operators.joins import absent_from
+from tillworks.sources import files
 from tillworks.sources.message_log import log_in, read_log
-from tillworks.sources.tables import TableFolder
-from tillworks.streaming import topics
+from tillworks.sources.tables import TableFolder, conform
 from tillworks.streaming.codec import first_arrivals
-
-_LOGGED = {topic.table.name: topic for topic in (topics.WISHLISTS, topics.TICKET_MESSAGES)}
+from tillworks.streaming.topics import TICKET_MESSAGES, WISHLISTS, Topic
 
 
 class FolderWithLog(TableFolder):
-    """A table folder that takes wishlists and ticket messages from its message log, unless it stores them."""
+    """A table folder in which the tables of some topics gain the first well-formed message for each new id.
+
+    By default these are the wishlists and ticket messages, which an export does not hold at all.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, topics: Iterable[Topic] = (WISHLISTS, TICKET_MESSAGES)):
+        super().__init__(spark, root)
+        has_log = files.exists(spark, log_in(root))
+        self._topics = {topic.table.name: topic for topic in topics if has_log}
 
     def names(self) -> list[str]:
-        return sorted({*super().names(), *_LOGGED})
+        return sorted({*super().names(), *self._topics})
 
     def table(self, name: str) -> DataFrame:
-        if name not in _LOGGED or self.has(name):
+        if name not in self._topics:
             return super().table(name)
-        topic = _LOGGED[name]
-        return first_arrivals(read_log(self.spark, log_in(self.root)), topic).select(*topic.columns)
+        topic = self._topics[name]
+        logged = conform(first_arrivals(read_log(self.spark, log_in(self.root)), topic), topic.table)
+        if not self.has(name):
+            return logged
+        stored = super().table(name)
+        return stored.unionByName(absent_from(logged, stored, topic.key))

@@ -85,7 +85,8 @@ def ingest_all_topics(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The malformed events that the skip policy sets aside, each with its first fault."""
     refused = quarantine(_consume(spark, sf_dir, None, EVENT_TOPICS), EVENT_TOPICS)
-    return refused.where(F.col("outcome") == Outcome.MALFORMED).select("arrival_no", "topic", "payload", "field_name", "reason")
+    malformed = refused.where(F.col("outcome") == Outcome.MALFORMED)
+    return malformed.select("arrival_no", "topic", "payload", "field_name", "reason")
 
 
 def ingest_stop_on_error(spark: SparkSession, sf_dir: str) -> DataFrame:

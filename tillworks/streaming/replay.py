@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import union_all
-from tillworks.schema import MESSAGE_SCHEMA, TABLES, Outcome
+from tillworks.schema import MESSAGE_SCHEMA, Outcome, Table
 from tillworks.session import concurrently
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.store import QUARANTINE_SCHEMA, Batch, Store, Version, quarantine_part
@@ -43,56 +43,51 @@ def replay(store: Store, messages: DataFrame, topics: Sequence[Topic] = EVENT_TO
     candidate, with a null wave if it can never be admitted.
     """
     spark = store.spark
-    for topic in topics:
-        for table in (topic.table, *(TABLES[link.parent] for link in topic.table.foreign_keys)):
-            store.create_table(table)
+    for table in {table for topic in topics for table in (topic.table, *topic.table.parents)}:
+        store.create_table(table)
 
     batch = Batch(store)
     batch.supersede([_REPORT_PART, *(quarantine_part(topic.name) for topic in topics)])
     with Scratch(spark) as scratch:
-        candidates = concurrently(spark, lambda topic: scratch.keep(_candidates(messages, topic, batch.base)), topics)
+        firsts = concurrently(spark, lambda topic: scratch.keep(codec.first_arrivals(messages, topic)), topics)
         placed: dict[Topic, DataFrame] = {}
 
         def place(topic: Topic) -> DataFrame:
-            return scratch.keep(_with_waves(candidates[topic], topic, batch.base, placed))
+            return scratch.keep(_candidates(firsts[topic], topic.table, batch.base, placed))
 
         for level in parents_first(topics, topics):
             placed.update(concurrently(spark, place, level))
         concurrently(spark, lambda topic: _write(batch, topic, placed[topic]), topics)
+        waves = (placed[topic].selectExpr("topic", f"{topic.key} AS row_id", "arrival_no", "wave") for topic in topics)
+        batch.write(_REPORT_PART, union_all(waves))
 
-        report = union_all(
-            rows.selectExpr("topic", f"{topic.key} AS row_id", "arrival_no", "wave") for topic, rows in placed.items()
-        )
-        batch.write(_REPORT_PART, report)
     report = batch.preview().read(_REPORT_PART, StructType.fromDDL(_REPORT_COLUMNS)).drop("batch_no")
     batch.commit(report.agg(F.max("arrival_no")).first()[0])
     return report
 
 
-def _candidates(messages: DataFrame, topic: Topic, tables: Version) -> DataFrame:
-    return codec.first_arrivals(messages, topic).join(tables.table(topic.table.name), topic.key, "left_anti")
-
-
-def _with_waves(rows: DataFrame, topic: Topic, tables: Version, placed: Mapping[Topic, DataFrame]) -> DataFrame:
-    """Add ``wave``, or else ``field_name`` for the first parent that is neither stored nor admitted."""
-    lookups = constraints.parent_lookups(topic.table)
-    parents = dict.fromkeys(lookup.space for lookup in lookups)
-    keys = [constraints.primary_keys(tables.table(name), name, "0 AS wave") for name in parents]
+def _candidates(rows: DataFrame, table: Table, tables: Version, placed: Mapping[Topic, DataFrame]) -> DataFrame:
+    """The rows with a new id, and their ``wave`` or else the ``field_name`` of their first missing parent."""
+    lookups = [constraints.id_lookup(table), *constraints.parent_lookups(table)]
+    spaces = dict.fromkeys(lookup.space for lookup in lookups)
+    keys = [constraints.primary_keys(tables.table(name), name, "0 AS wave") for name in spaces]
     keys += [
         constraints.primary_keys(earlier.where("wave IS NOT NULL"), source.table.name, "wave")
         for source, earlier in placed.items()
-        if source.table.name in parents
+        if source.table.name in spaces
     ]
     found = constraints.answers(constraints.look_up(rows, lookups, union_all(keys)), lookups, "max(wave) AS latest")
-    missing = constraints.first_missing_parent(topic.table)
-    return rows.join(found, "arrival_no", "left").selectExpr(
+    new = rows.join(found, "arrival_no", "left").where(f"has_{table.key} IS NOT TRUE")
+    missing = constraints.first_missing_parent(table)
+    return new.selectExpr(
         *rows.columns, f"{missing} AS field_name", f"if({missing} IS NULL, coalesce(latest, 0) + 1, NULL) AS wave"
     )
 
 
 def _write(batch: Batch, topic: Topic, rows: DataFrame) -> None:
     batch.write_changes(topic.table, rows.where("wave IS NOT NULL").withColumn("outcome", F.lit(Outcome.INSERTED)))
-    orphans = rows.where("wave IS NULL").withColumns(dict.fromkeys(["outcome", "reason"], F.lit(Outcome.MISSING_PARENT)))
+    verdict = F.lit(Outcome.MISSING_PARENT)
+    orphans = rows.where("wave IS NULL").withColumns({"outcome": verdict, "reason": verdict})
     others = batch.base.quarantine(topic.name).join(rows, "arrival_no", "left_anti")
     columns = QUARANTINE_SCHEMA.names
     batch.write_quarantine(topic.name, orphans.select(*columns).unionByName(others.select(*columns)))

@@ -52,7 +52,8 @@ def decoded(topic: Topic) -> str:
            if(doc IS NULL, {{'name': NULL, 'reason': 'not_object'}},
               list_filter([{faults}], lambda fault: fault.reason IS NOT NULL)[1]) AS fault
     FROM (SELECT *, {values}
-          FROM (SELECT DISTINCT *, if(json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]'), payload, NULL) AS doc
+          FROM (SELECT DISTINCT *,
+                       if(json_valid(payload) AND regexp_matches(payload, '^\\s*[{{]'), payload, NULL) AS doc
                 FROM inbound_messages WHERE topic = '{topic.name}'))"""
 
 
