@@ -167,17 +167,31 @@ def test_children_that_came_first_are_recovered_from_the_quarantine(spark, store
     messages = [
         message(ORDERS, 1, 1, cart_id=uid(1)),
         message(CARTS, 2, 1, session_id=uid(1)),
-        message(SESSIONS, 3, 1),
+        message(CARTS, 3, 1, session_id=uid(1), status="completed"),
         message(CARTS, 4, 2, session_id=uid(9)),
         raw_message(CARTS, 5, ""),
+        message(SESSIONS, 6, 1),
     ]
     Consumer(store, topics, constrained=topics).load(frame(spark, LOG, messages))
 
     assert rows_of(replay_quarantine(store, topics), "arrival_no", "wave") == [(1, 2), (2, 1), (4, None)]
     assert rows_of(ledger.outcomes(store.current(), topics), "arrival_no", "outcome") == list(
-        enumerate(["inserted", "inserted", "inserted", "missing_parent", "malformed"], start=1)
+        enumerate(["inserted", "inserted", "updated", "missing_parent", "malformed", "inserted"], start=1)
     )
     assert rows_of(store.current().quarantine("carts"), "arrival_no", "field_name") == [(4, "session_id"), (5, None)]
+    assert rows_of(store.current().table("carts"), "cart_id", "status") == [(uid(1), "completed")]
+
+
+def test_a_store_remembers_the_tables_that_it_started_from(spark, tmp_path, store):
+    store.create_table(CARTS.table)
+    reopened = Store(spark, store.root).current()
+    assert "products" in reopened.names() and reopened.table("products").count() == 1
+    with pytest.raises(LookupError, match="no table wishlists"):
+        reopened.table("wishlists")
+    with pytest.raises(ValueError, match="starts from"):
+        Store(spark, store.root, tmp_path)
+    with pytest.raises(FileNotFoundError):
+        Store(spark, tmp_path / "new", tmp_path / "misspelled")
 
 
 def test_compaction_changes_nothing_and_consuming_goes_on(spark, store):

@@ -60,7 +60,7 @@ def _kpis(spark: SparkSession, arguments: Arguments) -> int:
     periods = kpi_jobs.run_periods(spark, arguments.run_types, _source(spark, arguments), arguments.output)
     folders = [written for indicators in periods.values() for written in indicators.values()]
     for written in folders:
-        print(written.path, "written" if written.error is None else f"FAILED: {written.error}")
+        print(written.path, "written" if written.error is None else f"FAILED: {written.error}".splitlines()[0])
     return int(any(written.error for written in folders))
 
 

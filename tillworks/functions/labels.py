@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,12 @@ def is_open_ticket() -> Column:
     return F.col("status").isin(*OPEN_TICKET_STATUSES)
 
 
+def looked_up(label: str, lists: Mapping[str, Sequence[object]], default: Sequence[object] | None = None) -> Column:
+    """The list that a small table has for a column's label; ``default`` for any other label and for null."""
+    entries = (F.when(F.col(label) == key, F.lit(list(values))) for key, values in lists.items())
+    return F.coalesce(*entries, F.lit(default and list(default)))
+
+
 def sku_prefix(category_name: str) -> Column:
     """The upper-case initials of the first two words of a category's name."""
     words = F.regexp_extract_all(category_name, F.lit(r"\S+"), 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.insights import customers, products, revenue, traffic
+from tillworks.insights import customers, products, revenue, support, traffic
 from tillworks.sources.tables import read_table, read_tables
 
 
@@ -18,6 +18,11 @@ def approx_order_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return revenue.order_value_quantiles(*read_tables(spark, sf_dir, "shop_orders", "order_items"))
 
 
+def category_margins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each category earns once discounts and the cost of its goods are taken off."""
+    return revenue.category_margins(*read_tables(spark, sf_dir, "order_items", "products"))
+
+
 def category_revenue_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each category's revenue together with that of all categories below it."""
     return revenue.category_revenue_rollup(*read_tables(spark, sf_dir, "product_categories", "products", "order_items"))
@@ -64,3 +69,8 @@ def channel_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
 def peak_hour_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily rhythm of visits, month by month."""
     return traffic.peak_hour_traffic(read_table(spark, sf_dir, "shop_sessions"))
+
+
+def support_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Backlog, speed and satisfaction of support for each kind of ticket."""
+    return support.support_performance(read_table(spark, sf_dir, "support_tickets"))

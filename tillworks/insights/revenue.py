@@ -62,6 +62,25 @@ def order_value_quantiles(orders: DataFrame, order_items: DataFrame) -> DataFram
     return sketches.select("order_month", "order_count", *estimates)
 
 
+def category_margins(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category: revenue after line discounts, the catalog cost of the goods, and the margin between them.
+
+    Only lines whose price, quantity and product cost are known count, so both sides cover the same goods.
+    """
+    net = line_revenue() - F.zeroifnull("discount_amount")
+    per_product = order_items.where(net.isNotNull()).groupBy("product_id")
+    categories = (
+        per_product.agg(F.sum(net).alias("net"), F.sum("quantity").alias("units"))
+        .join(products.where("cost IS NOT NULL"), "product_id")
+        .groupBy("category_id")
+        .agg(
+            F.sum("net").cast(REVENUE_TYPE).alias("net_revenue"),
+            F.sum(F.col("units") * F.col("cost")).cast(REVENUE_TYPE).alias("cost_of_goods"),
+        )
+    )
+    return categories.withColumn("margin_pct", percent(F.col("net_revenue") - F.col("cost_of_goods"), "net_revenue"))
+
+
 def category_revenue_rollup(categories: DataFrame, products: DataFrame, order_items: DataFrame) -> DataFrame:
     """For each category: its own revenue, and the size and revenue of its subtree, to any depth."""
     sales = sales_by_category(order_items, products).withColumnRenamed("category_id", "member")

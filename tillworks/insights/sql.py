@@ -14,6 +14,13 @@ FROM periods now LEFT JOIN periods earlier
 ON earlier.grain = now.grain AND earlier.period_start = now.period_start - ('1 ' || now.grain)::INTERVAL
 """
 
+CATEGORY_MARGINS = f"""
+SELECT category_id, sum(amount - coalesce(discount_amount, 0))::DECIMAL(31,2) AS net_revenue,
+       sum(cost::DECIMAL(21,2) * quantity)::DECIMAL(31,2) AS cost_of_goods,
+       100 * (net_revenue - cost_of_goods)::DOUBLE / nullif(net_revenue, 0)::DOUBLE AS margin_pct
+FROM {_LINES} JOIN products USING (product_id) WHERE amount IS NOT NULL AND cost IS NOT NULL GROUP BY category_id
+"""
+
 CATEGORY_REVENUE_ROLLUP = f"""
 WITH RECURSIVE subtree(category_id, member) AS (
     SELECT category_id, category_id FROM product_categories
@@ -118,6 +125,15 @@ FROM (SELECT strftime(timestamp_start, '%Y%m') AS year_month, hour(timestamp_sta
       FROM shop_sessions WHERE timestamp_start IS NOT NULL GROUP BY 1, 2, 3)
 """
 
+SUPPORT_PERFORMANCE = """
+SELECT issue_type, priority, count(*) AS ticket_count,
+       count(*) FILTER (status IN ('Open', 'In Progress')) AS open_tickets,
+       avg(epoch_us(resolved_at) - epoch_us(created_at)) FILTER (resolved_at > created_at) / 3600000000
+           AS avg_hours_to_resolve,
+       avg(satisfaction_score) FILTER (satisfaction_score BETWEEN 1 AND 5) AS avg_satisfaction
+FROM support_tickets GROUP BY issue_type, priority
+"""
+
 # The exact figures that the two estimates must come close to.
 EXACT_PRODUCT_REACH = """
 SELECT product_id, count(*) AS views, count(DISTINCT session_id) AS sessions, count(DISTINCT user_id) AS users

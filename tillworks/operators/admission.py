@@ -53,6 +53,8 @@ def refused_offers(offers: DataFrame, scratch: Scratch) -> DataFrame:
 def _accept_earliest(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ids and the claims of the offers that are the earliest for both."""
     earliest = F.min("arrival_no").alias("arrival_no")
+    # No key is null. Saying so gives all uses of an aggregate the same filters, so that they share its shuffle.
+    offers = offers.where("row_id IS NOT NULL AND claim IS NOT NULL")
     by_id, by_claim = (offers.groupBy(key).agg(earliest) for key in ("row_id", "claim"))
     return by_id.join(by_claim, "arrival_no", "left_semi"), by_claim.join(by_id, "arrival_no", "left_semi")
 

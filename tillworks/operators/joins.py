@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The sample only decides which keys are salted. It never affects the result.
@@ -66,10 +66,10 @@ def probable_partners(table: DataFrame, batch: DataFrame, on: str | Sequence[str
     if words < 1 or _estimated_bytes(batch) <= limit or _estimated_bytes(table) <= limit:
         return table
 
-    word, bits = _filter_position(F.xxhash64(*keys), words)
-    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(bloom), is_set, "left_semi")
+    bloom = _with_filter_position(batch, keys, words).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    # A semi join would be pushed below the projection, and then hash each key once per mention.
+    probed = _with_filter_position(table, keys, words).join(F.broadcast(bloom), "_word")
+    return probed.where("_set & _bits = _bits").select(*table.columns)
 
 
 def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -111,11 +111,9 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def _filter_position(key_hash: Column, words: int) -> tuple[Column, Column]:
-    """A key's word in the filter, and the three bits that it sets there."""
-    # A shift takes its distance modulo 64, so each of these uses six other bits of the hash.
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(key_hash, drop).cast("int"))
-        for drop in (46, 52, 58)
-    )
-    return F.pmod(key_hash, F.lit(words)), first.bitwiseOR(second).bitwiseOR(third)
+def _with_filter_position(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
+    """Add each key's ``_word`` in a Bloom filter, and the three ``_bits`` that it sets there."""
+    bits = " | ".join(f"shiftleft(1L, int(_hash >> {start} & 63))" for start in (46, 52, 58))
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    # Without the coalesce, Spark would guard the join with a null check that computes the hash again.
+    return hashed.selectExpr("*", f"coalesce(pmod(_hash, {words}), 0) AS _word", f"{bits} AS _bits")

@@ -35,7 +35,7 @@ def refresh_shop_kpis(spark: SparkSession, stored: str, log: str, root: str) ->
     version = Consumer(store, CONSUMED).run(log, files.join(root, "progress"))
 
     snapshot = TableFolder(spark, files.join(root, "snapshot"))
-    migrate(spark, version, snapshot)
+    migrate(spark, version, snapshot, "|".join(topic.table.name for topic in CONSUMED))
 
     folders = {files.join(root, "kpis", indicator.name): indicator for indicator in INDICATORS}
     written = write_indicators(spark, folders, snapshot)

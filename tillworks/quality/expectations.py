@@ -15,9 +15,9 @@ MAX_DISCOUNT_SHARE = Decimal("0.2")
 SHIPPING_RANGE = (5, 20)
 QUANTITY_RANGE = (1, 5)
 
-# Plausible lengths of visits and page views, and the scale of support ratings.
-MOBILE_SESSION_MINUTES = (5, 30)
-OTHER_SESSION_MINUTES = (15, 120)
+# Plausible lengths of visits by device and of page views, and the scale of support ratings.
+SESSION_MINUTES = {"mobile": (5, 30)}
+DEFAULT_SESSION_MINUTES = (15, 120)
 VIEW_SECONDS = (10, 300)
 SCORE_RANGE = (1, 5)
 

@@ -5,23 +5,21 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.arithmetic import outside
+from tillworks.functions.labels import looked_up
 from tillworks.functions.times import seconds_between
 from tillworks.quality import expectations as expected
-from tillworks.quality.findings import findings, named, row_of
+from tillworks.quality.findings import Rule, findings, named, row_of
 
 
 def check_durations(sessions: DataFrame, views: DataFrame) -> DataFrame:
     """The sessions and views that are implausibly short or long, with their length in seconds."""
     length = seconds_between("timestamp_start", "timestamp_end")
-    on_mobile, elsewhere = (
-        outside(length, 60 * shortest, 60 * longest)
-        for shortest, longest in (expected.MOBILE_SESSION_MINUTES, expected.OTHER_SESSION_MINUTES)
-    )
-    odd_sessions = sessions.where(F.when(F.col("device_type") == "mobile", on_mobile).otherwise(elsewhere))
+    minutes = looked_up("device_type", expected.SESSION_MINUTES, expected.DEFAULT_SESSION_MINUTES)
+    odd_sessions = sessions.where(outside(length, 60 * minutes[0], 60 * minutes[1]))
     odd_views = views.where(outside("view_duration", *expected.VIEW_SECONDS))
     return odd_sessions.select(*row_of("shop_sessions"), length.cast("double").alias("length_seconds")).union(
         odd_views.select(*row_of("product_views"), F.col("view_duration").cast("double"))
@@ -31,16 +29,12 @@ def check_durations(sessions: DataFrame, views: DataFrame) -> DataFrame:
 def check_device_profiles(sessions: DataFrame) -> DataFrame:
     """The operating systems and browsers that are foreign to their session's device, if that is a known one."""
 
-    def is_foreign(column: str) -> Column:
-        profiles = expected.DEVICE_PROFILES.items()
-        cases = ((F.col("device_type") == device) & ~F.col(column).isin(*own[column]) for device, own in profiles)
-        return reduce(or_, cases)
+    def rule(column: str) -> Rule:
+        allowed = looked_up("device_type", {device: own[column] for device, own in expected.DEVICE_PROFILES.items()})
+        details = {"column_name": column, "device_type": F.col("device_type"), "bad_value": F.col(column)}
+        return ~F.array_contains(allowed, F.col(column)), details
 
-    rules = (
-        (is_foreign(column), {"column_name": column, "device_type": F.col("device_type"), "bad_value": F.col(column)})
-        for column in ("os_info", "browser_info")
-    )
-    return findings(sessions, ["session_id"], rules)
+    return findings(sessions, ["session_id"], [rule("os_info"), rule("browser_info")])
 
 
 def check_traffic_tags(sessions: DataFrame) -> DataFrame:

@@ -3,13 +3,13 @@
 Plain Parquet can neither update a row nor add files to several tables at once, and rewriting a table for
 every batch does not scale. So each batch only adds folders, and then a small commit file that lists them::
 
-    definitions/<table>.json            schema, and where the rows lie that the table starts with
+    definitions/<table>.json            its schema, and the folder of stored tables that the store starts with
     tables/<table>/batch-<n>/           the rows inserted and the updates made by batch n
     quarantine/<topic>/batch-<n>/       the messages refused by batch n
     commits/<n>-<part>.json             written last: makes all of batch n visible at once
 
-Readers follow the commits, so a batch that fails halfway is never seen. Any number of jobs may read a
-store, and one at a time may write each of its tables.
+A *part* is one such series of batch folders. Readers follow the commits, so a batch that fails halfway is
+never seen. Any number of jobs may read a store, and one at a time may write each of its tables.
 """
 
 from __future__ import annotations
@@ -63,42 +63,41 @@ class Commit:
 
 
 class Store:
-    """The tables under ``root``. Those created here start as the table of their name in ``stored``, if any.
+    """The tables under ``root``, which start as those in the folder ``stored``, if one is given.
 
-    Stored rows are read where they lie, never copied or changed, so ``stored`` must stay in place.
+    Stored rows are read where they lie, never copied or changed, so that folder must stay in place. The store
+    remembers it from its first table on.
     """
 
     def __init__(self, spark: SparkSession, root: str, stored: str | None = None):
         self.spark = spark
         self.root = str(root)
-        self.stored = stored and files.qualified(spark, str(stored))
         self._files_read: dict[str, dict] = {}
+        self.stored = self._settle_stored(stored and files.qualified(spark, str(stored)))
 
     def create_table(self, table: Table) -> None:
         """Create a table from its declaration, unless it exists."""
         path = files.join(self.root, "definitions", f"{table.name}.json")
-        if files.exists(self.spark, path):
-            return
-        if self.stored and not files.exists(self.spark, self.stored):
-            raise FileNotFoundError(self.stored)
-        origins = [table.name, SHOP_USERS.name] if table is USER_DEMOGRAPHICS else [table.name]
-        found = (name for name in origins if self.stored and TableFolder(self.spark, self.stored).has(name))
-        definition = {"schema": table.spark_schema.simpleString(), "stored": self.stored, "origin": next(found, None)}
-        # Another consumer that needs the same table may be starting at the same time.
-        with suppress(FileExistsError):
-            files.create_json(self.spark, path, definition)
+        if not files.exists(self.spark, path):
+            # Another consumer that needs the same table may be starting at the same time.
+            with suppress(FileExistsError):
+                files.create_json(self.spark, path, {"schema": table.spark_schema.jsonValue(), "stored": self.stored})
 
     def table_names(self) -> list[str]:
-        names = files.list_names(self.spark, files.join(self.root, "definitions"))
-        return [name.removesuffix(".json") for name in names]
+        """The tables created here, and the shop's other tables in the stored folder."""
+        stored = TableFolder(self.spark, self.stored).names() if self.stored else []
+        return sorted({*self._created(), *TABLES.keys() & stored})
 
     def starting_rows(self, table: Table) -> DataFrame:
-        """The rows that a table held when it was created."""
-        definition = self._read("definitions", f"{table.name}.json")
-        if definition["origin"] is None:
-            return empty_frame(self.spark, table.spark_schema)
-        rows = TableFolder(self.spark, definition["stored"]).table(definition["origin"])
-        return rows if definition["origin"] == table.name else nested_demographics(rows)
+        """The rows that a table held before any batch."""
+        stored = self.stored and TableFolder(self.spark, self.stored)
+        if stored and stored.has(table.name):
+            return stored.table(table.name)
+        if stored and table is USER_DEMOGRAPHICS and stored.has(SHOP_USERS.name):
+            return nested_demographics(stored.table(SHOP_USERS.name))
+        if table.name not in self._created():
+            raise LookupError(f"the store {self.root} has no table {table.name}")
+        return empty_frame(self.spark, table.spark_schema)
 
     def current(self) -> Version:
         """The store as of its latest commit."""
@@ -112,6 +111,20 @@ class Store:
         """A place beside the tables for a summary that is simply overwritten."""
         return files.join(self.root, "reports", name)
 
+    def _created(self) -> list[str]:
+        names = files.list_names(self.spark, files.join(self.root, "definitions"))
+        return [name.removesuffix(".json") for name in names]
+
+    def _settle_stored(self, given: str | None) -> str | None:
+        """The stored folder on record, or the given one for a new store. Changes are only valid against it."""
+        created = self._created()
+        stored = self._read("definitions", f"{created[0]}.json")["stored"] if created else given
+        if given not in (None, stored):
+            raise ValueError(f"the store {self.root} starts from {stored or 'empty tables'}, not from {given}")
+        if stored and not files.exists(self.spark, stored):
+            raise FileNotFoundError(stored)
+        return stored
+
     def _read(self, *parts: str) -> dict:
         """Definitions and commits never change, so each is read only once."""
         path = files.join(self.root, *parts)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.admission import refused_offers
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import absent_from, probable_partners, skew_join
-from tillworks.schema import TABLES, Outcome, Table
+from tillworks.schema import TABLES, Kind, Outcome, Table
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.tables import TableSource
 
@@ -53,7 +53,7 @@ def judge_all(
     keys += [primary_keys(new_rows[name], name, "arrival_no AS since") for name in spaces if name in new_rows]
     second_key, key_taken = "string(NULL)", "false"
     if table.second_key:
-        second_key = " || '|' || ".join(f"string({column})" for column in table.second_key)
+        second_key = _second_key_text(table)
         key_taken = f"has_{_SECOND_KEY} IS TRUE"
         lookups.append(Lookup(_SECOND_KEY, _SECOND_KEY, second_key))
         in_use = (f"'{_SECOND_KEY}' AS space", f"{second_key} AS value", "bigint(NULL) AS since")
@@ -113,6 +113,14 @@ def first_missing_parent(table: Table) -> str:
     return f"coalesce({', '.join([*cases, 'string(NULL)'])})"
 
 
+def _second_key_text(table: Table) -> str:
+    """SQL for the second key as one text, null if any part is. Counting microseconds is faster than formatting."""
+    microseconds = "({} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND"
+    times = {field.name for field in table.fields if field.kind is Kind.TIME}
+    parts = (f"string({microseconds.format(name)})" if name in times else name for name in table.second_key)
+    return " || '|' || ".join(parts)
+
+
 def _known_id(table: Table) -> str:
     return _verdict(Outcome.UPDATED if table.mutable else Outcome.IGNORED, f"'{table.key}'", "known_id")
 

@@ -233,7 +233,3 @@ def _spans(pending: ByTopic) -> dict[Topic, _Span]:
 
 def _first(spans: Mapping[Topic, _Span]) -> int:
     return min(span.first for span in spans.values())
-
-
-def _unseen(messages: DataFrame, topic: Topic, version: Version) -> DataFrame:
-    return absent_from(messages, outcomes(version, [topic]), "arrival_no")

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import union_all
+from tillworks.operators.joins import skew_join
 from tillworks.schema import MESSAGE_SCHEMA, Outcome, Table
 from tillworks.session import concurrently
 from tillworks.sources.scratch import Scratch
-from tillworks.sources.store import QUARANTINE_SCHEMA, Batch, Store, Version, quarantine_part
+from tillworks.sources.store import Batch, Store, Version, quarantine_part
 from tillworks.streaming import codec, constraints
 from tillworks.streaming.ledger import quarantine
 from tillworks.streaming.topics import EVENT_TOPICS, Topic, parents_first
@@ -57,7 +58,7 @@ def replay(store: Store, messages: DataFrame, topics: Sequence[Topic] = EVENT_TO
 
         for level in parents_first(topics, topics):
             placed.update(concurrently(spark, place, level))
-        concurrently(spark, lambda topic: _write(batch, topic, placed[topic]), topics)
+        concurrently(spark, lambda topic: _write(batch, topic, placed[topic], scratch), topics)
         waves = (placed[topic].selectExpr("topic", f"{topic.key} AS row_id", "arrival_no", "wave") for topic in topics)
         batch.write(_REPORT_PART, union_all(waves))
 
@@ -84,10 +85,19 @@ def _candidates(rows: DataFrame, table: Table, tables: Version, placed: Mapping[
     )
 
 
-def _write(batch: Batch, topic: Topic, rows: DataFrame) -> None:
-    batch.write_changes(topic.table, rows.where("wave IS NOT NULL").withColumn("outcome", F.lit(Outcome.INSERTED)))
+def _write(batch: Batch, topic: Topic, candidates: DataFrame, scratch: Scratch) -> None:
+    admitted = candidates.where("wave IS NOT NULL").withColumn("outcome", F.lit(Outcome.INSERTED))
     verdict = F.lit(Outcome.MISSING_PARENT)
-    orphans = rows.where("wave IS NULL").withColumns({"outcome": verdict, "reason": verdict})
-    others = batch.base.quarantine(topic.name).join(rows, "arrival_no", "left_anti")
-    columns = QUARANTINE_SCHEMA.names
-    batch.write_quarantine(topic.name, orphans.select(*columns).unionByName(others.select(*columns)))
+    orphans = candidates.where("wave IS NULL").withColumns({"outcome": verdict, "reason": verdict})
+    others = batch.base.quarantine(topic.name).join(candidates, "arrival_no", "left_anti")
+
+    if topic.table.mutable and batch.base.batches(quarantine_part(topic.name)):
+        # The later states of an admitted cart or order were refused for the same reason, and now follow it.
+        waiting = others.where(F.col("outcome") == verdict).select(*MESSAGE_SCHEMA.names)
+        later = skew_join(codec.decode(waiting, topic), admitted.select(topic.key), topic.key, "left_semi")
+        updates = scratch.keep(later.withColumn("outcome", F.lit(Outcome.UPDATED)))
+        admitted = admitted.unionByName(updates, allowMissingColumns=True)
+        others = others.join(updates, "arrival_no", "left_anti")
+
+    batch.write_changes(topic.table, admitted)
+    batch.write_quarantine(topic.name, orphans.unionByName(others, allowMissingColumns=True))
