@@ -48,9 +48,10 @@ def read_shop(folder: str) -> dict[str, list[dict]]:
 
 
 def deliver(log: Path, messages: Iterable[dict]) -> None:
-    """Add one file of messages to a log folder."""
+    """Add one file of messages to a log folder, all at once, as a stream may be watching it."""
     log.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(LOG, messages), log / f"{len(list(log.iterdir())):04d}.parquet")
+    pq.write_table(arrow_table(LOG, messages), log / ".draft")
+    (log / ".draft").rename(log / f"{len(list(log.iterdir())):04d}.parquet")
 
 
 def message(topic: Topic, arrival_no: int, row_id: int, **values: object) -> dict:

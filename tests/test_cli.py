@@ -21,7 +21,7 @@ def run(spark, tmp_path, capsys):
 
 def test_from_messages_to_a_verified_snapshot(spark, tmp_path, run):
     deliver(tmp_path / "log", [message(USERS, 1, 0), message(CARTS, 2, 1), message(SESSIONS, 3, 0)])
-    assert "total_users" in run("load --log @/log --store @/store --topics users")
+    assert "total_users" in run("load --log @/log --store @/store --progress @/loaded --topics users")
     run("backfill --store @/store")
     run("consume --log @/log --store @/store --progress @/progress --topics sessions carts --constraints")
     run("replay --store @/store --topics carts")

@@ -11,7 +11,7 @@ from tests.helpers import one_by_one
 from tests.helpers.results import assert_same_rows, rows_of
 from tests.helpers.tables import LOG, deliver, frame, message, raw_message, read_shop, uid, write_shop
 from tillworks.plans.compaction import compact
-from tillworks.sources.message_log import read_log
+from tillworks.sources.message_log import read_log, stream_log
 from tillworks.sources.store import Batch, Store
 from tillworks.streaming import ledger, queries
 from tillworks.streaming.consumer import Consumer
@@ -120,6 +120,19 @@ def test_a_restart_resumes_and_a_replay_changes_nothing(spark, tmp_path, store):
     assert run("progress").commits == run("progress from scratch").commits == late.commits
 
 
+def test_a_running_consumer_picks_up_files_as_they_come(spark, tmp_path, store):
+    log = tmp_path / "log"
+    log.mkdir()
+    stream = Consumer(store, [CARTS]).start(stream_log(spark, str(log)), str(tmp_path / "progress"), "100 milliseconds")
+    try:
+        for arrival_no, status in enumerate(["active", "completed"]):
+            deliver(log, [message(CARTS, arrival_no, 1, status=status)])
+            stream.processAllAvailable()
+            assert rows_of(store.current().table("carts"), "status") == [(status,)]
+    finally:
+        stream.stop()
+
+
 def test_refused_messages_are_quarantined_with_payload_and_reason(spark, store):
     messages = [
         message(SESSIONS, 1, 1),

@@ -8,6 +8,7 @@ from unittest.mock import call, patch
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers.results import assert_same_rows, rows_of, sql_on
 from tests.helpers.tables import frame, read_shop, write_shop
@@ -25,18 +26,19 @@ def database(spark):
     return Database(spark, embedded_database_url(spark), {"user": f"u{uuid.uuid4().hex}"}, {"shop_users": "users"})
 
 
-def test_a_database_table_is_read_in_slices_that_hold_each_row_once(spark, database, odd_folder):
-    lines = TableFolder(spark, odd_folder).table("order_items")
+def test_a_database_table_is_read_in_even_parts_that_hold_each_row_once(spark, database, sample_folder):
+    lines = TableFolder(spark, sample_folder).table("order_items")
     database.append("order_items", lines.where("quantity > 2"))
     database.append("order_items", lines.where("quantity <= 2 OR quantity IS NULL"))
-    assert database.table("order_items").rdd.getNumPartitions() > 8
+    sizes = [size for _, size in database.table("order_items").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
     assert rows_of(database.table("order_items")) == rows_of(lines)
 
 
-def test_times_that_are_a_microsecond_apart_survive_slicing(spark, database):
-    times = [datetime(2024, 1, 1), datetime(2024, 1, 1, microsecond=1), None]
-    database.append("carts", frame(spark, "carts", ({"created_at": time} for time in times)))
-    assert rows_of(database.table("carts"), "created_at") == list(zip(times))
+def test_ids_on_a_boundary_and_ids_that_are_no_uuid_are_read_once(spark, database):
+    ids = ["", "80000000-0000-0000-0000-000000000000", "FF", "z" * 300, "😀", None]
+    database.append("carts", frame(spark, "carts", ({"cart_id": cart} for cart in ids)))
+    assert rows_of(database.table("carts"), "cart_id") == list(zip(ids))
 
 
 def test_tables_with_lists_and_records_migrate_to_a_database(spark, database, odd_folder):

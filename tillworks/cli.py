@@ -137,7 +137,7 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
 def _load(spark: SparkSession, arguments: Arguments) -> None:
     """Load new master data into a store, and show the report on each table."""
     store, topics = Store(spark, arguments.store, arguments.stored), _topics(arguments)
-    loads.load_records(store, message_log.read_log(spark, arguments.log), topics)
+    loads.load_records(store, message_log.stream_log(spark, arguments.log), topics, arguments.progress)
     for topic in topics:
         _show(spark.read.parquet(store.report_folder(topic.name)))
 
@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_status, "log", "store", topics=EVENT_TOPICS)
     add(_replay, "store", topics=EVENT_TOPICS)
     compaction = add(_compact, "store", topics=list(TOPICS.values()))
-    load = add(_load, "log", "store", topics=LOAD_TOPICS)
+    load = add(_load, "log", "store", "progress", topics=LOAD_TOPICS)
     backfill = add(_backfill, "store")
     publishing = add(_publish, "source", topics=EVENT_TOPICS)
     add(_refresh, "stored", "log", "output")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.arithmetic import REVENUE_TYPE, line_revenue, ratio, revenue_or_zero
+from tillworks.functions.arithmetic import REVENUE_TYPE, line_revenue, percent, ratio, revenue_or_zero
 from tillworks.functions.times import month_start
 from tillworks.kpis.sales import order_values, sales_by_category
 from tillworks.operators.hierarchy import ancestry

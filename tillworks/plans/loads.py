@@ -16,6 +16,7 @@ from tillworks import schema
 from tillworks.functions.times import moment
 from tillworks.reports import accounts, assortment
 from tillworks.schema import Outcome
+from tillworks.session import concurrently
 from tillworks.sources.store import Batch, Store, Version
 from tillworks.sources.tables import TableSource
 from tillworks.streaming import topics
@@ -32,14 +33,25 @@ _REPORTS = {
 }
 
 
-def load_records(store: Store, messages: DataFrame, loaded: Sequence[Topic] = LOAD_TOPICS) -> Version:
+def load_records(
+    store: Store, messages: DataFrame, loaded: Sequence[Topic] = LOAD_TOPICS, progress: str | None = None
+) -> Version:
     """Add the new records of some load topics to their tables, and refresh the report on each table.
 
-    The reports are written to ``<store>/reports/<topic>``.
+    ``messages`` is a static frame, or a stream with a ``progress`` folder, so that a nightly run need not
+    read the earlier nights again. The reports are written to ``<store>/reports/<topic>``.
     """
-    version = Consumer(store, loaded, constrained=loaded, reorder=False).load(messages)
-    for topic in loaded:
+    consumer = Consumer(store, loaded, constrained=loaded, reorder=False)
+    if progress is None:
+        consumer.load(messages)
+    else:
+        consumer.start(messages, progress).awaitTermination()
+    version = store.current()
+
+    def report(topic: Topic) -> None:
         load_report(version, topic).write.mode("overwrite").parquet(store.report_folder(topic.name))
+
+    concurrently(store.spark, report, loaded)
     return version
 
 

@@ -7,7 +7,7 @@ audits, so a change to a column reaches all three.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from enum import Enum, auto
+from enum import Enum, StrEnum, auto
 
 from pyspark.sql import types as T
 
@@ -324,16 +324,16 @@ STORED_TABLES = (
 TABLES = {table.name: table for table in (*STORED_TABLES, USER_DEMOGRAPHICS, WISHLISTS, TICKET_MESSAGES)}
 
 
-class Outcome:
+class Outcome(StrEnum):
     """What can become of a message. The first two change a table; the others lead to the quarantine."""
 
-    INSERTED = "inserted"
-    UPDATED = "updated"
-    IGNORED = "ignored"
-    KEY_CLASH = "key_clash"
-    MISSING_PARENT = "missing_parent"
-    MALFORMED = "malformed"
-    STOPPED = "stopped"
+    INSERTED = auto()
+    UPDATED = auto()
+    IGNORED = auto()
+    KEY_CLASH = auto()
+    MISSING_PARENT = auto()
+    MALFORMED = auto()
+    STOPPED = auto()
 
 
 # The log of all topics. ``arrival_no`` orders it; rows that share one are the same message, delivered again.
