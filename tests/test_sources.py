@@ -35,6 +35,13 @@ def test_a_database_table_is_read_in_even_parts_that_hold_each_row_once(spark, d
     assert rows_of(database.table("order_items")) == rows_of(lines)
 
 
+def test_appending_again_completes_a_stopped_append(spark, database, odd_folder):
+    lines = TableFolder(spark, odd_folder).table("order_items")
+    database.append("order_items", lines.where("quantity > 2"))
+    database.append("order_items", lines)
+    assert rows_of(database.table("order_items")) == rows_of(lines)
+
+
 def test_ids_on_a_boundary_and_ids_that_are_no_uuid_are_read_once(spark, database):
     ids = ["", "80000000-0000-0000-0000-000000000000", "FF", "z" * 300, "😀", None]
     database.append("carts", frame(spark, "carts", ({"cart_id": cart} for cart in ids)))

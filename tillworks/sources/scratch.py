@@ -47,10 +47,10 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, *partition_by: str) -> DataFrame:
         """Compute a frame once and return a scan of the result."""
         path = files.join(self._folder, uuid.uuid4().hex)
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=list(partition_by) or None)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

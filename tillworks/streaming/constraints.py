@@ -1,34 +1,23 @@
 """Decide for a whole batch what a database would decide for its messages one by one.
 
-Both judges return only the messages that are *not* inserted, as ``(arrival_no, outcome, field_name,
-reason)``. They work on keys alone. A batch scans the keys of the tables it is checked against, but it
-shuffles only those that may concern it.
+Both judges take a topic's well-formed messages and return only those that are *not* inserted, as
+``(arrival_no, outcome, field_name, reason)``. They work on keys alone. A batch scans the keys of the tables
+that it is checked against, but it shuffles only those that may concern it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.admission import refused_offers
-from tillworks.operators.frames import union_all
-from tillworks.operators.joins import absent_from, probable_partners, skew_join
-from tillworks.schema import TABLES, Kind, Outcome, Table
+from tillworks.operators.joins import absent_from
+from tillworks.schema import Outcome, Table
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.tables import TableSource
-
-_SECOND_KEY = "second_key"
-
-
-class Lookup(NamedTuple):
-    """A question about each message: is this SQL ``value`` among the keys of that ``space``?"""
-
-    name: str
-    space: str
-    value: str
+from tillworks.streaming import lookups
 
 
 def judge_ids(rows: DataFrame, table: Table, tables: TableSource, scratch: Scratch) -> DataFrame:
@@ -36,94 +25,51 @@ def judge_ids(rows: DataFrame, table: Table, tables: TableSource, scratch: Scrat
     firsts = rows.groupBy(table.key).agg(F.min("arrival_no").alias("arrival_no"))
     inserted = absent_from(firsts, tables.table(table.name), table.key)
     repeats = scratch.keep(rows.select("arrival_no").join(inserted, "arrival_no", "left_anti"))
-    return repeats.selectExpr("arrival_no", f"inline(array({_known_id(table)}))")
+    return _with_verdict(repeats, _known_id(table))
 
 
 def judge_all(
-    rows: DataFrame, table: Table, tables: TableSource, new_rows: Mapping[str, DataFrame], scratch: Scratch
+    rows: DataFrame, table: Table, tables: TableSource, new_parents: Mapping[str, DataFrame], scratch: Scratch
 ) -> DataFrame:
     """Check the primary key, the second key and the foreign keys, in this order of precedence.
 
-    ``new_rows`` holds, by table, the rows that this batch inserts. Each is a parent only to the messages
-    that arrived after it.
+    ``new_parents`` holds the rows that this batch inserts into each parent table. Such a row is a parent only
+    to the messages that arrived after it.
     """
-    lookups = [id_lookup(table), *parent_lookups(table)]
-    spaces = dict.fromkeys(lookup.space for lookup in lookups)
-    keys = [primary_keys(tables.table(name), name, "bigint(NULL) AS since") for name in spaces]
-    keys += [primary_keys(new_rows[name], name, "arrival_no AS since") for name in spaces if name in new_rows]
-    second_key, key_taken = "string(NULL)", "false"
-    if table.second_key:
-        second_key = _second_key_text(table)
-        key_taken = f"has_{_SECOND_KEY} IS TRUE"
-        lookups.append(Lookup(_SECOND_KEY, _SECOND_KEY, second_key))
-        in_use = (f"'{_SECOND_KEY}' AS space", f"{second_key} AS value", "bigint(NULL) AS since")
-        keys.append(tables.table(table.name).selectExpr(*in_use))
-
-    hits = look_up(rows, lookups, union_all(keys)).where("since IS NULL OR since < arrival_no")
-    screened = rows.join(answers(hits, lookups), "arrival_no", "left").selectExpr(
-        "arrival_no",
-        f"{table.key} AS row_id",
-        f"{second_key} AS second_key",
-        f"has_{table.key} IS TRUE AS id_taken",
-        f"{key_taken} AS key_taken",
-        f"{first_missing_parent(table)} AS missing",
+    refused = refused_offers(_offers(rows, table, tables, new_parents), scratch)
+    verdict = (
+        F.when(F.col("id_taken"), _known_id(table))
+        .when(F.col("key_taken"), _verdict(Outcome.KEY_CLASH, F.lit(",".join(table.second_key))))
+        .otherwise(_verdict(Outcome.MISSING_PARENT, F.col("missing_parent")))
     )
-    refused = refused_offers(screened.withColumn("eligible", F.isnull("missing")), scratch)
-    clash = _verdict(Outcome.KEY_CLASH, f"'{','.join(table.second_key)}'", Outcome.KEY_CLASH)
-    orphan = _verdict(Outcome.MISSING_PARENT, "missing", Outcome.MISSING_PARENT)
-    verdict = f"CASE WHEN id_taken THEN {_known_id(table)} WHEN key_taken THEN {clash} ELSE {orphan} END"
-    return refused.selectExpr("arrival_no", f"inline(array({verdict}))")
-
-
-def id_lookup(table: Table) -> Lookup:
-    return Lookup(table.key, table.name, table.key)
-
-
-def parent_lookups(table: Table) -> list[Lookup]:
-    """One lookup per foreign key into another table. A table's links to its own rows are not enforced."""
-    return [Lookup(link.name, link.parent, link.name) for link in table.foreign_keys if link.parent != table.name]
+    return _with_verdict(refused, verdict)
 
 
-def primary_keys(rows: DataFrame, table: str, *extra: str) -> DataFrame:
-    """The ids of some rows of a table, as keys to look up, with ``extra`` SQL columns."""
-    return rows.selectExpr(f"'{table}' AS space", f"{TABLES[table].key} AS value", *extra)
-
-
-def look_up(rows: DataFrame, lookups: Iterable[Lookup], keys: DataFrame) -> DataFrame:
-    """Answer all lookups of all messages in one join: a row per match, with ``arrival_no`` and ``lookup``."""
-    questions = ", ".join(
-        f"named_struct('lookup', '{name}', 'space', '{space}', 'value', {value})" for name, space, value in lookups
-    )
-    asked = rows.selectExpr("arrival_no", f"inline(array({questions}))").where("value IS NOT NULL")
-    return skew_join(asked, probable_partners(keys, asked, ["space", "value"]), ["space", "value"])
+def _offers(rows: DataFrame, table: Table, tables: TableSource, new_parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Settle all that does not depend on the topic's other messages in this batch."""
+    questions = [lookups.own_id(table), lookups.second_key(table), *lookups.parents(table)]
+    known = lookups.known_keys(questions, tables, mark="bigint(NULL)")
+    known += [lookups.ids(parents, name, mark="arrival_no") for name, parents in new_parents.items()]
+    answered = lookups.answer(rows, questions, known, counts_if="mark IS NULL OR mark < arrival_no")
+    return answered.selectExpr(
+        "arrival_no",
+        f"{table.key} AS row_id",
+        f"{lookups.second_key(table).value} AS second_key",
+        "has_id AS id_taken",
+        "has_second_key AS key_taken",
+        f"{lookups.first_missing_parent(table)} AS missing_parent",
+    ).withColumn("eligible", F.isnull("missing_parent"))
 
 
-def answers(hits: DataFrame, lookups: Iterable[Lookup], *aggregates: str) -> DataFrame:
-    """One row per message that has a match, with a flag ``has_<name>`` for each lookup."""
-    flags = (f"bool_or(lookup = '{lookup.name}') AS has_{lookup.name}" for lookup in lookups)
-    return hits.groupBy("arrival_no").agg(*map(F.expr, (*flags, *aggregates)))
+def _known_id(table: Table) -> Column:
+    return _verdict(Outcome.UPDATED if table.mutable else Outcome.IGNORED, F.lit(table.key), "known_id")
 
 
-def first_missing_parent(table: Table) -> str:
-    """SQL, over a message and its answers, for the first foreign key that points nowhere."""
-    cases = (
-        f"if({link.name} IS NOT NULL AND has_{link.name} IS NOT TRUE, '{link.name}', NULL)"
-        for link in parent_lookups(table)
+def _verdict(outcome: Outcome, field_name: Column, reason: str | None = None) -> Column:
+    return F.struct(
+        F.lit(outcome).alias("outcome"), field_name.alias("field_name"), F.lit(reason or outcome).alias("reason")
     )
-    return f"coalesce({', '.join([*cases, 'string(NULL)'])})"
-
-
-def _second_key_text(table: Table) -> str:
-    """SQL for the second key as one text, null if any part is. Counting microseconds is faster than formatting."""
-    microseconds = "({} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND"
-    times = {field.name for field in table.fields if field.kind is Kind.TIME}
-    parts = (f"string({microseconds.format(name)})" if name in times else name for name in table.second_key)
-    return " || '|' || ".join(parts)
-
-
-def _known_id(table: Table) -> str:
-    return _verdict(Outcome.UPDATED if table.mutable else Outcome.IGNORED, f"'{table.key}'", "known_id")
 
 
-def _verdict(outcome: str, field_name: str, reason: str) -> str:
-    return f"named_struct('outcome', '{outcome}', 'field_name', {field_name}, 'reason', '{reason}')"
+def _with_verdict(messages: DataFrame, verdict: Column) -> DataFrame:
+    return messages.withColumn("verdict", verdict).select("arrival_no", "verdict.*")

@@ -137,15 +137,11 @@ class Consumer:
             batch.commit(max(span.last for span in spans.values()))
 
     def _decode(self, messages: DataFrame, scratch: Scratch) -> ByTopic:
-        def decoded(topic: Topic) -> DataFrame:
-            return scratch.keep(codec.decode_distinct(messages, topic))
-
+        decode = codec.decode_distinct
         if len(self.topics) > 1 and not any(topic.holds_secret for topic in self.topics):
-            messages.persist()
-        try:
-            return concurrently(self.spark, decoded, self.topics)
-        finally:
-            messages.unpersist()
+            # One pass sorts the batch into its topics, so that each of them reads only its own share.
+            messages, decode = scratch.keep(messages.distinct(), "topic"), codec.decode
+        return concurrently(self.spark, lambda topic: scratch.keep(decode(messages, topic)), self.topics)
 
     def _reaches_back(self, spans: Mapping[Topic, _Span], version: Version) -> bool:
         """Whether a batch begins among the messages already taken. Most don't, and need not read the ledger."""
@@ -202,19 +198,18 @@ class Consumer:
         return verdicts
 
     def _write(self, batch: Batch, pending: ByTopic, verdicts: ByTopic) -> None:
-        is_applied = F.col("outcome").isin(Outcome.INSERTED, Outcome.UPDATED)
-
-        def judged(topic: Topic) -> DataFrame:
+        def judged(topic: Topic, how: str) -> DataFrame:
             rows = codec.well_formed(pending[topic]).drop("field_name", "reason")
-            return rows.join(verdicts[topic], "arrival_no", "left").fillna({"outcome": Outcome.INSERTED})
+            return rows.join(verdicts[topic], "arrival_no", how)
 
         def write_table(topic: Topic) -> None:
-            batch.write_changes(topic.table, judged(topic).where(is_applied))
+            rows = judged(topic, "left").fillna({"outcome": Outcome.INSERTED})
+            batch.write_changes(topic.table, rows.where(F.col("outcome").isin(Outcome.INSERTED, Outcome.UPDATED)))
 
         def write_quarantine(topic: Topic) -> None:
             outcome = Outcome.STOPPED if self.on_error == STOP else Outcome.MALFORMED
             unreadable = codec.malformed(pending[topic]).withColumn("outcome", F.lit(outcome))
-            refused = judged(topic).where(~is_applied)
+            refused = judged(topic, "inner").where(F.col("outcome") != Outcome.UPDATED)
             batch.write_quarantine(topic.name, unreadable.unionByName(refused))
 
         writes = [partial(write, topic) for topic in pending for write in (write_table, write_quarantine)]

@@ -22,7 +22,7 @@ from tillworks.schema import MESSAGE_SCHEMA, Outcome, Table
 from tillworks.session import concurrently
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.store import Batch, Store, Version, quarantine_part
-from tillworks.streaming import codec, constraints
+from tillworks.streaming import codec, lookups
 from tillworks.streaming.ledger import quarantine
 from tillworks.streaming.topics import EVENT_TOPICS, Topic, parents_first
 
@@ -69,19 +69,16 @@ def replay(store: Store, messages: DataFrame, topics: Sequence[Topic] = EVENT_TO
 
 def _candidates(rows: DataFrame, table: Table, tables: Version, placed: Mapping[Topic, DataFrame]) -> DataFrame:
     """The rows with a new id, and their ``wave`` or else the ``field_name`` of their first missing parent."""
-    lookups = [constraints.id_lookup(table), *constraints.parent_lookups(table)]
-    spaces = dict.fromkeys(lookup.space for lookup in lookups)
-    keys = [constraints.primary_keys(tables.table(name), name, "0 AS wave") for name in spaces]
-    keys += [
-        constraints.primary_keys(earlier.where("wave IS NOT NULL"), source.table.name, "wave")
-        for source, earlier in placed.items()
-        if source.table.name in spaces
+    questions = [lookups.own_id(table), *lookups.parents(table)]
+    known = lookups.known_keys(questions, tables, mark="0")
+    known += [
+        lookups.ids(candidates.where("wave IS NOT NULL"), topic.table.name, mark="wave")
+        for topic, candidates in placed.items()
+        if topic.table in table.parents
     ]
-    found = constraints.answers(constraints.look_up(rows, lookups, union_all(keys)), lookups, "max(wave) AS latest")
-    new = rows.join(found, "arrival_no", "left").where(f"has_{table.key} IS NOT TRUE")
-    missing = constraints.first_missing_parent(table)
-    return new.selectExpr(
-        *rows.columns, f"{missing} AS field_name", f"if({missing} IS NULL, coalesce(latest, 0) + 1, NULL) AS wave"
+    new = lookups.answer(rows, questions, known).where("NOT has_id")
+    return new.withColumn("field_name", F.expr(lookups.first_missing_parent(table))).selectExpr(
+        *rows.columns, "field_name", "if(field_name IS NULL, coalesce(highest_mark, 0) + 1, NULL) AS wave"
     )
 
 
