@@ -12,7 +12,7 @@ from tillworks.operators import admission, paging
 from tillworks.operators.cooccurrence import repeated_pairs
 from tillworks.operators.frames import literal_rows
 from tillworks.operators.hierarchy import ancestry
-from tillworks.operators.joins import absent_from, probable_partners, skew_join
+from tillworks.operators.joins import absent_from, many_to_many_join, probable_partners, skew_join
 from tillworks.operators.ordering import with_row_number, with_running_total
 from tillworks.sources.scratch import Scratch
 
@@ -46,6 +46,19 @@ def test_salted_join_spreads_a_key_with_half_of_the_rows(spark, as_if_large, hot
     assert largest_share_of_a_task(skew_join(rows, other, "key", "left")) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_hot_keys_on_both_sides_give_the_rows_of_a_plain_join(spark, as_if_large, how):
+    rows = spark.range(90).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN nullif(id, 4) ELSE 99 END AS key")
+    key = "CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN 10 WHEN 2 THEN NULL ELSE id END AS key"
+    other = spark.range(48).selectExpr(key, "id AS partner")
+    assert rows_of(many_to_many_join(rows, other, "key", how)) == rows_of(rows.join(other, "key", how))
+
+
+def test_a_key_with_half_of_the_partners_is_spread(spark, as_if_large):
+    other = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key")
+    assert largest_share_of_a_task(many_to_many_join(spark.range(20_000).toDF("key"), other, "key", "left")) < 0.2
+
+
 def test_salted_join_refuses_to_copy_rows_that_it_would_have_to_keep(spark):
     with pytest.raises(ValueError, match="join type"):
         skew_join(spark.range(1), spark.range(1), "id", "full")

@@ -81,15 +81,20 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 
 def preference_segments(users: DataFrame) -> DataFrame:
-    """Accounts and their consents per language, currency and theme. A mistyped field spoils no other."""
+    """Accounts and their consents per language, currency and theme. A mistyped field spoils no other.
+
+    Many accounts have the very same preferences, so each distinct document is parsed only once.
+    """
+    documents = users.groupBy("preferences").agg(F.count("*").alias("accounts"))
     top_level = (*SEGMENT_FIELDS, "email_notifications", "marketing")
-    settings = with_json_fields(users, "preferences", top_level, "settings").select("settings.*")
-    settings = settings.withColumn("marketing", nested_fields(F.col("marketing"), MARKETING_CONSENTS))
-    consents = {
-        "email_notifications": F.col("email_notifications"),
-        **{name: F.col("marketing")[name] for name in MARKETING_CONSENTS},
-    }
-    return settings.groupBy(*(scalar_text(F.col(name)).alias(name) for name in SEGMENT_FIELDS)).agg(
-        F.count("*").alias("user_count"),
-        *(F.count_if(scalar_text(value) == "true").alias(name) for name, value in consents.items()),
+    settings = (
+        with_json_fields(documents, "preferences", top_level, "settings")
+        .withColumn("consents", nested_fields(F.col("settings.marketing"), MARKETING_CONSENTS))
+        .select("accounts", "settings.*", "consents.*")
+    )
+    consenting = (
+        F.sum(F.when(scalar_text(F.col(name)) == "true", F.col("accounts")).otherwise(0)).alias(name)
+        for name in ("email_notifications", *MARKETING_CONSENTS)
     )
+    segment = (scalar_text(F.col(name)).alias(name) for name in SEGMENT_FIELDS)
+    return settings.groupBy(*segment).agg(F.sum("accounts").alias("user_count"), *consenting)

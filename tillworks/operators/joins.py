@@ -12,17 +12,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The sample only decides which keys are salted. It never affects the result.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 
-_SALT = "_salt"
 # A hot key is cut into pieces well below a partition's size, because several may be hashed to the same one.
 _PIECES_PER_PARTITION = 8
-_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _BYTES_PER_FILTER_WORD = 32
 
 
@@ -31,26 +29,29 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
 
     If either side is within the session's broadcast limit, no task can be overloaded and the join is left
     to Spark. Otherwise one extra pass over ``rows`` finds their hot keys. The rows of those keys are dealt
-    out over many partitions, and only their partners in ``other`` are copied to each. Rows are dealt
-    by their content, so they should carry their id.
+    out over many partitions, and only their partners in ``other`` are copied to each. Rows are dealt by their
+    content, so they should carry their id.
     """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
-    limit = _broadcast_limit(rows.sparkSession)
-    if _estimated_bytes(other) <= limit or _estimated_bytes(rows) <= limit:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"the join type {how!r} would keep the copies of unmatched partners")
+    keys = _listed(on)
+    if _fits_broadcast(other) or _fits_broadcast(rows) or (salts := _salts(rows, keys)) is None:
         return rows.join(other, keys, how)
+    return _dealt(rows, "_salt", salts).join(_copied(other, "_salt", salts), [*keys, "_salt"], how).drop("_salt")
 
-    hot_keys = _salts_of_hot_keys(rows, keys)
-    if not hot_keys:
-        return rows.join(other, keys, how)
 
-    salts_by_hash = F.expr(f"map({', '.join(f'{key_hash}L, {salts}' for key_hash, salts in hot_keys.items())})")
-    salts = F.coalesce(F.try_element_at(salts_by_hash, F.xxhash64(*keys)), F.lit(1))
-    # Unlike a random salt, this one sends each row of a retried task where its first attempt did.
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
-    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+def many_to_many_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left :func:`skew_join` in which ``other`` may have hot keys too."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"the join type {how!r} needs no more than the distinct keys of the other side")
+    keys = _listed(on)
+    other = other.dropna(subset=keys)
+    if _fits_broadcast(other) or (salts := _salts(other, keys)) is None:
+        return skew_join(rows, other, keys, how)
+    pieces = _dealt(other, "_piece", salts).withColumn("_is_partner", F.lit(True))
+    joined = skew_join(_copied(rows, "_piece", salts), pieces, [*keys, "_piece"], how)
+    # A hot key is known to have partners, so a copy that met an empty piece does not stand for a miss.
+    return joined.where(F.col("_is_partner") | (salts == 1)).drop("_piece", "_is_partner")
 
 
 def probable_partners(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -60,10 +61,9 @@ def probable_partners(table: DataFrame, batch: DataFrame, on: str | Sequence[str
     not by the batch; a very large batch only lets more rows through. The table is returned as it is if
     Spark can broadcast one of the two sides anyway.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    limit = _broadcast_limit(table.sparkSession)
-    words = limit // _BYTES_PER_FILTER_WORD
-    if words < 1 or _estimated_bytes(batch) <= limit or _estimated_bytes(table) <= limit:
+    keys = _listed(on)
+    words = _broadcast_limit(table.sparkSession) // _BYTES_PER_FILTER_WORD
+    if words < 1 or _fits_broadcast(batch) or _fits_broadcast(table):
         return table
 
     bloom = _with_filter_position(batch, keys, words).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
@@ -86,17 +86,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _listed(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """The size by which Spark decides whether to broadcast a frame."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _fits_broadcast(df: DataFrame) -> bool:
+    """The test by which Spark itself decides whether to broadcast a frame."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df.sparkSession)
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many pieces to cut each key that would fill half a partition, by the key's hash.
+def _salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many pieces to cut each key: one, unless it would fill half a partition. ``None`` if none would.
 
     There cannot be more such keys than twice the partitions, so the limit loses none.
     """
@@ -104,11 +108,23 @@ def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
     counts = dict(hashes.rollup("key_hash").count().orderBy(F.desc("count")).limit(2 * partitions + 1).collect())
     fair_share = counts.pop(None, 0) / partitions
-    return {
-        key_hash: math.ceil(_PIECES_PER_PARTITION * count / fair_share)
+    pieces_by_hash = ", ".join(
+        f"{key_hash}L, {math.ceil(_PIECES_PER_PARTITION * count / fair_share)}"
         for key_hash, count in counts.items()
         if count >= max(fair_share / 2, MIN_SAMPLED_ROWS)
-    }
+    )
+    if not pieces_by_hash:
+        return None
+    return F.coalesce(F.try_element_at(F.expr(f"map({pieces_by_hash})"), F.xxhash64(*keys)), F.lit(1))
+
+
+def _dealt(rows: DataFrame, name: str, salts: Column) -> DataFrame:
+    """Unlike a random salt, this one sends each row of a retried task where its first attempt did."""
+    return rows.withColumn(name, F.pmod(F.hash(*rows.columns), salts))
+
+
+def _copied(rows: DataFrame, name: str, salts: Column) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def _with_filter_position(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:

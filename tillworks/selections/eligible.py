@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.labels import is_open_ticket
-from tillworks.operators.joins import skew_join
+from tillworks.operators.joins import many_to_many_join, skew_join
 
 
 def active_users(users: DataFrame) -> DataFrame:
@@ -52,16 +52,12 @@ def completed_order_users(orders: DataFrame, users: DataFrame) -> DataFrame:
 def cart_checkout_addresses(carts: DataFrame, users: DataFrame, addresses: DataFrame) -> DataFrame:
     """The active carts of known accounts, with the owner's default billing and shipping address.
 
-    A missing default is null, and several defaults of a kind give a row for each choice. The choices are
-    worked out once per owner, so that the carts are joined only once.
+    A missing default is null, and several defaults of a kind give a row for each choice.
     """
-    waiting = active_carts(carts).drop("session_id")
-    owners = waiting.select("user_id").distinct().join(users, "user_id", "left_semi")
-    with_billing = owners.join(_default_addresses(addresses, "billing"), "user_id", "left")
-    choices = skew_join(with_billing, _default_addresses(addresses, "shipping"), "user_id", "left")
-    return skew_join(waiting, choices, "user_id").select(
-        "cart_id", "user_id", "billing_address_id", "shipping_address_id"
-    )
+    waiting = skew_join(active_carts(carts).drop("session_id"), users.select("user_id"), "user_id", "left_semi")
+    for address_type in ("billing", "shipping"):
+        waiting = many_to_many_join(waiting, _default_addresses(addresses, address_type), "user_id", "left")
+    return waiting.select("cart_id", "user_id", "billing_address_id", "shipping_address_id")
 
 
 def unused_skus(candidates: DataFrame, products: DataFrame) -> DataFrame:

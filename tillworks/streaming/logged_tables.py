@@ -6,7 +6,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.joins import absent_from
 from tillworks.sources import files
 from tillworks.sources.message_log import log_in, read_log
 from tillworks.sources.tables import TableFolder, conform
@@ -36,4 +35,4 @@ class FolderWithLog(TableFolder):
         if not self.has(name):
             return logged
         stored = super().table(name)
-        return stored.unionByName(absent_from(logged, stored, topic.key))
+        return stored.unionByName(logged.join(stored, topic.key, "left_anti"))
