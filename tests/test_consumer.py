@@ -13,6 +13,7 @@ from tests.helpers.tables import LOG, deliver, frame, message, raw_message, read
 from tillworks.plans.compaction import compact
 from tillworks.sources.message_log import read_log, stream_log
 from tillworks.sources.store import Batch, Store
+from tillworks.sources.tables import TableFolder
 from tillworks.streaming import ledger, queries
 from tillworks.streaming.consumer import Consumer
 from tillworks.streaming.monitoring import consumer_status, row_history
@@ -207,6 +208,12 @@ def test_a_store_remembers_the_tables_that_it_started_from(spark, tmp_path, stor
         Store(spark, tmp_path / "new", tmp_path / "misspelled")
 
 
+def test_a_table_that_started_empty_ignores_later_files_in_the_stored_folder(spark, store):
+    version = Consumer(store, [WISHLISTS]).load(frame(spark, LOG, [message(WISHLISTS, 1, 1)]))
+    TableFolder(spark, store.stored).overwrite("wishlists", version.table("wishlists"))
+    assert store.current().table("wishlists").count() == 1
+
+
 def test_compaction_changes_nothing_and_consuming_goes_on(spark, store):
     consumer = Consumer(store, [CARTS])
     consumer.load(frame(spark, LOG, [message(CARTS, 10, 1, status="a"), raw_message(CARTS, 11, "")]))

@@ -3,7 +3,7 @@
 Plain Parquet can neither update a row nor add files to several tables at once, and rewriting a table for
 every batch does not scale. So each batch only adds folders, and then a small commit file that lists them::
 
-    definitions/<table>.json            its schema, and the folder of stored tables that the store starts with
+    definitions/<table>.json            its schema, and where the rows lie that it starts with
     tables/<table>/batch-<n>/           the rows inserted and the updates made by batch n
     quarantine/<topic>/batch-<n>/       the messages refused by batch n
     commits/<n>-<part>.json             written last: makes all of batch n visible at once
@@ -77,11 +77,13 @@ class Store:
 
     def create_table(self, table: Table) -> None:
         """Create a table from its declaration, unless it exists."""
-        path = files.join(self.root, "definitions", f"{table.name}.json")
-        if not files.exists(self.spark, path):
-            # Another consumer that needs the same table may be starting at the same time.
-            with suppress(FileExistsError):
-                files.create_json(self.spark, path, {"schema": table.spark_schema.jsonValue(), "stored": self.stored})
+        path = self._definition_file(table.name)
+        if files.exists(self.spark, path):
+            return
+        definition = {"schema": table.spark_schema.jsonValue(), "stored": self.stored, "origin": self._origin(table)}
+        # Another consumer that needs the same table may be starting at the same time.
+        with suppress(FileExistsError):
+            files.create_json(self.spark, path, definition)
 
     def table_names(self) -> list[str]:
         """The tables created here, and the shop's other tables in the stored folder."""
@@ -90,19 +92,21 @@ class Store:
 
     def starting_rows(self, table: Table) -> DataFrame:
         """The rows that a table held before any batch."""
-        stored = self.stored and TableFolder(self.spark, self.stored)
-        if stored and stored.has(table.name):
-            return stored.table(table.name)
-        if stored and table is USER_DEMOGRAPHICS and stored.has(SHOP_USERS.name):
-            return nested_demographics(stored.table(SHOP_USERS.name))
-        if table.name not in self._created():
+        definition = self._definition_file(table.name)
+        if files.exists(self.spark, definition):
+            origin = self._read(definition)["origin"]
+        elif (origin := self._origin(table)) is None:
             raise LookupError(f"the store {self.root} has no table {table.name}")
-        return empty_frame(self.spark, table.spark_schema)
+        if origin is None:
+            return empty_frame(self.spark, table.spark_schema)
+        rows = TableFolder(self.spark, self.stored).table(origin)
+        return rows if origin == table.name else nested_demographics(rows)
 
     def current(self) -> Version:
         """The store as of its latest commit."""
-        names = files.list_names(self.spark, files.join(self.root, "commits"))
-        return Version(self, [Commit(**self._read("commits", name)) for name in names])
+        folder = files.join(self.root, "commits")
+        paths = (files.join(folder, name) for name in files.list_names(self.spark, folder))
+        return Version(self, [Commit(**self._read(path)) for path in paths])
 
     def folder(self, part: str, batch_no: int) -> str:
         return files.join(self.root, part, f"batch-{batch_no:010d}")
@@ -111,6 +115,14 @@ class Store:
         """A place beside the tables for a summary that is simply overwritten."""
         return files.join(self.root, "reports", name)
 
+    def _definition_file(self, table: str) -> str:
+        return files.join(self.root, "definitions", f"{table}.json")
+
+    def _origin(self, table: Table) -> str | None:
+        """The stored table that holds a table's first rows, if any does. Demographics may be in the accounts."""
+        names = [table.name, SHOP_USERS.name] if table is USER_DEMOGRAPHICS else [table.name]
+        return next((name for name in names if self.stored and TableFolder(self.spark, self.stored).has(name)), None)
+
     def _created(self) -> list[str]:
         names = files.list_names(self.spark, files.join(self.root, "definitions"))
         return [name.removesuffix(".json") for name in names]
@@ -118,16 +130,15 @@ class Store:
     def _settle_stored(self, given: str | None) -> str | None:
         """The stored folder on record, or the given one for a new store. Changes are only valid against it."""
         created = self._created()
-        stored = self._read("definitions", f"{created[0]}.json")["stored"] if created else given
+        stored = self._read(self._definition_file(created[0]))["stored"] if created else given
         if given not in (None, stored):
             raise ValueError(f"the store {self.root} starts from {stored or 'empty tables'}, not from {given}")
         if stored and not files.exists(self.spark, stored):
             raise FileNotFoundError(stored)
         return stored
 
-    def _read(self, *parts: str) -> dict:
+    def _read(self, path: str) -> dict:
         """Definitions and commits never change, so each is read only once."""
-        path = files.join(self.root, *parts)
         if path not in self._files_read:
             self._files_read[path] = files.read_json(self.spark, path)
         return self._files_read[path]
