@@ -72,6 +72,7 @@ def test_best_sellers_break_ties_by_id_and_rank_unknown_quantities_last(lines, c
     for n in (None, 1):
         best = products.top_selling_products(lines, catalog, n)
         assert rows_of(best, "product_id", "total_sales", "sales_rank") == ranking[:n]
+    assert [row.sales_rank for row in products.top_selling_products(lines, catalog, 3).collect()] == [1, 2, 3]
 
 
 def test_sales_of_products_without_a_category_form_a_group(lines, catalog):

@@ -20,14 +20,15 @@ LOW_STOCK_THRESHOLD = 10
 
 
 def top_selling_products(order_items: DataFrame, products: DataFrame, n: int | None = None) -> DataFrame:
-    """The sold products with their catalog data, ranked by units sold: all of them, or the best ``n``."""
+    """The sold products with their catalog data, ranked by units sold: all, or the best ``n`` in order."""
     units = order_items.groupBy("product_id").agg(F.sum("quantity").alias("total_sales"))
     sold = units.join(products, "product_id", "left_semi")
     best_first = [F.desc_nulls_last("total_sales"), "product_id"]
     if n is not None:
         sold = sold.orderBy(*best_first).limit(n)
     # The catalog's long texts are attached last, so that they are not carried through the sort.
-    return with_row_number(sold, "sales_rank", best_first).join(products.drop("ratings"), "product_id")
+    ranked = with_row_number(sold, "sales_rank", best_first).join(products.drop("ratings"), "product_id")
+    return ranked if n is None else ranked.orderBy("sales_rank")
 
 
 def low_stock_products(products: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
