@@ -134,6 +134,12 @@ def test_recommendations_are_the_best_of_scoring_every_product(request, spark, f
     assert_same_rows(models.recommend_products(spark, folder).collect(), expected)
 
 
+def test_dividing_a_busy_visitor_changes_no_recommendation(request, spark, odd_folder):
+    undivided = rows_of(models.recommend_products(spark, odd_folder))
+    request.getfixturevalue("as_if_large")
+    assert rows_of(models.recommend_products(spark, odd_folder)) == undivided
+
+
 @pytest.mark.parametrize("forecast", [models.predict_cart_abandonment, models.predict_customer_churn])
 def test_forecasts_do_not_look_beyond_the_cutoff(spark, tmp_path, odd_folder, forecast):
     shop = read_shop(odd_folder)

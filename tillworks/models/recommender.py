@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import moment
 from tillworks.operators.frames import grand_total
-from tillworks.operators.joins import skew_join
+from tillworks.operators.joins import pieces_per_key, skew_join
 from tillworks.operators.ordering import with_row_number
 from tillworks.sources.scratch import Scratch, checkpoint
 
@@ -46,7 +46,7 @@ def recommend_products(
 
         suggested = skew_join(viewings.drop("first_seen"), leads, "product_id").drop("product_id")
         candidates = suggested.unionByName(_most_popular(viewings, chart, n), allowMissingColumns=True)
-        best = skew_join(scratch.keep(_best_unseen(candidates, n)), chart.drop("share"), "place")
+        best = skew_join(scratch.keep(_best_unseen(candidates, viewings, n)), chart.drop("share"), "place")
         return checkpoint(best.select("user_id", "rec_rank", "product_id", "score"))
 
 
@@ -97,9 +97,19 @@ def _most_popular(viewings: DataFrame, chart: DataFrame, n: int) -> DataFrame:
     return skew_join(wanted, chart.drop("product_id"), "place")
 
 
-def _best_unseen(candidates: DataFrame, n: int) -> DataFrame:
+def _best_unseen(candidates: DataFrame, viewings: DataFrame, n: int) -> DataFrame:
+    """Each visitor's ``n`` best candidates, with ``score`` and ``rec_rank``.
+
+    Spark keeps only a visitor's best ``n`` in every task before it shuffles for the window. That pays most if
+    their candidates meet in one task, so only a crawler's are divided.
+    """
+    pieces = pieces_per_key(viewings, ["user_id"])
+    divided = candidates.withColumn("piece", F.pmod("place", F.lit(1 if pieces is None else pieces)))
     score = F.zeroifnull(F.sum("confidence")) + POPULARITY_WEIGHT * F.max("share")
-    scored = candidates.groupBy("user_id", "place").agg(score.alias("score"), F.count("is_seen").alias("seen"))
-    # Spark keeps only each visitor's best n in every task before it shuffles for this window.
+    scored = (
+        divided.repartition("user_id", "piece")
+        .groupBy("user_id", "piece", "place")
+        .agg(score.alias("score"), F.count("is_seen").alias("seen"))
+    )
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
     return scored.where("seen = 0").withColumn("rec_rank", rank).where(F.col("rec_rank") <= n)

@@ -35,7 +35,7 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"the join type {how!r} would keep the copies of unmatched partners")
     keys = _listed(on)
-    if _fits_broadcast(other) or _fits_broadcast(rows) or (salts := _salts(rows, keys)) is None:
+    if _fits_broadcast(other) or _fits_broadcast(rows) or (salts := pieces_per_key(rows, keys)) is None:
         return rows.join(other, keys, how)
     return _dealt(rows, "_salt", salts).join(_copied(other, "_salt", salts), [*keys, "_salt"], how).drop("_salt")
 
@@ -46,7 +46,7 @@ def many_to_many_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str]
         raise ValueError(f"the join type {how!r} needs no more than the distinct keys of the other side")
     keys = _listed(on)
     other = other.dropna(subset=keys)
-    if _fits_broadcast(other) or (salts := _salts(other, keys)) is None:
+    if _fits_broadcast(other) or (salts := pieces_per_key(other, keys)) is None:
         return skew_join(rows, other, keys, how)
     pieces = _dealt(other, "_piece", salts).withColumn("_is_partner", F.lit(True))
     joined = skew_join(_copied(rows, "_piece", salts), pieces, [*keys, "_piece"], how)
@@ -82,24 +82,7 @@ def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return batch.join(present, key, "left_anti")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _listed(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jconf.autoBroadcastJoinThreshold()
-
-
-def _fits_broadcast(df: DataFrame) -> bool:
-    """The test by which Spark itself decides whether to broadcast a frame."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df.sparkSession)
-
-
-def _salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces to cut each key: one, unless it would fill half a partition. ``None`` if none would.
 
     There cannot be more such keys than twice the partitions, so the limit loses none.
@@ -118,6 +101,23 @@ def _salts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(F.try_element_at(F.expr(f"map({pieces_by_hash})"), F.xxhash64(*keys)), F.lit(1))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _listed(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    """The test by which Spark itself decides whether to broadcast a frame."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df.sparkSession)
+
+
 def _dealt(rows: DataFrame, name: str, salts: Column) -> DataFrame:
     """Unlike a random salt, this one sends each row of a retried task where its first attempt did."""
     return rows.withColumn(name, F.pmod(F.hash(*rows.columns), salts))
