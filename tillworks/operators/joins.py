@@ -24,20 +24,23 @@ _PIECES_PER_PARTITION = 8
 _BYTES_PER_FILTER_WORD = 32
 
 
-def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """``rows.join(other, on, how)``, for ``rows`` that a few keys may dominate.
 
     If either side is within the session's broadcast limit, no task can be overloaded and the join is left
     to Spark. Otherwise one extra pass over ``rows`` finds their hot keys. The rows of those keys are dealt
-    out over many partitions, and only their partners in ``other`` are copied to each. Rows are dealt by their
-    content, so they should carry their id.
+    out over many partitions, and only their partners in ``other`` are copied to each. Rows are dealt by the
+    columns ``spread_by``, or else by all their content, so they should carry their id.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"the join type {how!r} would keep the copies of unmatched partners")
     keys = _listed(on)
     if _fits_broadcast(other) or _fits_broadcast(rows) or (salts := pieces_per_key(rows, keys)) is None:
         return rows.join(other, keys, how)
-    return _dealt(rows, "_salt", salts).join(_copied(other, "_salt", salts), [*keys, "_salt"], how).drop("_salt")
+    dealt = _dealt(rows, "_salt", salts, spread_by)
+    return dealt.join(_copied(other, "_salt", salts), [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -118,9 +121,9 @@ def _fits_broadcast(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df.sparkSession)
 
 
-def _dealt(rows: DataFrame, name: str, salts: Column) -> DataFrame:
+def _dealt(rows: DataFrame, name: str, salts: Column, by: Sequence[str] = ()) -> DataFrame:
     """Unlike a random salt, this one sends each row of a retried task where its first attempt did."""
-    return rows.withColumn(name, F.pmod(F.hash(*rows.columns), salts))
+    return rows.withColumn(name, F.pmod(F.hash(*(by or rows.columns)), salts))
 
 
 def _copied(rows: DataFrame, name: str, salts: Column) -> DataFrame:
