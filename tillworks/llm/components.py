@@ -1,0 +1,45 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.operators.joins import skew_join
+from tillworks.sources.scratch import Scratch
+
+
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """For ``links`` from a ``node`` to a smaller ``root``: each node with the smallest node of its component.
+
+    The smallest nodes themselves get no row. The number of passes grows with the logarithm of a component's
+    size. Neighbours are only ever reduced to their minimum, so a hub of any degree fits.
+    """
+    links = scratch.keep(links.distinct())
+    while not _are_stars(links):
+        links = scratch.keep(_small_star(scratch.keep(_large_star(links))))
+    return links
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Move the lower end of each link to its own lowest neighbour."""
+    moved = skew_join(links, _lowest_neighbours(links).withColumnRenamed("node", "root"), "root", "left")
+    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Tie each node, and all its lower neighbours, to the lowest of them."""
+    lowest = _lowest_neighbours(links)
+    others = skew_join(links, lowest, "node").where("root != lowest").select("root", "lowest")
+    return lowest.union(others).toDF("node", "root").distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one root, and no root has one itself."""
+    ends = links.selectExpr("stack(2, node, true, root, false) AS (vertex, is_node)")
+    roles = ends.groupBy("vertex").agg(F.bool_or("is_node").alias("is_node"), F.count("*").alias("links"))
+    return roles.where("is_node AND links > 1").isEmpty()
