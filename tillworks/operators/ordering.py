@@ -7,7 +7,7 @@ counts or adds up its own rows, and is then shifted by the totals of the slices
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,18 +38,47 @@ def with_running_total(
     df: DataFrame, name: str, value: Column | str, order_by: Sequence[Column | str], group_by: Sequence[str]
 ) -> DataFrame:
     """Add up ``value`` over each row and those before it in its group. Nulls count as zero."""
+
+    def add(within: str, shift: str) -> Column:
+        return F.zeroifnull(within) + F.zeroifnull(shift)
+
+    return _with_running(F.sum, add, df, name, value, order_by, group_by)
+
+
+def with_running_max(
+    df: DataFrame, name: str, value: Column | str, order_by: Sequence[Column | str], group_by: Sequence[str]
+) -> DataFrame:
+    """The greatest ``value`` of each row and those before it in its group. Nulls are skipped."""
+    return _with_running(F.max, F.greatest, df, name, value, order_by, group_by)
+
+
+def with_running_min(
+    df: DataFrame, name: str, value: Column | str, order_by: Sequence[Column | str], group_by: Sequence[str]
+) -> DataFrame:
+    """The least ``value`` of each row and those before it in its group. Nulls are skipped."""
+    return _with_running(F.min, F.least, df, name, value, order_by, group_by)
+
+
+def _with_running(
+    aggregate: Callable[[Column | str], Column],
+    combine: Callable[[str, str], Column],
+    df: DataFrame,
+    name: str,
+    value: Column | str,
+    order_by: Sequence[Column | str],
+    group_by: Sequence[str],
+) -> DataFrame:
     # As a struct, a group can be joined on even where its columns are null.
     sliced = _fix_slices(df.repartitionByRange(*group_by, *order_by)).withColumn("_group", F.struct(*group_by))
     piece = ["_group", "_slice"]
 
     earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(*piece).agg(F.sum(value).alias("_total"))
-    shifts = totals.select(*piece, F.sum("_total").over(earlier_slices).alias("_shift"))
+    totals = sliced.groupBy(*piece).agg(aggregate(value).alias("_total"))
+    shifts = totals.select(*piece, aggregate("_total").over(earlier_slices).alias("_shift"))
 
     so_far = Window.partitionBy(*piece).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumn(name, F.sum(value).over(so_far))
-    total = F.zeroifnull(name) + F.zeroifnull("_shift")
-    return within.join(shifts, piece).select(*df.columns, total.alias(name))
+    within = sliced.withColumn(name, aggregate(value).over(so_far))
+    return within.join(shifts, piece).select(*df.columns, combine(name, "_shift").alias(name))
 
 
 def _fix_slices(ranged: DataFrame) -> DataFrame:
