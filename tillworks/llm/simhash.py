@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import document_key, text_or_empty
-from tillworks.llm.components import connected_components
 from tillworks.llm.frames import packed, stored, unpacked
+from tillworks.operators.components import connected_components
 from tillworks.operators.joins import shuffle_partitions, skew_join
 from tillworks.sources.scratch import Scratch
 
