@@ -27,7 +27,7 @@ UNKNOWN = "Unknown"
 
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[^/.]+(?:\.[0-9]+)*)?(?:\.(?:txt|md|rst|lesser|lib))?$"
 # What makes a passage a notice, and not just a mention of MIT or Apache. It is matched in lower case.
-CUE = "licen[cs]|copyright|rights reserved|public domain|creative commons|cc[ -]by|cc0|gpl"
+CUE = "licen[cs]|copyright|rights reserved|public domain|creative commons|cc[ -]by|cc0|gpl|mpl[ -]2"
 # The words with which any licence is named. They tell none from another.
 PHRASING = """
     a an the this these is are of to under terms license licence licensed licenced released distributed available
