@@ -3,11 +3,11 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from decimal import ROUND_HALF_UP, Decimal
 from itertools import islice
 
 import numpy as np
 import pytest
+import xxhash
 
 from tests.helpers.results import assert_same_rows, rows_of, sql_on
 from tests.helpers.tables import read_shop, write_shop
@@ -111,27 +111,43 @@ def test_recommendations_are_the_best_of_scoring_every_product(request, spark, f
     past = first_views(shop, is_past)
     viewers = Counter(product for seen in past.values() for product in seen)
     category_of = {product["product_id"]: product["category_id"] for product in shop["products"]}
-    neighbours = defaultdict(Counter)
-    for seen in past.values():
-        for category in set(map(category_of.get, seen)) - {None}:
-            trail = sorted((p for p in seen if category_of.get(p) == category), key=lambda p: (seen[p], p))
-            for distance in range(1, recommender.NEIGHBOURHOOD + 1):
-                for first, second in zip(trail, trail[distance:]):
-                    neighbours[first][second] += 1
-                    neighbours[second][first] += 1
-
-    def score(seen, product):
-        parts = (Decimal(neighbours[p][product]) / neighbours[p].total() for p in seen if product in neighbours[p])
-        confidences = (part.quantize(Decimal("1e-6"), ROUND_HALF_UP) for part in parts)
-        rules = sum(confidence for confidence in confidences if float(confidence) >= recommender.MIN_CONFIDENCE)
-        return float(rules) + recommender.POPULARITY_WEIGHT * (viewers[product] / viewers.total())
-
-    expected = []
+    scores = {user: {} for user in past}
+    for category in set(map(category_of.get, viewers)) - {None}:
+        products = [product for product in viewers if category_of.get(product) == category]
+        users = [user for user, seen in past.items() if not seen.keys().isdisjoint(products)]
+        trails = np.array([[product in past[user] for product in products] for user in users], float)
+        for user, trail, probabilities in zip(users, trails, best_tastes(trails, products)):
+            scores[user].update(zip(products, trail.sum() / len(past[user]) * probabilities))
+
+    recommended = defaultdict(list)
+    for user, rank, product, score in rows_of(models.recommend_products(spark, folder)):
+        recommended[user].append((product, score))
+        assert rank == len(recommended[user])
+    assert recommended.keys() <= past.keys()
     for user, seen in past.items():
         unseen = (p["product_id"] for p in shop["products"] if p["is_active"] and p["product_id"] not in seen)
-        best = sorted((-score(seen, product), -viewers[product], product) for product in unseen)[:10]
-        expected += [(user, rank, product, -negated) for rank, (negated, _, product) in enumerate(best, start=1)]
-    assert_same_rows(models.recommend_products(spark, folder).collect(), expected)
+        due = {product: max(scores[user].get(product, 0), viewers[product] / viewers.total()) for product in unseen}
+        found = dict(recommended[user])
+        assert list(found.values()) == pytest.approx(sorted(due.values(), reverse=True)[:10], rel=1e-9)
+        assert found == pytest.approx({product: due[product] for product in found}, rel=1e-9)
+
+
+def best_tastes(trails, products):
+    """Expectation maximisation on one category's dense matrix: each trail's probabilities for all products."""
+
+    def millionths(values):
+        return np.trunc(values * 1e6)
+
+    votes = [xxhash.xxh64_intdigest(product.encode(), seed=42) % recommender.TASTES for product in products]
+    evidence, prior = np.eye(recommender.TASTES)[votes], recommender.PRIOR_VIEWINGS
+    for _ in range(recommender.ITERATIONS):
+        fit = trails @ millionths(evidence) / 1e6
+        odds = np.exp(fit - fit.max(axis=1, keepdims=True))
+        counts = trails.T @ millionths(odds / odds.cumsum(axis=1)[:, -1:]) / 1e6
+        expected = prior * trails.sum(axis=0)[:, None] / trails.sum()
+        probabilities = (counts + expected) / (millionths(counts).sum(axis=0) / 1e6 + prior)
+        evidence = np.log(probabilities)
+    return probabilities.T[(trails @ millionths(evidence)).argmax(axis=1)]
 
 
 def test_dividing_a_busy_visitor_changes_no_recommendation(request, spark, odd_folder):

@@ -19,14 +19,18 @@ LOOKBACK_DAYS = (30, 90, 150)
 
 
 def predict_customer_churn(
-    orders: DataFrame, sessions: DataFrame, cutoff: datetime, horizon_days: int = HORIZON_DAYS
+    orders: DataFrame,
+    sessions: DataFrame,
+    cutoff: datetime,
+    horizon_days: int = HORIZON_DAYS,
+    training_cutoffs: int = TRAINING_CUTOFFS,
 ) -> DataFrame:
     """For each buyer before ``cutoff``: ``past_orders`` and the chance of no order in the following days.
 
-    Nothing from the cutoff on is read. The examples come from asking the same question at earlier cutoffs,
-    whose answers were known by then.
+    Nothing from the cutoff on is read. The examples come from asking the same question at ``training_cutoffs``
+    earlier ones, whose answers were known by then.
     """
-    cutoffs = [cutoff - n * timedelta(days=horizon_days) for n in range(TRAINING_CUTOFFS + 1)]
+    cutoffs = [cutoff - n * timedelta(days=horizon_days) for n in range(training_cutoffs + 1)]
     buyers = _activity(orders, "created_at", "orders", cutoffs, horizon_days).where("past_orders > 0")
     visits = _activity(sessions, "timestamp_start", "visits", cutoffs, horizon_days)
     histories = checkpoint(buyers.join(visits, ["user_id", "as_of"], "left"))

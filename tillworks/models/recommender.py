@@ -1,36 +1,38 @@
-"""Products to recommend to each visitor, learned from the order in which visitors browse a category.
+"""Products to recommend to each visitor, from a latent class model of how visitors browse a category.
 
-Two products are *neighbours* each time a visitor discovers them in close succession within their category.
-A rule "who viewed this will view that" holds where the second product makes up a fair part of the first's
-neighbours, and that part is its confidence. A product's score for a visitor is the sum of the confidences of
-the rules that lead to it from what they have seen, plus a term for its popularity.
+What a visitor has seen of one category is a *trail*. Each category has a few *tastes*, each of them a distribution
+over its products, and expectation maximisation fits them to all trails. A product's score for a visitor is the
+part of their viewings that its category has, times its probability under the taste that fits their trail best.
+Where plain popularity is higher, that counts instead.
 
-Everything rests on *viewings*, the distinct pairs of visitor and product, so a crawler's repeats count for
-nothing. The work grows with the viewings, never with pairs of products or with visitors times products, and
-still finds each visitor's exact best products: one that no rule leads to can only win by popularity.
+Everything rests on *viewings*, the distinct pairs of visitor and product, and on all of them: nothing is pruned.
+The work grows with the viewings, never with pairs of products or with visitors times products. It still finds each
+visitor's exact best products, because those lie at the top of the chart of one of their tastes, or of all products.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import moment
 from tillworks.operators.frames import grand_total
-from tillworks.operators.joins import pieces_per_key, skew_join
+from tillworks.operators.joins import skew_join
 from tillworks.operators.ordering import with_row_number
 from tillworks.sources.scratch import Scratch, checkpoint
 
 RECOMMENDATIONS = 10
-# Products are neighbours if they are at most this many places apart in a visitor's trail.
-NEIGHBOURHOOD = 2
-# As a product's confidences add up to 1 at most, this also bounds the number of its rules.
-MIN_CONFIDENCE = 0.03
-# What a product's share of all viewings is multiplied by in its score.
-POPULARITY_WEIGHT = 10
-
+TASTES = 16
+ITERATIONS = 3
+# Each taste starts from this many viewings that are spread like those of its whole category.
+PRIOR_VIEWINGS = 10
+
+_TRAIL = ["user_id", "category_id"]
+_CHART = ["category_id", "taste"]
+_ALL_PRODUCTS = ("'' AS category_id", "-1 AS taste")
 _PLACES_PER_TASK = 10_000
 
 
@@ -39,77 +41,84 @@ def recommend_products(
 ) -> DataFrame:
     """For each visitor with a view before ``cutoff``, the ``n`` best active products that they have not seen."""
     with Scratch(views.sparkSession) as scratch:
-        viewings = scratch.keep(first_viewings(views.where(F.col("view_timestamp") < moment(cutoff)), sessions))
-        # Candidates go by their place in the chart, which is far cheaper to shuffle than their id.
-        chart = scratch.keep(popularity_chart(viewings, products))
-        leads = scratch.keep(_leads(association_rules(viewings, products, scratch), chart))
+        viewings = scratch.keep(distinct_viewings(views.where(F.col("view_timestamp") < moment(cutoff)), sessions))
+        trails, probabilities = fit_tastes(viewings, products, scratch)
+        charts = scratch.keep(_charts(viewings, probabilities, products))
 
-        suggested = skew_join(viewings.drop("first_seen"), leads, "product_id").drop("product_id")
-        candidates = suggested.unionByName(_most_popular(viewings, chart, n), allowMissingColumns=True)
-        best = skew_join(scratch.keep(_best_unseen(candidates, viewings, n)), chart.drop("share"), "place")
-        return checkpoint(best.select("user_id", "rec_rank", "product_id", "score"))
+        candidates = skew_join(_places_to_try(viewings, trails, n), charts, [*_CHART, "place"])
+        scored = candidates.groupBy("user_id", "product_id").agg(F.max(F.col("weight") * F.col("share")).alias("score"))
+        # Spark keeps only a visitor's best n in every task before it shuffles for this window.
+        rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
+        ranked = scored.join(viewings, ["user_id", "product_id"], "left_anti").withColumn("rec_rank", rank)
+        return checkpoint(ranked.where(F.col("rec_rank") <= n).select("user_id", "rec_rank", "product_id", "score"))
 
 
-def first_viewings(views: DataFrame, sessions: DataFrame) -> DataFrame:
-    """When each visitor first saw each product: ``user_id``, ``product_id`` and ``first_seen``."""
-    looks = views.select("session_id", "product_id", "view_timestamp").dropna()
+def distinct_viewings(views: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each ``user_id`` with each ``product_id`` that they have seen, so that a crawler's repeats count for nothing."""
+    looks = views.select("session_id", "product_id").dropna().distinct()
     attributed = skew_join(looks, sessions.select("session_id", "user_id").dropna(), "session_id")
-    return attributed.groupBy("user_id", "product_id").agg(F.min("view_timestamp").alias("first_seen"))
-
-
-def popularity_chart(viewings: DataFrame, products: DataFrame) -> DataFrame:
-    """The active products with their ``share`` of all viewings and their ``place`` by it, from 1."""
-    counts = viewings.groupBy("product_id").count()
-    counted = products.where("is_active").join(counts, "product_id", "left")
-    shares = counted.select("product_id", F.zeroifnull(F.col("count") / grand_total(counts, "count")).alias("share"))
-    return with_row_number(shares, "place", [F.desc("share"), "product_id"])
-
-
-def association_rules(viewings: DataFrame, products: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rules from a ``product_id`` to a ``neighbour``, with their ``confidence``."""
-    trail = ["user_id", "category_id"]
-    categorized = skew_join(viewings, products.select("product_id", "category_id").dropna(), "product_id")
-    steps = with_row_number(categorized, "step", [*trail, "first_seen", "product_id"]).drop("first_seen")
-    following = F.explode(F.sequence(F.col("step") + 1, F.col("step") + NEIGHBOURHOOD))
-    pairs = steps.withColumn("step", following).join(steps.withColumnRenamed("product_id", "later"), [*trail, "step"])
-
-    both_ways = pairs.selectExpr("stack(2, product_id, later, later, product_id) AS (product_id, neighbour)")
-    sightings = scratch.keep(both_ways.groupBy("product_id", "neighbour").count())
-    totals = sightings.groupBy("product_id").agg(F.sum("count").alias("total"))
-    # As decimals, confidences add up to the same score in any order.
-    confidence = (F.col("count") / F.col("total")).cast("decimal(7,6)").alias("confidence")
-    rules = skew_join(sightings, totals, "product_id").select("product_id", "neighbour", confidence)
-    return scratch.keep(rules.where(F.col("confidence") >= MIN_CONFIDENCE))
-
-
-def _leads(rules: DataFrame, chart: DataFrame) -> DataFrame:
-    """What viewing a product says about the chart's places: it suggests its neighbours and rules out itself."""
-    neighbours = skew_join(rules, chart.withColumnRenamed("product_id", "neighbour"), "neighbour").drop("neighbour")
-    return neighbours.unionByName(chart.withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
-
-
-def _most_popular(viewings: DataFrame, chart: DataFrame, n: int) -> DataFrame:
-    """For each visitor, as much of the top of the chart as is sure to hold ``n`` products they have not seen."""
-    depths = viewings.groupBy("user_id").agg((F.count("*") + n).alias("depth"))
-    stretches = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_PLACES_PER_TASK))))
-    places = F.sequence("start", F.least("depth", F.col("start") + _PLACES_PER_TASK - 1))
-    wanted = stretches.repartition("user_id", "start").select("user_id", F.explode(places).alias("place"))
-    return skew_join(wanted, chart.drop("product_id"), "place")
-
-
-def _best_unseen(candidates: DataFrame, viewings: DataFrame, n: int) -> DataFrame:
-    """Each visitor's ``n`` best candidates, with ``score`` and ``rec_rank``.
-
-    Spark keeps only a visitor's best ``n`` in every task before it shuffles for the window. That pays most if
-    their candidates meet in one task, so only a crawler's are divided.
-    """
-    pieces = pieces_per_key(viewings, ["user_id"])
-    divided = candidates.withColumn("piece", F.pmod("place", F.lit(1 if pieces is None else pieces)))
-    score = F.zeroifnull(F.sum("confidence")) + POPULARITY_WEIGHT * F.max("share")
-    scored = (
-        divided.repartition("user_id", "piece")
-        .groupBy("user_id", "piece", "place")
-        .agg(score.alias("score"), F.count("is_seen").alias("seen"))
+    return attributed.select("user_id", "product_id").distinct()
+
+
+def fit_tastes(viewings: DataFrame, products: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each trail with its ``length`` and best ``taste``, and each viewed product with its probability ``per_taste``."""
+    categories = products.select("product_id", "category_id").dropna()
+    steps = scratch.keep(skew_join(viewings, categories, "product_id"))
+
+    # At first each product votes for an arbitrary taste, so trails with products in common start alike.
+    vote = F.pmod(F.xxhash64("product_id"), TASTES)
+    evidence = steps.withColumn("per_taste", F.array(*((vote == taste).cast("double") for taste in range(TASTES))))
+    for _ in range(ITERATIONS):
+        memberships = _totals(evidence, _TRAIL).select(*_TRAIL, _softmax("per_taste").alias("per_taste"))
+        counts = scratch.keep(_totals(skew_join(steps, memberships, _TRAIL), ["category_id", "product_id"]))
+        probabilities = scratch.keep(_smoothed(counts))
+        logs = probabilities.select("product_id", F.transform("per_taste", lambda p: F.ln(p)).alias("per_taste"))
+        evidence = skew_join(steps, logs, "product_id")
+
+    best = "int(array_position(per_taste, array_max(per_taste)) - 1) AS taste"
+    return _totals(evidence, _TRAIL).selectExpr(*_TRAIL, "count AS length", best), probabilities
+
+
+def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` and the sums ``per_taste``. As whole millionths, they add up alike in any order."""
+    sums = ", ".join(f"sum(bigint(per_taste[{taste}] * 1e6)) / 1e6" for taste in range(TASTES))
+    return rows.groupBy(*keys).agg(F.count("*").alias("count"), F.expr(f"array({sums})").alias("per_taste"))
+
+
+def _softmax(logs: str) -> Column:
+    def shares(odds: Column) -> Column:
+        return F.aggregate(odds, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(odds, lambda x: x / total))
+
+    odds = F.transform(F.array(F.array_max(logs)), lambda top: F.transform(logs, lambda value: F.exp(value - top)))
+    return F.transform(odds, shares)[0]
+
+
+def _smoothed(counts: DataFrame) -> DataFrame:
+    totals = _totals(counts, ["category_id"]).toDF("category_id", "total", "total_per_taste")
+    prior = PRIOR_VIEWINGS * F.col("count") / F.col("total")
+    smoothed = F.zip_with("per_taste", "total_per_taste", lambda own, total: (own + prior) / (total + PRIOR_VIEWINGS))
+    return skew_join(counts, totals, "category_id").select("category_id", "product_id", smoothed.alias("per_taste"))
+
+
+def _charts(viewings: DataFrame, probabilities: DataFrame, products: DataFrame) -> DataFrame:
+    """The active products by ``place``: for each taste by its probability, and all by their ``share`` of viewings."""
+    active, counts = products.where("is_active").select("product_id"), viewings.groupBy("product_id").count()
+    share = F.zeroifnull(F.col("count") / grand_total(counts, "count")).alias("share")
+    overall = active.join(counts, "product_id", "left").select("product_id", share).selectExpr("*", *_ALL_PRODUCTS)
+    by_taste = probabilities.join(active, "product_id").select(
+        "product_id", "category_id", F.posexplode("per_taste").alias("taste", "share")
     )
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "place"))
-    return scored.where("seen = 0").withColumn("rec_rank", rank).where(F.col("rec_rank") <= n)
+    return with_row_number(overall.unionByName(by_taste), "place", [F.desc("share"), "product_id"], _CHART)
+
+
+def _places_to_try(viewings: DataFrame, trails: DataFrame, n: int) -> DataFrame:
+    """Of each chart that counts for a visitor, as much of the top as is sure to hold ``n`` unseen products."""
+    visitors = viewings.groupBy("user_id").count()
+    own = skew_join(trails, visitors, "user_id").selectExpr("user_id", "length", "length / count AS weight", *_CHART)
+    charts = own.unionByName(visitors.selectExpr("user_id", "count AS length", "1D AS weight", *_ALL_PRODUCTS))
+
+    depth = F.col("length") + n
+    stretches = charts.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))))
+    places = F.sequence("start", F.least(depth, F.col("start") + _PLACES_PER_TASK - 1))
+    spread = stretches.repartition(*_TRAIL, "start")
+    return spread.select("user_id", "weight", *_CHART, F.explode(places).alias("place"))
