@@ -10,8 +10,6 @@ from tillworks.operators.ordering import with_row_number
 # Up to this many leading rows are found by a top-k, which needs no shuffle; more by a distributed sort.
 TOP_K_ROWS = 10_000
 
-_MAX_BIGINT = 2**63 - 1
-
 
 def paginate(df: DataFrame, key: str, page_size: int) -> DataFrame:
     """Cut all rows into pages in the order of a unique key: adds ``page_no`` and ``row_in_page``, from 1."""
@@ -31,7 +29,7 @@ def pair_page(
 
     The pairs are never built. With ``n`` right rows, pair ``i`` consists of left row ``i div n`` and right
     row ``i mod n``, so the page is two lookups by position, however deep it lies. Adds ``pair_no``, from 1,
-    and ``total_pairs``, which is null if the count does not fit 64 bits.
+    and ``total_pairs``, as a decimal, because the count may not fit 64 bits.
     """
     if limit < 0 or offset < 0:
         raise ValueError("limit and offset must not be negative")
@@ -45,7 +43,7 @@ def pair_page(
     positions = spark.range(min(offset, end), end).selectExpr(
         "id + 1 AS pair_no", f"id div {width} + 1 AS _left_row", f"id % {width} + 1 AS _right_row"
     )
-    total_pairs = F.lit(total if total <= _MAX_BIGINT else None).cast("bigint")
+    total_pairs = F.lit(str(total)).cast("decimal(38,0)")
     return (
         positions.join(_leading_rows(left, left_key, "_left_row", end // width + 1), "_left_row")
         .join(_leading_rows(right, right_key, "_right_row", min(end, width)), "_right_row")
@@ -53,6 +51,13 @@ def pair_page(
     )
 
 
+def with_bigint_total(page: DataFrame) -> DataFrame:
+    """A :func:`pair_page` for readers that need ``total_pairs`` as a bigint. It fails if the count is too large."""
+    total = F.col("total_pairs")
+    overflow = F.raise_error(F.format_string("%s pairs do not fit a bigint; use pair_page", total.cast("string")))
+    return page.withColumn("total_pairs", F.coalesce(total.try_cast("bigint"), overflow))
+
+
 def _leading_rows(df: DataFrame, key: str, name: str, needed: int) -> DataFrame:
     """At least the first ``needed`` rows in key order, numbered from 1."""
     if needed > TOP_K_ROWS:

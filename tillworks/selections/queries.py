@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.paging import paginate, pair_page
+from tillworks.operators.paging import paginate, pair_page, with_bigint_total
 from tillworks.selections import eligible
 from tillworks.sources.message_log import log_in, read_log
 from tillworks.sources.tables import read_table, read_tables
@@ -71,7 +71,7 @@ def active_cart_product_page(
     """A page, by default the third, of the possible cart additions: active carts with products on offer."""
     carts, products = read_tables(spark, sf_dir, "carts", "products")
     on_offer = eligible.active_products(products)
-    return pair_page(eligible.active_carts(carts), "cart_id", on_offer, "product_id", limit, offset)
+    return with_bigint_total(pair_page(eligible.active_carts(carts), "cart_id", on_offer, "product_id", limit, offset))
 
 
 def completed_order_product_page(
@@ -80,10 +80,11 @@ def completed_order_product_page(
     """A page of the possible order lines: completed orders with products on offer."""
     orders, products = read_tables(spark, sf_dir, "shop_orders", "products")
     completed = eligible.completed_orders(orders).select("order_id")
-    return pair_page(completed, "order_id", eligible.active_products(products), "product_id", limit, offset)
+    on_offer = eligible.active_products(products)
+    return with_bigint_total(pair_page(completed, "order_id", on_offer, "product_id", limit, offset))
 
 
 def user_product_page(spark: SparkSession, sf_dir: str, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
     """A page of the possible wishlist entries: active accounts with products on offer."""
     users, products = active_users(spark, sf_dir), active_products(spark, sf_dir)
-    return pair_page(users, "user_id", products, "product_id", limit, offset)
+    return with_bigint_total(pair_page(users, "user_id", products, "product_id", limit, offset))
