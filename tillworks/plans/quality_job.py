@@ -11,6 +11,7 @@ from tillworks.quality import audits, master_data, orders, traffic
 from tillworks.session import concurrently
 from tillworks.sources import files
 from tillworks.sources.tables import TableSource
+from tillworks.streaming.logged_tables import with_whole_log
 
 Check = Callable[[TableSource], DataFrame]
 
@@ -32,7 +33,7 @@ CHECKS: dict[str, Check] = {
     "user_addresses": _on(master_data.check_user_addresses, "shop_users", "user_addresses"),
     "required_and_widths": audits.check_required_and_widths,
     "references": audits.check_references,
-    "second_keys": audits.check_second_keys,
+    "second_keys": lambda source: audits.check_second_keys(with_whole_log(source)),
     "value_domains": audits.check_value_domains,
     "time_order": audits.check_time_order,
     "value_shares": lambda source: audits.check_value_shares(source).where("drifted"),

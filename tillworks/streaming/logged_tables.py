@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.sources import files
 from tillworks.sources.message_log import log_in, read_log
-from tillworks.sources.tables import TableFolder, conform
+from tillworks.sources.tables import TableFolder, TableSource, conform
 from tillworks.streaming.codec import first_arrivals
-from tillworks.streaming.topics import TICKET_MESSAGES, WISHLISTS, Topic
+from tillworks.streaming.topics import TICKET_MESSAGES, TOPICS, WISHLISTS, Topic
 
 
 class FolderWithLog(TableFolder):
@@ -36,3 +36,8 @@ class FolderWithLog(TableFolder):
             return logged
         stored = super().table(name)
         return stored.unionByName(logged.join(stored, topic.key, "left_anti"))
+
+
+def with_whole_log(source: TableSource) -> TableSource:
+    """A :class:`FolderWithLog` with the new rows of all topics. Any other source has no log, and stays as it is."""
+    return FolderWithLog(source.spark, source.root, TOPICS.values()) if isinstance(source, FolderWithLog) else source
