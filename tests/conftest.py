@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from tests.helpers.odd_shop import odd_shop
-from tests.helpers.tables import write_shop
+from tests.helpers.tables import uid, write_shop
 from tillworks.operators import joins
 from tillworks.session import build_session
+from tillworks.sources.database import Database, embedded_database_url
+from tillworks.sources.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -29,13 +32,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def large_sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def sample_folder(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_folder(samples) -> str:
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +58,19 @@ def empty_folder(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    """A store that starts with one account and one product."""
+    stored = write_shop(tmp_path / "stored", shop_users=[{"user_id": uid(0)}], products=[{"product_id": uid(0)}])
+    return Store(spark, tmp_path / "store", stored)
+
+
+@pytest.fixture
+def database(spark):
+    """A schema of its own in the Derby inside this process, where each user has one."""
+    return Database(spark, embedded_database_url(spark), {"user": f"u{uuid.uuid4().hex}"}, {"shop_users": "users"})
+
+
 @pytest.fixture
 def configure(spark):
     """Change settings of the session for one test."""

@@ -71,6 +71,19 @@ def consume(
     return tables, outcomes
 
 
+def retry_orphans(shop: dict[str, list[dict]], topics: Collection[Topic]) -> tuple[dict, dict[int, str]]:
+    """The tables, and the outcome of each retry, if what lacked a parent is offered again topic by topic."""
+    tables, outcomes = consume(shop, topics, constrained=topics)
+    messages, retried = {message["arrival_no"]: message for message in shop[LOG]}, {}
+    for topic in topics:
+        known = set(tables[topic.table.name])
+        for number, outcome in outcomes.items():
+            if outcome == "missing_parent" and messages[number]["topic"] == topic.name:
+                row = parse(topic, messages[number]["payload"], messages[number]["arrived_at"])
+                retried[number] = "ignored" if row[topic.key] in known else _offer(row, topic.table, tables, True)
+    return tables, retried
+
+
 def _offer(row: dict, table: Table, tables: dict[str, dict[str, dict]], is_constrained: bool) -> str:
     target = tables[table.name]
     if row[table.key] in target:

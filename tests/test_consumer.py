@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import one_by_one
 from tests.helpers.results import assert_same_rows, rows_of
-from tests.helpers.tables import LOG, deliver, frame, message, raw_message, read_shop, uid, write_shop
+from tests.helpers.tables import LOG, deliver, frame, message, raw_message, read_shop, uid
 from tillworks.plans.compaction import compact
 from tillworks.sources.message_log import read_log, stream_log
 from tillworks.sources.store import Batch, Store
@@ -21,13 +21,6 @@ from tillworks.streaming.replay import replay_quarantine
 from tillworks.streaming.topics import CARTS, EVENT_TOPICS, ORDERS, PRODUCT_VIEWS, SESSIONS, USERS, WISHLISTS
 
 
-@pytest.fixture
-def store(spark, tmp_path):
-    """A store that starts with one account and one product."""
-    stored = write_shop(tmp_path / "stored", shop_users=[{"user_id": uid(0)}], products=[{"product_id": uid(0)}])
-    return Store(spark, tmp_path / "store", stored)
-
-
 def outcomes_in(version, topics):
     return dict(rows_of(ledger.outcomes(version, topics), "arrival_no", "outcome"))
 
@@ -56,7 +49,7 @@ def test_batches_in_any_order_give_the_same_tables(spark, tmp_path, odd_folder):
 
     consumer = Consumer(Store(spark, tmp_path / "store", odd_folder), EVENT_TOPICS, constrained=EVENT_TOPICS)
     version = consumer.run(str(tmp_path / "log"), str(tmp_path / "progress"), max_files_per_trigger=1)
-    assert len(version.commits) == 2
+    assert version.number == 2
     assert len(set(outcomes_in(version, EVENT_TOPICS).values())) == 6
     assert_like_the_model(version, shop, EVENT_TOPICS)
 
@@ -118,7 +111,7 @@ def test_a_restart_resumes_and_a_replay_changes_nothing(spark, tmp_path, store):
 
     assert rows_of(early.table("wishlists"), "notes") == [("kept",)]
     assert rows_of(late.table("wishlists"), "notes") == [("kept",), ("new",)]
-    assert run("progress").commits == run("progress from scratch").commits == late.commits
+    assert run("progress") == run("progress from scratch") == late
 
 
 def test_a_running_consumer_picks_up_files_as_they_come(spark, tmp_path, store):
@@ -154,7 +147,7 @@ def test_refused_messages_are_quarantined_with_payload_and_reason(spark, store):
 def test_view_durations_are_written_as_intervals(spark, store):
     view = message(PRODUCT_VIEWS, 1, 1, view_duration=-90)
     version = Consumer(store, [PRODUCT_VIEWS]).load(frame(spark, LOG, [view]))
-    written = spark.read.parquet(store.folder("tables/product_views", 1))
+    written = spark.read.parquet(*version.folders("tables/product_views"))
     assert rows_of(written, "view_duration") == [(timedelta(seconds=-90),)]
     assert rows_of(version.table("product_views"), "view_duration") == [(-90,)]
 
@@ -172,7 +165,7 @@ def test_the_stop_policy_halts_one_topic_until_it_is_consumed_with_skip(spark, t
     deliver(log, [message(CARTS, 6, 6), message(WISHLISTS, 7, 1)])
     assert status("stop") == [("carts", 4, "absent", 2, 2, 2), ("wishlists", None, None, 1, 1, 0)]
     deliver(log, [raw_message(CARTS, 2, None)])
-    assert status("stop") == [("carts", 2, "not_object", 1, 1, 4), ("wishlists", None, None, 1, 1, 0)]
+    assert status("stop") == [("carts", 4, "absent", 2, 2, 3), ("wishlists", None, None, 1, 1, 0)]
     assert status("skip") == [("carts", None, None, 6, 4, 0), ("wishlists", None, None, 1, 1, 0)]
 
 
@@ -188,7 +181,9 @@ def test_children_that_came_first_are_recovered_from_the_quarantine(spark, store
     ]
     Consumer(store, topics, constrained=topics).load(frame(spark, LOG, messages))
 
-    assert rows_of(replay_quarantine(store, topics), "arrival_no", "wave") == [(1, 2), (2, 1), (4, None)]
+    assert rows_of(replay_quarantine(store, topics), "arrival_no", "outcome") == list(
+        enumerate(["inserted", "inserted", "updated", "missing_parent"], start=1)
+    )
     assert rows_of(ledger.outcomes(store.current(), topics), "arrival_no", "outcome") == list(
         enumerate(["inserted", "inserted", "updated", "missing_parent", "malformed", "inserted"], start=1)
     )
@@ -220,7 +215,7 @@ def test_compaction_changes_nothing_and_consuming_goes_on(spark, store):
     before = consumer.load(frame(spark, LOG, [message(CARTS, 20, 1, status="b"), message(CARTS, 21, 2, status="c")]))
     compact(store, [CARTS])
     after = store.current()
-    assert len(after.batches("tables/carts")) == 1
+    assert len(after.folders("tables/carts")) == 1
     assert rows_of(after.table("carts")) == rows_of(before.table("carts"))
 
     final = consumer.load(frame(spark, LOG, [message(CARTS, 15, 2, status="d"), raw_message(CARTS, 11, "")]))

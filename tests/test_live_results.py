@@ -1,15 +1,17 @@
 """Live results equal their SQL over the messages seen so far, after every batch and in any batch order."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers.results import assert_same_rows, rows_of, sql_on
 from tests.helpers.tables import LOG, frame, message, read_shop, uid, write_shop
+from tillworks.operators.joins import skew_join
 from tillworks.plans.compaction import compact
 from tillworks.sources.store import Store
-from tillworks.streaming import sql
+from tillworks.streaming import dashboards, sql
 from tillworks.streaming.consumer import Consumer
 from tillworks.streaming.dashboards import LIVE_RESULTS, HourlyRevenue, LowStockAlerts
-from tillworks.streaming.topics import ORDER_ITEMS
+from tillworks.streaming.topics import ORDER_ITEMS, SUPPORT_TICKETS, TICKET_MESSAGES
 
 # Per result: its SQL, and whether it starts from the stored tables.
 RESTATED = {
@@ -62,3 +64,21 @@ def test_a_late_return_withdraws_an_alert(spark, tmp_path):
     assert sell(5, quantity=3) == [(5, 9)]
     assert sell(4, quantity=-1) == []
     assert sell(6, quantity=11) == [(6, -1)]
+
+
+def test_the_messages_of_a_very_busy_ticket_are_spread(spark, tmp_path, as_if_large, monkeypatch):
+    result, shares = LIVE_RESULTS["ticket_first_response"], []
+
+    def watched(*arguments):
+        joined = skew_join(*arguments)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(sizes) / sum(sizes))
+        assert "Exchange" not in arguments[0]._jdf.queryExecution().executedPlan().toString()
+        return joined
+
+    monkeypatch.setattr(dashboards, "skew_join", watched)
+    tickets = [message(SUPPORT_TICKETS, n, n) for n in range(300)]
+    replies = [message(TICKET_MESSAGES, n, n, ticket_id=uid(n % 300 if n % 3 else 0)) for n in range(300, 3300)]
+    consumer = Consumer(Store(spark, tmp_path), result.topics, results=[result])
+    version = consumer.load(frame(spark, LOG, tickets + replies))
+    assert shares[0] < 0.25 and max(rows_of(result.read(version), "message_count")) == (1000,)

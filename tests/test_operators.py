@@ -5,14 +5,16 @@ from collections import Counter
 from itertools import accumulate, combinations, product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.helpers.results import assert_same_rows, rows_of
 from tillworks.operators import admission, paging
+from tillworks.operators.components import connected_components
 from tillworks.operators.cooccurrence import repeated_pairs
 from tillworks.operators.frames import literal_rows
 from tillworks.operators.hierarchy import ancestry
-from tillworks.operators.joins import absent_from, many_to_many_join, probable_partners, skew_join
+from tillworks.operators.joins import many_to_many_join, skew_join
 from tillworks.operators.ordering import with_row_number, with_running_total
 from tillworks.sources.scratch import Scratch
 
@@ -64,15 +66,6 @@ def test_salted_join_refuses_to_copy_rows_that_it_would_have_to_keep(spark):
         skew_join(spark.range(1), spark.range(1), "id", "full")
 
 
-def test_prefilter_keeps_every_partner_and_few_others(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", 16_000)
-    table = spark.range(100_000).selectExpr("string(id) AS key")
-    batch = spark.range(98_000, 101_000).selectExpr("string(id) AS key")
-    kept = {int(key) for (key,) in probable_partners(table, batch, "key").collect()}
-    assert kept >= set(range(98_000, 100_000)) and len(kept) < 5_000
-    assert rows_of(absent_from(batch, table, "key")) == [(str(key),) for key in range(100_000, 101_000)]
-
-
 def test_row_numbers_and_running_totals_continue_across_slices(spark, as_if_large):
     rng = random.Random(1)
     rows = [(n, rng.choice(["hot", "hot", None, f"g{n % 9}"]), rng.choice([None, -5, 1, 1, 8])) for n in range(900)]
@@ -139,30 +132,62 @@ def test_giant_baskets_are_not_paired_out(spark, scratch):
     ]
 
 
-def assert_refused_like_one_by_one(spark, claims):
-    ids, keys, expected = set(), set(), []
-    for number, (row_id, key, eligible) in enumerate(claims):
-        if eligible and row_id not in ids and key not in keys:
-            ids.add(row_id)
-            keys |= {key} - {None}
-        else:
-            expected.append((number, row_id in ids, key in keys))
-    offers = literal_rows(
-        spark,
-        [(number, *claim, False, False) for number, claim in enumerate(claims)],
-        "arrival_no bigint, row_id string, second_key string, eligible boolean, id_taken boolean, key_taken boolean",
-    )
+def assert_refused_like_one_by_one(spark, offers):
+    """An offer is an id, a second key and the id of its parent; the last two may be ``None``."""
+    held, mentions, expected = {"id stored"}, [], []
+    for turn, (row_id, key, parent) in enumerate(offers):
+        named = [("id", row_id, True), ("key", key, True), ("id", parent, False)]
+        own = [(turn, f"{kind} {value}", is_claim) for kind, value, is_claim in named if value is not None]
+        broken = [mention for mention in own if (mention[1] in held) == mention[2]]
+        held |= set() if broken else {key for _, key, is_claim in own if is_claim}
+        mentions += own
+        expected += broken
+    rows = literal_rows(spark, mentions, "turn bigint, key string, is_claim boolean")
     with Scratch(spark) as scratch:
-        assert rows_of(admission.refused_offers(offers, scratch), "arrival_no", "id_taken", "key_taken") == expected
+        found = admission.violations(rows.withColumn("is_held", F.col("key") == "id stored"), scratch)
+        assert rows_of(found, "turn", "key", "is_claim") == sorted(expected)
 
 
 def test_admission_of_heavily_contested_keys(spark, as_if_large):
     rng = random.Random(4)
     pool = [*map(str, range(80)), *["hot"] * 40]
-    claims = [(rng.choice(pool), rng.choice([*pool, *[None] * 10]), rng.random() < 0.7) for _ in range(400)]
+    parents = [*pool, *[None, "stored", "absent"] * 60]
+    claims = [(rng.choice(pool), rng.choice([*pool, *[None] * 10]), rng.choice(parents)) for _ in range(400)]
     assert_refused_like_one_by_one(spark, claims)
 
 
 def test_admission_of_a_long_chain_of_conflicts(spark, monkeypatch):
     monkeypatch.setattr(admission, "SEQUENTIAL_ROWS", 12_001)
-    assert_refused_like_one_by_one(spark, [(str((n + 1) // 2), str(n // 2), True) for n in range(20_000)])
+    assert_refused_like_one_by_one(spark, [(str((n + 1) // 2), str(n // 2), None) for n in range(20_000)])
+
+
+def test_independent_chains_are_settled_side_by_side(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    in_sequence, shares = admission._decide_in_sequence, []
+
+    def watched(offers, chains):
+        shares.append(largest_share_of_a_task(in_sequence(offers, chains)))
+        return in_sequence(offers, chains)
+
+    monkeypatch.setattr(admission, "_decide_in_sequence", watched)
+    claims = [(f"{chain} {(n + 1) // 2}", f"{chain} {n // 2}", None) for n in range(40) for chain in range(100)]
+    assert_refused_like_one_by_one(spark, claims)
+    assert len(shares) == 1 and shares[0] < 0.3
+
+
+def test_a_chain_and_a_hub_each_become_one_component(spark, scratch):
+    chain = random.Random(0).sample(range(12), 12)
+    links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(999, leaf) for leaf in range(100, 200)]
+    roots = connected_components(literal_rows(spark, links, "node long, root long"), scratch).collect()
+    assert dict(roots) == dict.fromkeys(range(1, 12), 0) | dict.fromkeys([*range(101, 200), 999], 100)
+
+
+def test_a_total_of_pairs_beyond_64_bits_is_exact_or_refused(spark, monkeypatch):
+    left, right = spark.range(3).toDF("a"), spark.range(3).toDF("b")
+    with monkeypatch.context() as patch:
+        # The sizes of the two sides are made up, as no test can hold that many rows.
+        patch.setattr(type(left), "first", lambda _: (2**40 + 1, 2**40))
+        page = paging.pair_page(left, "a", right, "b", limit=1)
+    assert rows_of(page) == [(1, 0, 0, 2**80 + 2**40)]
+    with pytest.raises(PySparkException, match="do not fit a bigint"):
+        paging.with_bigint_total(page).collect()

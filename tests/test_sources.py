@@ -1,7 +1,5 @@
-"""Databases, the catalog, landing Kafka records, and the shared scratch folder."""
+"""Databases, the catalog, and the shared scratch folder."""
 
-import uuid
-from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import call, patch
@@ -15,17 +13,10 @@ from tests.helpers.tables import frame, read_shop, write_shop
 from tillworks.kpis import sql as kpis_sql
 from tillworks.operators.frames import literal_rows
 from tillworks.plans import kpi_jobs, migration
-from tillworks.sources import catalog, files, message_log, scratch
-from tillworks.sources.database import Database, embedded_database_url
+from tillworks.sources import catalog, files, scratch
 from tillworks.sources.tables import TableFolder, matching
 
 
-@pytest.fixture
-def database(spark):
-    """A schema of its own in the Derby inside this process, where each user has one."""
-    return Database(spark, embedded_database_url(spark), {"user": f"u{uuid.uuid4().hex}"}, {"shop_users": "users"})
-
-
 def test_a_database_table_is_read_in_even_parts_that_hold_each_row_once(spark, database, sample_folder):
     lines = TableFolder(spark, sample_folder).table("order_items")
     database.append("order_items", lines.where("quantity > 2"))
@@ -97,24 +88,6 @@ def test_a_managed_table_is_never_replaced(spark, odd_folder):
     assert spark.table("precious.carts").count() == 5
 
 
-def test_kafka_records_land_in_order_and_a_repeated_batch_is_a_redelivery(spark, tmp_path):
-    early, late = (datetime(2024, 3, 10, 2, 30, 0, micros, UTC) for micros in (1000, 2000))
-    rows = [("carts", 0, 8, late, b"\xff"), ("carts", 0, 7, late, None), ("sessions", 2, 99, early, "é".encode())]
-    records = literal_rows(spark, rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
-    records.write.parquet(f"{tmp_path}/broker")
-    for attempt in ("first", "second"):
-        stream = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/broker")
-        message_log.land_records(stream, f"{tmp_path}/log", f"{tmp_path}/{attempt}").awaitTermination()
-
-    log = message_log.read_log(spark, f"{tmp_path}/log")
-    assert log.count() == 6
-    assert rows_of(log.distinct()) == [
-        (1, "sessions", early.replace(tzinfo=None), "é"),
-        (2, "carts", late.replace(tzinfo=None), None),
-        (3, "carts", late.replace(tzinfo=None), "�"),
-    ]
-
-
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark):
     other = scratch.Scratch(spark).keep(spark.range(3))
     with scratch.Scratch(spark) as own:

@@ -15,16 +15,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.plans import end_to_end, kpi_jobs, loads, migration, quality_job, sales_export
+from tillworks.plans import database_reload, end_to_end, kpi_jobs, loads, migration, quality_job, sales_export
 from tillworks.plans.compaction import compact
 from tillworks.session import build_session
 from tillworks.sources import catalog, message_log
 from tillworks.sources.database import Database
 from tillworks.sources.store import Store
 from tillworks.sources.tables import TableFolder, TableSink, TableSource
-from tillworks.streaming import publish
+from tillworks.streaming import landing, publish
 from tillworks.streaming.consumer import SKIP, STOP, Consumer
 from tillworks.streaming.dashboards import LIVE_RESULTS
+from tillworks.streaming.database_sink import consume_into_database
 from tillworks.streaming.ledger import failures
 from tillworks.streaming.logged_tables import FolderWithLog
 from tillworks.streaming.monitoring import consumer_status
@@ -47,6 +48,7 @@ _PLACES = {
     "stored": "the folder of the tables that the store starts with",
     "progress": "the folder in which the stream keeps its place",
     "servers": "Kafka's bootstrap servers",
+    "url": "the database's JDBC URL",
 }
 
 
@@ -95,8 +97,21 @@ def _check(spark: SparkSession, arguments: Arguments) -> None:
 
 def _land(spark: SparkSession, arguments: Arguments) -> None:
     """Append Kafka's topics to the message log."""
-    records = message_log.stream_kafka(spark, arguments.servers, arguments.topics)
-    message_log.land_records(records, arguments.log, arguments.progress, arguments.interval).awaitTermination()
+    records = landing.stream_kafka(spark, arguments.servers, arguments.topics)
+    stream = landing.land_records(records, arguments.topics, arguments.log, arguments.progress, arguments.interval)
+    stream.awaitTermination()
+
+
+def _feed(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply the event topics to the tables of a database."""
+    database = _database(spark, arguments.url, arguments)
+    consume_into_database(arguments.log, database, arguments.progress, _topics(arguments), arguments.files_per_batch)
+
+
+def _reload(spark: SparkSession, arguments: Arguments) -> None:
+    """Replace the content of a database that enforces foreign keys, and set aside the rows that it cannot hold."""
+    database, refused = _database(spark, arguments.url, arguments), TableFolder(spark, arguments.output, declared=False)
+    _show(database_reload.reload_database(_source(spark, arguments), database, refused))
 
 
 def _consume(spark: SparkSession, arguments: Arguments) -> int:
@@ -125,8 +140,8 @@ def _status(spark: SparkSession, arguments: Arguments) -> None:
 
 def _replay(spark: SparkSession, arguments: Arguments) -> None:
     """Admit the quarantined events whose parents have arrived since."""
-    waves = replay_quarantine(Store(spark, arguments.store), _topics(arguments))
-    _show(waves.groupBy("topic", "wave").count().orderBy("topic", "wave"))
+    retries = replay_quarantine(Store(spark, arguments.store), _topics(arguments))
+    _show(retries.groupBy("topic", "outcome").count().orderBy("topic", "outcome"))
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -182,6 +197,9 @@ def _parser() -> argparse.ArgumentParser:
     register = add(_register, "source")
     land = add(_land, "servers", "log", "progress", topics=list(TOPICS.values()))
     consume = add(_consume, "log", "store", "progress", topics=EVENT_TOPICS)
+    land.set_defaults(topics=[name for name, topic in TOPICS.items() if not topic.holds_secret])
+    feed = add(_feed, "log", "url", "progress", topics=EVENT_TOPICS)
+    reload = add(_reload, "source", "url", "output")
     add(_status, "log", "store", topics=EVENT_TOPICS)
     add(_replay, "store", topics=EVENT_TOPICS)
     compaction = add(_compact, "store", topics=list(TOPICS.values()))
@@ -190,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing = add(_publish, "source", topics=EVENT_TOPICS)
     add(_refresh, "stored", "log", "output")
 
-    for command in (kpis, export, check, migrate, reconcile, publishing):
+    for command in (kpis, export, check, migrate, reconcile, publishing, feed, reload):
         command.add_argument("--connections", type=int, default=8, help="parallel connections to a database")
         command.add_argument("--rename", nargs="+", default=[], metavar="TABLE=NAME", help="names in a database")
     for command in (migrate, reconcile, register):
@@ -199,6 +217,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--stored", help=_PLACES["stored"])
     for command in (land, consume):
         command.add_argument("--interval", help="keep running, with a batch every so often, such as '1 minute'")
+    for command in (consume, feed):
+        command.add_argument("--files-per-batch", type=int, help="by default, a batch is 16 GB of the log at most")
     for command in (consume, compaction):
         command.add_argument("--results", nargs="+", choices=list(LIVE_RESULTS), default=[], help="live results")
 
@@ -208,7 +228,6 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--checks", nargs="+", choices=list(quality_job.CHECKS), default=list(quality_job.CHECKS))
     consume.add_argument("--constraints", action="store_true", help="enforce second keys and foreign keys too")
     consume.add_argument("--on-error", choices=(SKIP, STOP), default=SKIP)
-    consume.add_argument("--files-per-batch", type=int)
     backfill.add_argument("--load-time", type=datetime.fromisoformat, help="in UTC; now by default")
     destination = publishing.add_mutually_exclusive_group(required=True)
     for place in ("servers", "output"):
@@ -229,11 +248,13 @@ def _source_and_target(spark: SparkSession, arguments: Arguments) -> tuple[Table
 
 
 def _tables(spark: SparkSession, place: str, arguments: Arguments, as_folder: Folder) -> TableSink:
-    if not place.startswith("jdbc:"):
-        return as_folder(spark, place)
+    return _database(spark, place, arguments) if place.startswith("jdbc:") else as_folder(spark, place)
+
+
+def _database(spark: SparkSession, url: str, arguments: Arguments) -> Database:
     account = {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
     renamed = dict(pair.split("=", 1) for pair in arguments.rename)
-    return Database(spark, place, account, renamed, arguments.connections)
+    return Database(spark, url, account, renamed, arguments.connections)
 
 
 def _topics(arguments: Arguments) -> list[Topic]:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.insights import customers, products, revenue, support, traffic
+from tillworks.insights import customers, orders, products, revenue, support, traffic
 from tillworks.sources.tables import read_table, read_tables
+from tillworks.streaming import topics
+from tillworks.streaming.logged_tables import FolderWithLog
 
 
 def revenue_by_period(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,3 +76,15 @@ def peak_hour_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
 def support_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Backlog, speed and satisfaction of support for each kind of ticket."""
     return support.support_performance(read_table(spark, sf_dir, "support_tickets"))
+
+
+def reconcile_order_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each order's total agrees with its lines, which alone feed the revenue figures."""
+    return orders.reconcile_order_totals(*read_tables(spark, sf_dir, "shop_orders", "order_items"))
+
+
+def wishlist_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often and how soon each wished product is then ordered, over the stored rows and those of the log."""
+    fed = (topics.WISHLISTS, topics.ORDERS, topics.ORDER_ITEMS)
+    tables = FolderWithLog(spark, sf_dir, fed)
+    return orders.wishlist_conversion(*(tables.table(topic.table.name) for topic in fed))

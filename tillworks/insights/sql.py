@@ -1,5 +1,8 @@
 """The dashboards restated in DuckDB's SQL, as an independent check for the tests."""
 
+from tillworks.streaming import topics
+from tillworks.streaming.sql import first_arrivals, new_rows
+
 _LINES = "(SELECT *, unit_price::DECIMAL(21,2) * quantity AS amount FROM order_items)"
 
 REVENUE_BY_PERIOD = f"""
@@ -128,7 +131,7 @@ FROM (SELECT strftime(timestamp_start, '%Y%m') AS year_month, hour(timestamp_sta
 SUPPORT_PERFORMANCE = """
 SELECT issue_type, priority, count(*) AS ticket_count,
        count(*) FILTER (status IN ('Open', 'In Progress')) AS open_tickets,
-       avg(epoch_us(resolved_at) - epoch_us(created_at)) FILTER (resolved_at > created_at) / 3600000000
+       avg(epoch_us(resolved_at) - epoch_us(created_at)) FILTER (resolved_at >= created_at) / 3600000000
            AS avg_hours_to_resolve,
        avg(satisfaction_score) FILTER (satisfaction_score BETWEEN 1 AND 5) AS avg_satisfaction
 FROM support_tickets GROUP BY issue_type, priority
@@ -145,3 +148,27 @@ SELECT date_trunc('month', created_at)::DATE AS order_month, list(value ORDER BY
 FROM shop_orders JOIN (SELECT order_id, sum(amount) AS value FROM {_LINES} GROUP BY order_id) USING (order_id)
 WHERE value IS NOT NULL AND created_at IS NOT NULL GROUP BY order_month
 """
+
+RECONCILE_ORDER_TOTALS = f"""
+WITH lines AS (
+    SELECT order_id, count(*) AS n, count(amount) AS priced, sum(amount) AS amount FROM {_LINES} GROUP BY order_id)
+SELECT coalesce(o.order_id, lines.order_id) AS order_id, total_amount, coalesce(n, 0) AS line_count,
+       coalesce(amount, 0)::DECIMAL(31,2) AS line_total, total_amount - line_total AS difference,
+       CASE WHEN o.order_id IS NULL THEN 'no_order' WHEN n IS NULL THEN 'no_lines'
+            WHEN total_amount IS NULL OR priced < n THEN 'incomplete'
+            WHEN difference = 0 THEN 'match' ELSE 'differs' END AS verdict
+FROM shop_orders o FULL JOIN lines ON o.order_id = lines.order_id
+"""
+
+WISHLIST_CONVERSION = f"""
+WITH all_orders AS (FROM shop_orders UNION ALL BY NAME {new_rows(topics.ORDERS)}),
+all_lines AS (FROM order_items UNION ALL BY NAME {new_rows(topics.ORDER_ITEMS)}),
+entries AS (
+    SELECT product_id, (SELECT min(epoch_us(o.created_at)) FROM all_orders o JOIN all_lines line USING (order_id)
+                        WHERE o.user_id = wish.user_id AND line.product_id = wish.product_id
+                          AND o.created_at >= wish.added_timestamp) - epoch_us(added_timestamp) AS wait
+    FROM ({first_arrivals(topics.WISHLISTS)}) wish)
+SELECT product_id, count(*) AS entry_count, count(wait) AS bought_count,
+       100 * count(wait) / count(*) AS conversion_rate, avg(wait) / 3600e6 AS avg_wait_hours
+FROM entries GROUP BY product_id
+"""

@@ -17,7 +17,7 @@ def support_performance(tickets: DataFrame) -> DataFrame:
     Resolutions that precede their ticket and scores off the scale are left out of the means.
     """
     seconds = seconds_between("created_at", "resolved_at")
-    wait = F.when(seconds > 0, seconds)
+    wait = F.when(seconds >= 0, seconds)
     score = F.col("satisfaction_score")
     return tickets.groupBy("issue_type", "priority").agg(
         F.count("*").alias("ticket_count"),

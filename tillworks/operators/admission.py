@@ -1,7 +1,8 @@
-"""Which rows a table with two unique keys refuses, if they are offered one by one.
+"""Which rows tables with unique and foreign keys accept, if the rows are offered one by one.
 
-A row is refused if an earlier *accepted* row has its id or its second key. A refused row blocks nothing,
-so "first per id, then first per key" is wrong: each decision can depend on a chain of earlier ones.
+An offer *claims* its unique keys and *needs* those of its parents. It is accepted if no earlier accepted offer
+holds a key that it claims, and some hold all that it needs. A refused offer blocks nothing and is nobody's
+parent, so "first per id, then first per key" is wrong: each decision can depend on a chain of earlier ones.
 """
 
 from __future__ import annotations
@@ -10,78 +11,82 @@ from collections.abc import Iterator
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.components import connected_components
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import skew_join
 from tillworks.sources.scratch import Scratch
 
 # Ordinary traffic is settled within these passes; only long chains of conflicts outlast them.
-PARALLEL_PASSES = 3
-# How many of the earliest open rows one task then settles in sequence, before the next parallel pass.
+PARALLEL_PASSES = 10
+# How many of the earliest open offers of each chain are then decided in sequence, before the next parallel pass.
 SEQUENTIAL_ROWS = 200_000
 
-_IS_OPEN = "eligible AND NOT id_taken AND NOT key_taken"
 
+def violations(mentions: DataFrame, scratch: Scratch) -> DataFrame:
+    """The mentions for which their offer is refused: claims that are held at its turn, and needs that are not.
 
-def refused_offers(offers: DataFrame, scratch: Scratch) -> DataFrame:
-    """The offers that are not accepted, with their flags as they stood when each arrived.
+    A mention has its offer's ``turn``, a ``key``, ``is_claim``, and ``is_held`` if the tables hold that key already.
 
-    An offer has a unique ``arrival_no``, a ``row_id``, a ``second_key`` (null clashes with nothing), the
-    flags ``id_taken`` and ``key_taken`` for the keys that the table holds already, and ``eligible``, which
-    is false if it is refused on other grounds.
-
-    Each pass accepts, in parallel, every open offer that is the earliest for both of its keys, and flags
-    the later offers that these block. A chain loses only one link that way, so from some pass on every
-    other one walks through a bounded stretch of the earliest open offers instead.
+    Each pass settles, in parallel, every offer whose keys no undecided earlier offer claims, and the next one
+    works on the rest. A chain loses only one link that way, so later passes also walk along the chains. Those
+    that share no key are walked side by side.
     """
-    # An offer without a second key claims one of its own, which no real key can equal.
-    claim = F.expr("coalesce('key:' || second_key, 'own:' || arrival_no)")
-    remaining = scratch.keep(offers.withColumn("claim", claim).drop("second_key"))
-    for pass_no in count():
-        in_sequence = pass_no >= PARALLEL_PASSES and (pass_no - PARALLEL_PASSES) % 2 == 0
-        open_offers = remaining.where(_IS_OPEN).select("arrival_no", "row_id", "claim")
-        if in_sequence:
-            by_id = by_claim = scratch.keep(_accept_in_sequence(open_offers))
-        else:
-            by_id, by_claim = _accept_earliest(open_offers)
-        remaining = scratch.keep(_close(remaining, by_id, by_claim))
-        if remaining.where(_IS_OPEN).isEmpty():
-            return remaining.drop("claim")
-
-
-def _accept_earliest(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ids and the claims of the offers that are the earliest for both."""
-    earliest = F.min("arrival_no").alias("arrival_no")
-    # No key is null. Saying so gives all uses of an aggregate the same filters, so that they share its shuffle.
-    offers = offers.where("row_id IS NOT NULL AND claim IS NOT NULL")
-    by_id, by_claim = (offers.groupBy(key).agg(earliest) for key in ("row_id", "claim"))
-    return by_id.join(by_claim, "arrival_no", "left_semi"), by_claim.join(by_id, "arrival_no", "left_semi")
-
-
-def _accept_in_sequence(offers: DataFrame) -> DataFrame:
+    state = scratch.keep(mentions.withColumns({"accepted": F.lit(None).cast("boolean"), "settled": F.lit(False)}))
+    passes, chains = [], None
+    for pass_no in count(1):
+        passes.append(state := scratch.keep(_settle_earliest(state)))
+        if state.where("NOT settled").isEmpty():
+            return union_all(passes).where("settled AND is_held = is_claim").select(*mentions.columns)
+        if pass_no >= PARALLEL_PASSES:
+            contested = state.where("accepted IS NOT FALSE AND NOT is_held")
+            chains = _chains(contested, scratch) if chains is None else chains
+            decided = state.join(scratch.keep(_decide_in_sequence(contested, chains)), "turn", "left")
+            state = decided.withColumn("accepted", F.coalesce("accepted", "decision")).select(*state.columns)
+
+
+def _settle_earliest(state: DataFrame) -> DataFrame:
+    """The mentions that were not settled, with what the decisions so far mean for them."""
+    claimants = state.where("is_claim AND accepted IS NOT FALSE").groupBy("key")
+    firsts = claimants.agg(F.min("turn").alias("claimed"), F.expr("min(turn) FILTER (WHERE accepted) AS taken"))
+    known = skew_join(state.where("NOT settled"), firsts, "key", "left")
+    known = known.withColumn("is_held", F.expr("(is_held OR taken < turn) IS TRUE"))
+
+    is_certain = "(is_held OR (claimed < turn) IS NOT TRUE)"
+    settled = f"bool_and({is_certain}) OVER (PARTITION BY turn)"
+    refused = f"bool_or({is_certain} AND is_held = is_claim) OVER (PARTITION BY turn)"
+    accepted = f"CASE WHEN {refused} THEN false WHEN {settled} THEN true ELSE accepted END"
+    return known.withColumns({"accepted": F.expr(accepted), "settled": F.expr(settled)}).select(*state.columns)
+
+
+def _chains(mentions: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each offer from which shared keys lead to an earlier one: its ``chain``, the earliest that they lead to."""
+    links = skew_join(mentions, mentions.groupBy("key").agg(F.min("turn").alias("root")), "key")
+    downward = links.selectExpr("turn AS node", "root").where("node > root")
+    return connected_components(downward, scratch).toDF("turn", "chain")
+
+
+def _decide_in_sequence(mentions: DataFrame, chains: DataFrame) -> DataFrame:
     # Nested, so that it is sent to the executors whole and they need not import this package.
-    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, claims = set(), set()
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = set()
         for batch in batches:
-            accepted = []
-            for row_id, claim in zip(batch["row_id"].to_pylist(), batch["claim"].to_pylist()):
-                accepted.append(row_id not in ids and claim not in claims)
-                if accepted[-1]:
-                    ids.add(row_id)
-                    claims.add(claim)
-            yield batch.filter(pa.array(accepted, pa.bool_()))
-
-    return offers.orderBy("arrival_no").limit(SEQUENTIAL_ROWS).mapInArrow(accept, offers.schema)
-
-
-def _close(offers: DataFrame, by_id: DataFrame, by_claim: DataFrame) -> DataFrame:
-    """Take the accepted offers out, and flag those that arrived after one of them with the same key."""
-    marked = skew_join(offers, by_id.selectExpr("row_id", "arrival_no AS id_from"), "row_id", "left")
-    others = marked.where("NOT id_from <=> arrival_no")
-    others = skew_join(others, by_claim.selectExpr("claim", "arrival_no AS key_from"), "claim", "left")
-    flags = {
-        "id_taken": F.expr("(id_taken OR id_from < arrival_no) IS TRUE"),
-        "key_taken": F.expr("(key_taken OR key_from < arrival_no) IS TRUE"),
-    }
-    return others.withColumns(flags).drop("id_from", "key_from")
+            decisions = []
+            for step, claims, needs in zip(*(batch[name].to_pylist() for name in ("step", "claims", "needs"))):
+                if step == 1:
+                    held.clear()
+                decisions.append(held.isdisjoint(claims) and held.issuperset(needs))
+                if decisions[-1]:
+                    held.update(claims)
+            yield batch.select(["turn"]).append_column("decision", pa.array(decisions, pa.bool_()))
+
+    offers = mentions.groupBy("turn").agg(
+        F.expr("collect_list(key) FILTER (WHERE is_claim) AS claims"),
+        F.expr("collect_list(key) FILTER (WHERE NOT is_claim) AS needs"),
+    )
+    chained = offers.join(chains, "turn", "left").withColumn("chain", F.coalesce("chain", "turn"))
+    steps = chained.withColumn("step", F.row_number().over(Window.partitionBy("chain").orderBy("turn")))
+    stretches = steps.where(F.col("step") <= SEQUENTIAL_ROWS).sortWithinPartitions("chain", "turn")
+    return stretches.mapInArrow(decide, stretches.selectExpr("turn", "boolean(NULL) AS decision").schema)

@@ -1,10 +1,7 @@
-"""Help for the two kinds of equi-join that Spark's defaults handle badly.
+"""Equi-joins on keys that may be hot.
 
 Most queries avoid hot keys by aggregating before they join. :func:`skew_join` is for those that cannot,
 because they return the rows themselves: the sessions of a very busy account, the lines of a best seller.
-
-:func:`probable_partners` is for looking up a batch that is too large to broadcast in a table that is far
-too large to shuffle for every batch.
 """
 
 from __future__ import annotations
@@ -21,7 +18,6 @@ MIN_SAMPLED_ROWS = 10
 
 # A hot key is cut into pieces well below a partition's size, because several may be hashed to the same one.
 _PIECES_PER_PARTITION = 8
-_BYTES_PER_FILTER_WORD = 32
 
 
 def skew_join(
@@ -37,7 +33,7 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"the join type {how!r} would keep the copies of unmatched partners")
     keys = _listed(on)
-    if _fits_broadcast(other) or _fits_broadcast(rows) or (salts := pieces_per_key(rows, keys)) is None:
+    if fits_broadcast(other) or fits_broadcast(rows) or (salts := pieces_per_key(rows, keys)) is None:
         return rows.join(other, keys, how)
     dealt = _dealt(rows, "_salt", salts, spread_by)
     return dealt.join(_copied(other, "_salt", salts), [*keys, "_salt"], how).drop("_salt")
@@ -49,7 +45,7 @@ def many_to_many_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str]
         raise ValueError(f"the join type {how!r} needs no more than the distinct keys of the other side")
     keys = _listed(on)
     other = other.dropna(subset=keys)
-    if _fits_broadcast(other) or (salts := pieces_per_key(other, keys)) is None:
+    if fits_broadcast(other) or (salts := pieces_per_key(other, keys)) is None:
         return skew_join(rows, other, keys, how)
     pieces = _dealt(other, "_piece", salts).withColumn("_is_partner", F.lit(True))
     joined = skew_join(_copied(rows, "_piece", salts), pieces, [*keys, "_piece"], how)
@@ -57,34 +53,6 @@ def many_to_many_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str]
     return joined.where(F.col("_is_partner") | (salts == 1)).drop("_piece", "_is_partner")
 
 
-def probable_partners(table: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """All rows of ``table`` that join with ``batch``, and few of the others, without shuffling the table.
-
-    The batch's keys are folded into a Bloom filter whose size is set by the session's broadcast limit and
-    not by the batch; a very large batch only lets more rows through. The table is returned as it is if
-    Spark can broadcast one of the two sides anyway.
-    """
-    keys = _listed(on)
-    words = _broadcast_limit(table.sparkSession) // _BYTES_PER_FILTER_WORD
-    if words < 1 or _fits_broadcast(batch) or _fits_broadcast(table):
-        return table
-
-    bloom = _with_filter_position(batch, keys, words).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    # A semi join would be pushed below the projection, and then hash each key once per mention.
-    probed = _with_filter_position(table, keys, words).join(F.broadcast(bloom), "_word")
-    return probed.where("_set & _bits = _bits").select(*table.columns)
-
-
-def absent_from(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of a batch, unique by ``key``, that a much larger table lacks.
-
-    A plain anti join would shuffle the whole table, as Spark cannot broadcast its left side.
-    """
-    wanted = batch.select(key)
-    present = probable_partners(table.select(key), wanted, key).join(wanted, key, "left_semi")
-    return batch.join(present, key, "left_anti")
-
-
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces to cut each key: one, unless it would fill half a partition. ``None`` if none would.
 
@@ -108,17 +76,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _listed(on: str | Sequence[str]) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(df: DataFrame) -> bool:
+    """The test by which Spark itself decides whether to broadcast a frame."""
+    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    """The test by which Spark itself decides whether to broadcast a frame."""
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(df.sparkSession)
+def _listed(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def _dealt(rows: DataFrame, name: str, salts: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -128,11 +93,3 @@ def _dealt(rows: DataFrame, name: str, salts: Column, by: Sequence[str] = ()) ->
 
 def _copied(rows: DataFrame, name: str, salts: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
-
-
-def _with_filter_position(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
-    """Add each key's ``_word`` in a Bloom filter, and the three ``_bits`` that it sets there."""
-    bits = " | ".join(f"shiftleft(1L, int(_hash >> {start} & 63))" for start in (46, 52, 58))
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    # Without the coalesce, Spark would guard the join with a null check that computes the hash again.
-    return hashed.selectExpr("*", f"coalesce(pmod(_hash, {words}), 0) AS _word", f"{bits} AS _bits")

@@ -14,20 +14,23 @@ from tillworks.streaming.topics import Topic
 def compact(store: Store, topics: Sequence[Topic], results: Sequence[LiveResult] = ()) -> None:
     """Rewrite the changes, quarantines and results of some topics as one batch. Stop their consumer first.
 
-    Nothing that readers see changes, and the stored rows are not rewritten. The older folders are no longer
+    All keys go into buckets, and so do carts and orders with their updates applied. Later batches and readers
+    then shuffle only what has come since. Nothing that readers see changes. The older folders are no longer
     read afterwards, but stay in place for readers that are still at an older version.
     """
     for result in results:
         result.catch_up(store)
     batch = Batch(store)
-    parts = parts_of(topics)
-    batch.supersede([*parts, *(result.part for result in results)])
+    topics = [topic for topic in topics if topic.table.name in batch.base.names()]
+    batch.replace(*parts_of(topics), *(result.part for result in results))
 
     def rewrite(topic: Topic) -> None:
-        batch.write_changes(topic.table, batch.base.changes(topic.table.name).hint("rebalance"))
-        batch.write_quarantine(topic.name, batch.base.quarantine(topic.name).hint("rebalance"))
+        table = topic.table
+        batch.write_changes(table, batch.base.changes(table.name).hint("rebalance"))
+        batch.write_quarantine(topic.name, batch.base.quarantine(topic.name, table).hint("rebalance"), table)
+        batch.write_buckets(table)
 
     concurrently(store.spark, rewrite, topics)
     for result in results:
         batch.write(result.part, result.latest_rows(batch.base).hint("rebalance"))
-    batch.commit(batch.base.last_arrival(parts))
+    batch.commit()

@@ -2,28 +2,33 @@
 
 Each call runs its job into a new place in the cluster's shared folder, and returns what it then reads back
 from there. Jobs that a scheduler repeats are run twice where the result is meant to show that this is safe.
+
+Jobs on a database use the one in ``spark.tillworks.database.url``. Without that setting it is the Derby that
+ships with Spark, inside this process, which only works on a local session.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
-from tillworks.plans import end_to_end, kpi_jobs, loads, migration, quality_job, sales_export
+from tillworks.plans import database_reload, end_to_end, kpi_jobs, loads, migration, quality_job, sales_export
 from tillworks.reports.accounts import distribution
-from tillworks.schema import STORED_TABLES
+from tillworks.schema import ORDER_ITEMS, STORED_TABLES, Table
 from tillworks.sources import catalog
 from tillworks.sources.database import Database, embedded_database_url
 from tillworks.sources.message_log import log_in, read_log
-from tillworks.sources.scratch import new_folder
+from tillworks.sources.scratch import Scratch, new_folder
 from tillworks.sources.store import Store, Version
 from tillworks.sources.tables import TableFolder, read_table
 from tillworks.streaming import topics
+from tillworks.streaming.database_sink import consume_into_database
 from tillworks.streaming.logged_tables import FolderWithLog
 from tillworks.streaming.topics import Topic
 
@@ -112,15 +117,42 @@ def catalog_registration(spark: SparkSession, sf_dir: str, runs: int = 2) -> Dat
 
 
 def database_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append all order lines to a new database table, and read that table back.
+    """Append all order lines to a new database table, and read that table back."""
+    with _own_tables(spark, [ORDER_ITEMS]) as database:
+        database.append("order_items", read_table(spark, sf_dir, "order_items"))
+        return Scratch(spark).keep(database.table("order_items"))
+
+
+def reload_database(spark: SparkSession, sf_dir: str, runs: int = 2) -> DataFrame:
+    """Load the stored tables into a database with foreign keys, then reload them; what became of each row."""
+    refused = TableFolder(spark, new_folder(spark, "refused"), declared=False)
+    with _own_tables(spark, STORED_TABLES) as database:
+        for _ in range(runs):
+            database_reload.reload_database(TableFolder(spark, sf_dir), database, refused)
+
+        def outcomes(table: Table) -> DataFrame:
+            copied = database.table(table.name).select(table.key, F.lit("copied").alias("outcome"))
+            rows = copied.union(refused.table(table.name).select(table.key, "outcome"))
+            return rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "outcome")
+
+        return Scratch(spark).keep(union_all(map(outcomes, STORED_TABLES)))
 
-    The database is the one in ``spark.tillworks.database.url``. Without that setting it is the Derby that
-    ships with Spark, inside this process, which only works on a local session.
-    """
-    url = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark)
-    database = Database(spark, url, table_names={"order_items": f"order_items_{uuid.uuid4().hex}"})
-    database.append("order_items", read_table(spark, sf_dir, "order_items"))
-    return database.table("order_items")
+
+def ingest_into_database(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Consume the event topics into a database that starts with the stored tables; the main columns of all its rows."""
+    stored, fed = TableFolder(spark, sf_dir), [topic.table for topic in topics.EVENT_TOPICS]
+    shown = "user_id product_id quantity status total_amount tax_amount payment_method created_at updated_at".split()
+    with _own_tables(spark, fed) as database:
+        database.create(fed)
+        database.overwrite_all({table.name: stored.table(table.name) for table in fed if stored.has(table.name)})
+        consume_into_database(log_in(sf_dir), database, new_folder(spark, "consumer"))
+
+        def rows(topic: Topic) -> DataFrame:
+            columns = (name if name in topic.columns else f"NULL AS {name}" for name in shown)
+            named = (f"'{topic.name}' AS topic", f"{topic.key} AS row_id")
+            return database.table(topic.table.name).selectExpr(*named, *columns)
+
+        return Scratch(spark).keep(union_all(map(rows, topics.EVENT_TOPICS)))
 
 
 def load_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -175,6 +207,17 @@ def _headlines(
     )
 
 
+@contextmanager
+def _own_tables(spark: SparkSession, tables: Iterable[Table]) -> Iterator[Database]:
+    """The database, with new names for some tables, which are dropped again at the end."""
+    url, suffix = spark.conf.get(DATABASE_URL_SETTING, None) or embedded_database_url(spark), uuid.uuid4().hex
+    database = Database(spark, url, table_names={table.name: f"{table.name}_{suffix}" for table in tables})
+    try:
+        yield database
+    finally:
+        database.drop(database.table_names)
+
+
 def _new_database(spark: SparkSession, label: str, location: str) -> str:
     database = f"{label}_{uuid.uuid4().hex}"
     catalog.create_database(spark, database, location)

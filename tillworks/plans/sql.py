@@ -92,7 +92,7 @@ QUALITY_REPORT = " UNION ALL ".join(
         "user_addresses": checks.CHECK_USER_ADDRESSES,
         "required_and_widths": checks.CHECK_REQUIRED_AND_WIDTHS,
         "references": checks.CHECK_REFERENCES,
-        "second_keys": checks.STORED_SECOND_KEYS,
+        "second_keys": checks.CHECK_SECOND_KEYS,
         "value_domains": checks.CHECK_VALUE_DOMAINS,
         "time_order": checks.CHECK_TIME_ORDER,
         "value_shares": f"FROM ({checks.CHECK_VALUE_SHARES}) WHERE drifted",
@@ -154,3 +154,31 @@ SELECT (SELECT sum(revenue)::DECIMAL(31,2) FROM final_items) AS total_revenue,
        (SELECT 100 * count(*) FILTER (n = 1) / sum(n)
         FROM (SELECT count(*) AS n FROM final_orders GROUP BY user_id)) AS churn_rate
 """
+
+_ALL_ROWS = " UNION ALL ".join(
+    f"SELECT '{table.name}' AS table_name, {table.key} AS row_id FROM {table.name}" for table in STORED_TABLES
+)
+_ALL_LINKS = " UNION ALL ".join(
+    f"SELECT '{table.name}', {table.key}, '{link.parent}', {link.name} FROM {table.name} WHERE {link.name} NOT NULL"
+    for table in STORED_TABLES
+    for link in table.foreign_keys
+)
+
+RELOAD_DATABASE = f"""
+WITH RECURSIVE all_rows AS ({_ALL_ROWS}), links(child_table, child_id, table_name, row_id) AS ({_ALL_LINKS}),
+refused(table_name, row_id, outcome) AS (
+    SELECT child_table, child_id, 'missing_parent' FROM links ANTI JOIN all_rows USING (table_name, row_id)
+    UNION SELECT child_table, child_id, 'parent_refused' FROM links JOIN refused USING (table_name, row_id))
+SELECT table_name, row_id, coalesce(min(outcome), 'copied') AS outcome
+FROM all_rows LEFT JOIN refused USING (table_name, row_id) GROUP BY ALL
+"""
+
+
+def _main_columns(topic: topics.Topic) -> str:
+    shown = "user_id product_id quantity status total_amount tax_amount payment_method created_at updated_at".split()
+    columns = ", ".join(name if name in topic.columns else f"NULL AS {name}" for name in shown)
+    rows = consumed.consumed_table(topic) if topic.table in STORED_TABLES else consumed.first_arrivals(topic)
+    return f"SELECT '{topic.name}' AS topic, {topic.key} AS row_id, {columns} FROM ({rows})"
+
+
+INGEST_INTO_DATABASE = " UNION ALL ".join(map(_main_columns, topics.EVENT_TOPICS))

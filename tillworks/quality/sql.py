@@ -145,10 +145,6 @@ def _shared_keys(table: Table, rows: str) -> str:
                FROM ({rows}) WHERE key_value IS NOT NULL GROUP BY key_value HAVING row_count > 1"""
 
 
-STORED_SECOND_KEYS = " UNION ALL ".join(
-    _shared_keys(table, f"FROM {table.name}") for table in STORED_TABLES if table.second_key
-)
-
 CHECK_SECOND_KEYS = " UNION ALL ".join(
     _shared_keys(topic.table, f"FROM {topic.table.name} UNION ALL BY NAME {new_rows(topic)}")
     for topic in TOPICS.values()

@@ -6,8 +6,10 @@ audits, so a change to a column reaches all three.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import Enum, StrEnum, auto
+from graphlib import TopologicalSorter
 
 from pyspark.sql import types as T
 
@@ -324,6 +326,12 @@ STORED_TABLES = (
 TABLES = {table.name: table for table in (*STORED_TABLES, USER_DEMOGRAPHICS, WISHLISTS, TICKET_MESSAGES)}
 
 
+def in_key_order(tables: Collection[Table]) -> list[Table]:
+    """Sort tables such that each comes after those that it refers to."""
+    parents = {table: [other for other in table.parents if other in tables and other != table] for table in tables}
+    return list(TopologicalSorter(parents).static_order())
+
+
 class Outcome(StrEnum):
     """What can become of a message. The first two change a table; the others lead to the quarantine."""
 

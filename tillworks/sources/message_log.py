@@ -1,22 +1,20 @@
-"""The message log: a Parquet table of all topics' messages, and the job that fills it from Kafka."""
+"""The message log: a Parquet table of all topics' messages."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillworks.operators.ordering import with_row_number
 from tillworks.schema import MESSAGE_SCHEMA
 from tillworks.sources import files
 
 LOG_NAME = "inbound_messages.parquet"
 
-# The arrival numbers that are set aside for each batch landed from Kafka.
-ARRIVALS_PER_BATCH = 2**36
+# A backlog is taken in batches of about this many bytes of the log, so that a stop loses little work.
+BYTES_PER_BATCH = 16 * 2**30
 
 
 def log_in(folder: str) -> str:
@@ -30,12 +28,17 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The log as a stream. ``path`` is a folder to which files are added, or a single file."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    """The log as a stream, in batches of so many files, or else of ``BYTES_PER_BATCH``."""
+    if max_files_per_trigger is None:
+        return stream_files(spark, path, MESSAGE_SCHEMA, maxBytesPerTrigger=BYTES_PER_BATCH)
+    return stream_files(spark, path, MESSAGE_SCHEMA, maxFilesPerTrigger=max_files_per_trigger)
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, **options: int) -> DataFrame:
+    """Parquet as a stream. ``path`` is a folder to which files are added, or a single file."""
+    reader = spark.readStream.schema(schema).options(**options)
     # By default Spark passes over a file that is a week older than the newest, such as a restored one.
     reader = reader.option("maxFileAge", "36500d")
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so the file's name is written as a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
@@ -49,42 +52,3 @@ def start_stream(writer: DataStreamWriter, progress: str, interval: str | None =
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-
-def stream_kafka(
-    spark: SparkSession, servers: str, topics: Iterable[str], options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The records of some Kafka topics from their start. Needs Spark's Kafka connector on the class path."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
-    return spark.readStream.format("kafka").options(**{**settings, **(options or {})}).load()
-
-
-def number_records(records: DataFrame, batch_id: int) -> DataFrame:
-    """Turn one batch of Kafka records into log messages, ordered by time and then by place in the topic.
-
-    Kafka has no order across partitions and topics, and the consumers need one to tell whether a parent came
-    before its child. Have the broker stamp the records (``LogAppendTime``), so that time never runs
-    backwards within a partition.
-    """
-    numbered = with_row_number(records, "position", ["timestamp", "topic", "partition", "offset"])
-    since_epoch = F.make_dt_interval(secs=F.unix_micros("timestamp").cast("decimal(18,0)") / 1_000_000)
-    return numbered.select(
-        (F.col("position") + batch_id * ARRIVALS_PER_BATCH).alias("arrival_no"),
-        "topic",
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("arrived_at"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
-    )
-
-
-def land_records(records: DataFrame, log: str, progress: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream of Kafka records to the log.
-
-    A batch that is repeated after a crash gets the same arrival numbers, so the consumers take its second
-    copy for a redelivery.
-    """
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        number_records(batch, batch_id).write.mode("append").parquet(log)
-
-    needed = records.select("topic", "partition", "offset", "timestamp", "value")
-    return start_stream(needed.writeStream.foreachBatch(append), progress, interval)

@@ -1,29 +1,34 @@
 """The target of consumers and loads: Parquet tables that change one batch at a time.
 
 Plain Parquet can neither update a row nor add files to several tables at once, and rewriting a table for
-every batch does not scale. So each batch only adds folders, and then a small commit file that lists them::
+every batch does not scale. So each batch only adds folders, and then a commit file that lists all that count::
 
     definitions/<table>.json            its schema, and where the rows lie that it starts with
-    tables/<table>/batch-<n>/           the rows inserted and the updates made by batch n
-    quarantine/<topic>/batch-<n>/       the messages refused by batch n
-    commits/<n>-<part>.json             written last: makes all of batch n visible at once
-
-A *part* is one such series of batch folders. Readers follow the commits, so a batch that fails halfway is
-never seen. Any number of jobs may read a store, and one at a time may write each of its tables.
+    tables/<table>/batch-<n>-<id>/      the messages that batch n applied, as rows and with their payloads
+    quarantine/<topic>/batch-<n>-<id>/  the messages that it refused
+    withdrawn/<part>/batch-<n>-<id>/    the earlier rows of either kind that it gave another verdict
+    keys/<table>/, bases/<table>/       all keys, and all rows of a table that has updates, in buckets
+    commits/<n>.json                    written last: makes all of batch n visible at once
+
+A *part* is one such series of folders. Every attempt writes folders of its own, so one that fails halfway is
+never seen. Any number of jobs may read a store. Of two that write a table at once, the second cannot commit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillworks.operators.frames import union_all
 from tillworks.schema import MESSAGE_SCHEMA, SHOP_USERS, TABLES, USER_DEMOGRAPHICS, Kind, Outcome, Table
-from tillworks.sources import files
+from tillworks.sources import files, keys
+from tillworks.sources.buckets import read_bucketed, write_bucketed
 from tillworks.sources.tables import TableFolder, conform, empty_frame, nested_demographics
 
 BATCH_NO = T.StructField("batch_no", T.IntegerType())
@@ -37,7 +42,17 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-_CHANGE_FIELDS = [QUARANTINE_SCHEMA[name] for name in ("arrival_no", "arrived_at", "outcome")]
+# A change that ``is_final`` was made regardless of the order of arrival, so no late message can undo it.
+_CHANGE_FIELDS = [
+    *(QUARANTINE_SCHEMA[name] for name in ("arrival_no", "arrived_at", "payload", "outcome")),
+    T.StructField("is_final", T.BooleanType()),
+]
+_IS_INSERT = f"outcome = '{Outcome.INSERTED}'"
+_APPLIED_AS = f"named_struct('turn', if(is_final AND NOT {_IS_INSERT}, batch_no, 0), 'arrival_no', arrival_no)"
+
+
+class StaleBatchError(RuntimeError):
+    """Another job has changed a table since this batch began."""
 
 
 def table_part(table: str) -> str:
@@ -48,18 +63,16 @@ def quarantine_part(topic: str) -> str:
     return f"quarantine/{topic}"
 
 
-@dataclass(frozen=True)
-class Commit:
-    """The parts that a batch wrote, and the highest arrival number among its messages.
+def withdrawn_part(part: str) -> str:
+    return f"withdrawn/{part}"
+
+
+def keys_part(table: str) -> str:
+    return f"keys/{table}"
 
-    ``supersedes`` maps a part to the arrival number from which its earlier rows no longer count, or to
-    ``None`` if none of them does.
-    """
 
-    number: int
-    parts: Sequence[str]
-    supersedes: dict[str, int | None] = field(default_factory=dict)
-    last_arrival: int | None = None
+def base_part(table: str) -> str:
+    return f"bases/{table}"
 
 
 class Store:
@@ -73,6 +86,7 @@ class Store:
         self.spark = spark
         self.root = str(root)
         self._files_read: dict[str, dict] = {}
+        self._latest = Version(self)
         self.stored = self._settle_stored(stored and files.qualified(spark, str(stored)))
 
     def create_table(self, table: Table) -> None:
@@ -103,13 +117,19 @@ class Store:
         return rows if origin == table.name else nested_demographics(rows)
 
     def current(self) -> Version:
-        """The store as of its latest commit."""
-        folder = files.join(self.root, "commits")
-        paths = (files.join(folder, name) for name in files.list_names(self.spark, folder))
-        return Version(self, [Commit(**self._read(path)) for path in paths])
-
-    def folder(self, part: str, batch_no: int) -> str:
-        return files.join(self.root, part, f"batch-{batch_no:010d}")
+        """The store as of its latest commit. Numbers have no gaps, so that is found without listing them all."""
+        number, stride = self._latest.number, 1
+        while stride:
+            if files.exists(self.spark, self.commit_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if number > self._latest.number:
+            self._latest = Version(self, number, **files.read_json(self.spark, self.commit_file(number)))
+        return self._latest
+
+    def commit_file(self, number: int) -> str:
+        return files.join(self.root, "commits", f"{number:010d}.json")
 
     def report_folder(self, name: str) -> str:
         """A place beside the tables for a summary that is simply overwritten."""
@@ -138,26 +158,20 @@ class Store:
         return stored
 
     def _read(self, path: str) -> dict:
-        """Definitions and commits never change, so each is read only once."""
+        """Definitions never change, so each is read only once."""
         if path not in self._files_read:
             self._files_read[path] = files.read_json(self.spark, path)
         return self._files_read[path]
 
 
+@dataclass(frozen=True)
 class Version:
     """A store at one point in time. Frames taken from it are not affected by later batches."""
 
-    def __init__(self, store: Store, commits: Sequence[Commit]):
-        self.store = store
-        self.commits = commits
-
-    def until(self, batch_no: int) -> Version:
-        """The store as it was after an earlier batch."""
-        return Version(self.store, [commit for commit in self.commits if commit.number <= batch_no])
-
-    def since(self, batch_no: int) -> Version:
-        """Only what was written after an earlier batch."""
-        return Version(self.store, [commit for commit in self.commits if commit.number > batch_no])
+    store: Store = field(compare=False)
+    number: int = 0
+    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    last_arrivals: Mapping[str, int] = field(default_factory=dict)
 
     def names(self) -> list[str]:
         return self.store.table_names()
@@ -165,65 +179,95 @@ class Version:
     def table(self, name: str) -> DataFrame:
         """The rows of a table, with the last update of each applied."""
         table = TABLES[name]
-        rows = self.store.starting_rows(table)
-        if not self.batches(table_part(name)):
-            return rows
-        changes = self.changes(name)
-        rows = rows.unionByName(changes.where(F.col("outcome") == Outcome.INSERTED).select(*table.columns))
-        if not table.mutable:
+        if not self.folders(table_part(name)):
+            return self.store.starting_rows(table)
+        if table.mutable:
+            return self.updated_rows(table).drop("applied_as")
+        return self.store.starting_rows(table).unionByName(self.changes(name).where(_IS_INSERT).select(*table.columns))
+
+    def updated_rows(self, table: Table) -> DataFrame:
+        """A mutable table from its base and the changes since; ``applied_as`` orders the changes of a row."""
+        since = self.last_batch(base_part(table.name))
+        changes = self.changes(table.name, since).withColumn("applied_as", F.expr(_APPLIED_AS))
+        inserts = changes.where(_IS_INSERT).select(*table.columns, "applied_as")
+        updates = changes.where(f"NOT {_IS_INSERT}").select(*inserts.columns)
+        if not since:
+            rows = [inserts.unionByName(self.store.starting_rows(table), allowMissingColumns=True)]
+        else:
+            base = read_bucketed(self.store.spark, *self.folders(base_part(table.name)))
+            displaced = self.withdrawn(table.name, since).where(_IS_INSERT).select(table.key)
+            # A row that gave way to an earlier message still holds the later state of its id.
+            updates = updates.unionByName(base.join(displaced, table.key, "left_semi"))
+            rows = [base.join(displaced, table.key, "left_anti"), inserts]
+
+        changed = [*table.mutable, "applied_as"]
+        latest = updates.groupBy(table.key).agg(F.max_by(F.struct(*changed), "applied_as").alias("latest"))
+        is_newer = "coalesce(latest.applied_as > applied_as, latest IS NOT NULL)"
+        columns = [f"if({is_newer}, latest.{c}, {c}) AS {c}" if c in changed else c for c in inserts.columns]
+        return union_all(some.join(latest, table.key, "left").selectExpr(*columns) for some in rows)
+
+    def keys(self, table: Table, wanted: DataFrame | None = None, ids_only: bool = False) -> DataFrame:
+        """A table's keys, or at least those ``wanted``: each ``key``, and the arrival from which it is ``held``.
+
+        That is null for stored and final rows. Keys that are in buckets are looked up without being shuffled.
+        """
+        spelled = [keys.id_key(table)] if ids_only else keys.own_keys(table)
+        since = self.last_batch(keys_part(table.name))
+        held = "if(is_final, NULL, arrival_no) AS held"
+        recent = keys.listed(self.changes(table.name, since).where(_IS_INSERT), spelled, held)
+        if not since:
+            return recent.union(keys.listed(self.store.starting_rows(table), spelled, "NULL"))
+
+        older = read_bucketed(self.store.spark, *self.folders(keys_part(table.name)))
+        if wanted is not None:
+            older = older.join(wanted.select("key").distinct(), "key")
+        return recent.union(keys.not_held_by(older, self.withdrawn(table.name, since)))
+
+    def changes(self, name: str, since: int = 0) -> DataFrame:
+        """A table's inserts and updates after a batch: its columns, the message's, ``outcome`` and ``batch_no``."""
+        return self._read_changes(table_part(name), TABLES[name], since)
+
+    def withdrawn(self, name: str, since: int = 0) -> DataFrame:
+        """The :meth:`changes` that were undone after a batch, because a message came that belongs before them."""
+        return self._read_changes(withdrawn_part(table_part(name)), TABLES[name], since)
+
+    def quarantine(self, topic: str, table: Table | None = None) -> DataFrame:
+        """A topic's refused messages with outcome, field at fault and reason; and as rows of ``table``, if given."""
+        columns = T.StructType([*QUARANTINE_SCHEMA, *(table.spark_schema if table else ())])
+        return self.read(quarantine_part(topic), columns)
+
+    def read(self, part: str, schema: T.StructType, since: int = 0) -> DataFrame:
+        """The rows that a part has gained after a batch and that still count, with their ``batch_no``."""
+        schema, folders = T.StructType([*schema, BATCH_NO]), self.folders(part, since)
+        if not folders:
+            return empty_frame(self.store.spark, schema)
+        rows = self.store.spark.read.schema(schema).parquet(*folders)
+        if not self.folders(withdrawn_part(part), since):
             return rows
+        gone = self.read(withdrawn_part(part), T.StructType([schema["arrival_no"]]), since).toDF("gone", "gone_in")
+        return rows.join(gone, F.expr("arrival_no = gone AND batch_no < gone_in"), "left_anti")
 
-        last_update = F.max_by(F.struct(*table.mutable), F.struct("batch_no", "arrival_no")).alias("latest")
-        updates = changes.where(F.col("outcome") == Outcome.UPDATED).groupBy(table.key).agg(last_update)
-        updated = {column: f"if(latest IS NULL, {column}, latest.{column}) AS {column}" for column in table.mutable}
-        return rows.join(updates, table.key, "left").selectExpr(*(updated.get(c, c) for c in table.columns))
+    def folders(self, part: str, since: int = 0) -> list[str]:
+        names = (name for name in self.parts.get(part, ()) if _batch_of(name) > since)
+        return [files.join(self.store.root, part, name) for name in names]
 
-    def changes(self, name: str) -> DataFrame:
-        """A table's inserts and updates: its columns, ``arrival_no``, ``arrived_at``, ``outcome``, ``batch_no``."""
-        durations = _durations(TABLES[name])
+    def last_batch(self, part: str) -> int:
+        """The number of the last batch that wrote to a part, or 0."""
+        return max(map(_batch_of, self.parts.get(part, ())), default=0)
+
+    def last_arrival(self, parts: Iterable[str]) -> int | None:
+        """A bound on the arrival numbers in these parts; ``None`` if they hold no messages."""
+        return max((self.last_arrivals[part] for part in parts if part in self.last_arrivals), default=None)
+
+    def _read_changes(self, part: str, table: Table, since: int) -> DataFrame:
+        durations = _durations(table)
         written = [
             T.StructField(column.name, T.DayTimeIntervalType()) if column.name in durations else column
-            for column in TABLES[name].spark_schema
+            for column in table.spark_schema
         ]
-        rows = self.read(table_part(name), T.StructType([*written, *_CHANGE_FIELDS]))
+        rows = self.read(part, T.StructType([*written, *_CHANGE_FIELDS]), since)
         return rows.withColumns({column: F.col(column).cast("int") for column in durations})
 
-    def quarantine(self, topic: str) -> DataFrame:
-        """A topic's refused messages, each with its outcome, the field at fault and the reason."""
-        return self.read(quarantine_part(topic), QUARANTINE_SCHEMA)
-
-    def read(self, part: str, schema: T.StructType) -> DataFrame:
-        """The rows of a part that still count, with their ``batch_no``."""
-        schema = T.StructType([*schema, BATCH_NO])
-        batches = self.batches(part)
-        if not batches:
-            return empty_frame(self.store.spark, schema)
-        rows = self.store.spark.read.schema(schema).parquet(*(self.store.folder(part, no) for no in batches))
-        cuts = [f"WHEN {no} THEN arrival_no >= {cut}" for no, cut in batches.items() if cut is not None]
-        if not cuts:
-            return rows
-        # A compacted folder keeps the batch numbers of its rows, which are at most its own.
-        return rows.where(f"(CASE greatest(batch_no, {min(batches)}) {' '.join(cuts)} END) IS NOT TRUE")
-
-    def batches(self, part: str) -> dict[int, int | None]:
-        """The batches that hold a part, each with the arrival number from which it is superseded, if any."""
-        found, cut = {}, None
-        for commit in reversed(self.commits):
-            if part in commit.parts:
-                found[commit.number] = cut
-            if part in commit.supersedes:
-                start = commit.supersedes[part]
-                if start is None:
-                    break
-                cut = start if cut is None else min(cut, start)
-        return found
-
-    def last_arrival(self, parts: Iterable[str]) -> int | None:
-        """A bound on the arrival numbers in these parts; ``None`` if they hold no messages."""
-        wanted = set(parts)
-        bounds = (commit.last_arrival for commit in self.commits if not wanted.isdisjoint(commit.parts))
-        return max((bound for bound in bounds if bound is not None), default=None)
-
 
 class Batch:
     """Writes on top of a store's current version, invisible to others until they are committed."""
@@ -231,42 +275,89 @@ class Batch:
     def __init__(self, store: Store):
         self.store = store
         self.base = store.current()
-        self.number = max((commit.number for commit in self.base.commits), default=0) + 1
-        self._parts: list[str] = []
-        self._supersedes: dict[str, int | None] = {}
+        self.number = self.base.number + 1
+        self._folder_name = f"batch-{self.number:010d}-{uuid.uuid4().hex}"
+        self._written: set[str] = set()
+        self._replaced: set[str] = set()
 
-    def supersede(self, parts: Iterable[str], from_arrival: int | None = None) -> None:
-        """Withdraw the earlier rows of some parts: those from an arrival number on, or all."""
-        self._supersedes.update(dict.fromkeys(parts, from_arrival))
+    def replace(self, *parts: str) -> None:
+        """Make what this batch writes to some parts take the place of their earlier rows."""
+        self._replaced.update(parts, map(withdrawn_part, parts))
 
     def write(self, part: str, rows: DataFrame) -> None:
-        """Write this batch's rows of a part, in place of whatever a failed attempt left there."""
         if BATCH_NO.name not in rows.columns:
             rows = rows.withColumn(BATCH_NO.name, F.lit(self.number))
-        rows.write.mode("overwrite").parquet(self.store.folder(part, self.number))
-        self._parts.append(part)
+        rows.write.parquet(self._folder(part))
+        self._written.add(part)
 
     def write_changes(self, table: Table, rows: DataFrame) -> None:
         """Write inserts and updates. Durations are written as intervals, so the files state their unit."""
-        origin = [column.name for column in (*_CHANGE_FIELDS, BATCH_NO) if column.name in rows.columns]
-        intervals = {column: F.make_dt_interval(secs=column) for column in _durations(table)}
-        self.write(table_part(table.name), conform(rows, table, *origin).withColumns(intervals))
-
-    def write_quarantine(self, topic: str, messages: DataFrame) -> None:
-        self.write(quarantine_part(topic), messages.select(*QUARANTINE_SCHEMA.names))
+        self.write(table_part(table.name), _as_changes(table, rows))
+
+    def withdraw_changes(self, table: Table, rows: DataFrame) -> None:
+        self.write(withdrawn_part(table_part(table.name)), _as_changes(table, rows))
+
+    def write_quarantine(self, topic: str, messages: DataFrame, table: Table | None = None) -> None:
+        """Write refused messages, with those of the table's columns that they have."""
+        typed = [name for name in (table.columns if table else ()) if name in messages.columns]
+        self.write(quarantine_part(topic), messages.select(*QUARANTINE_SCHEMA.names, *typed))
+
+    def release(self, topic: str, messages: DataFrame) -> None:
+        """Take the earlier rows of some messages out of the quarantine."""
+        self.write(withdrawn_part(quarantine_part(topic)), messages.select("arrival_no"))
+
+    def write_buckets(self, table: Table) -> None:
+        """Put a table's keys, and its rows if they can change, into buckets as they stood before this batch."""
+        contents = {keys_part(table.name): (self.base.keys(table), "key")}
+        if table.mutable:
+            contents[base_part(table.name)] = self.base.updated_rows(table), table.key
+        for part, (rows, column) in contents.items():
+            write_bucketed(rows, self._folder(part), column)
+            self.replace(part)
+            self._written.add(part)
 
     def preview(self) -> Version:
         """The store as it would be if the batch were committed now."""
-        return Version(self.store, [*self.base.commits, self._record(None)])
+        return self._on_top_of(self.base, None)
 
     def commit(self, last_arrival: int | None = None) -> None:
-        # Writers of different tables may pick the same number, so the file is also named for a part.
-        name = f"{self.number:010d}-{min(self._parts).replace('/', '-')}.json"
-        path = files.join(self.store.root, "commits", name)
-        files.create_json(self.store.spark, path, asdict(self._record(last_arrival)))
-
-    def _record(self, last_arrival: int | None) -> Commit:
-        return Commit(self.number, sorted(self._parts), dict(self._supersedes), last_arrival)
+        """Add the batch to the latest version, unless one of its tables or results has changed since its base."""
+        own = set(map(_subject, self._written | self._replaced))
+        while True:
+            latest = self.store.current()
+            moved = {_subject(part) for part, names in latest.parts.items() if names != self.base.parts.get(part)}
+            if own & moved:
+                raise StaleBatchError(f"another job has written {', '.join(sorted(own & moved))} meanwhile")
+            version = self._on_top_of(latest, last_arrival)
+            content = {"parts": version.parts, "last_arrivals": version.last_arrivals}
+            with suppress(FileExistsError):
+                return files.create_json(self.store.spark, self.store.commit_file(version.number), content)
+
+    def _on_top_of(self, version: Version, last_arrival: int | None) -> Version:
+        parts = {part: names for part, names in version.parts.items() if part not in self._replaced}
+        bounds = dict(version.last_arrivals)
+        for part in sorted(self._written):
+            parts[part] = [*parts.get(part, ()), self._folder_name]
+            if last_arrival is not None:
+                bounds[part] = max(last_arrival, bounds.get(part, last_arrival))
+        return Version(self.store, version.number + 1, parts, bounds)
+
+    def _folder(self, part: str) -> str:
+        return files.join(self.store.root, part, self._folder_name)
+
+
+def _batch_of(folder_name: str) -> int:
+    return int(folder_name.split("-")[1])
+
+
+def _subject(part: str) -> str:
+    return part.rpartition("/")[2]
+
+
+def _as_changes(table: Table, rows: DataFrame) -> DataFrame:
+    origin = [column.name for column in (*_CHANGE_FIELDS, BATCH_NO) if column.name in rows.columns]
+    intervals = {column: F.make_dt_interval(secs=column) for column in _durations(table)}
+    return conform(rows, table, *origin).withColumns(intervals)
 
 
 def _durations(table: Table) -> list[str]:

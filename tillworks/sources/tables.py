@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import PurePosixPath
 from typing import Protocol, runtime_checkable
 from urllib.parse import unquote
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.schema import TABLES, USER_DEMOGRAPHICS, Table
+from tillworks.session import concurrently
 from tillworks.sources import files
 
 SUFFIX = ".parquet"
@@ -32,7 +33,7 @@ class TableSink(TableSource, Protocol):
 
     def location(self, name: str) -> str: ...
 
-    def overwrite(self, name: str, rows: DataFrame) -> None: ...
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None: ...
 
 
 class TableFolder:
@@ -70,6 +71,9 @@ class TableFolder:
             raise ValueError(f"cannot overwrite {target} with rows that are read from it")
         rows.write.mode("overwrite").parquet(target)
 
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
+        concurrently(self.spark, lambda name: self.overwrite(name, tables[name]), tables)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a Parquet folder."""

@@ -1,75 +1,85 @@
 """Decide for a whole batch what a database would decide for its messages one by one.
 
-Both judges take a topic's well-formed messages and return only those that are *not* inserted, as
-``(arrival_no, outcome, field_name, reason)``. They work on keys alone. A batch scans the keys of the tables
-that it is checked against, but it shuffles only those that may concern it.
+An order mentions six keys: its id, its second key, its account, its cart and its two addresses. Six joins would
+shuffle the batch six times, each on a key that may be hot, and nine topics would need that nine times over.
+Instead every mention becomes a row, and the same few joins judge all topics together, on their keys alone.
+
+Both judges return only the messages that are *not* inserted: ``arrival_no``, ``topic`` and ``verdict``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.admission import refused_offers
-from tillworks.operators.joins import absent_from
+from tillworks.operators.admission import violations
+from tillworks.operators.frames import union_all
+from tillworks.operators.joins import skew_join
 from tillworks.schema import Outcome, Table
+from tillworks.sources import keys
 from tillworks.sources.scratch import Scratch
-from tillworks.sources.tables import TableSource
-from tillworks.streaming import lookups
+from tillworks.sources.store import Version
+from tillworks.streaming.topics import Topic
 
+# A mention's rank is its precedence: the id, then the second key, then the foreign keys.
+ID_RANK = 0
+IS_CLAIM = "rank < 2"
 
-def judge_ids(rows: DataFrame, table: Table, tables: TableSource, scratch: Scratch) -> DataFrame:
-    """Check the primary key only: a message is inserted if it is the first with an id that the table lacks."""
-    firsts = rows.groupBy(table.key).agg(F.min("arrival_no").alias("arrival_no"))
-    inserted = absent_from(firsts, tables.table(table.name), table.key)
-    repeats = scratch.keep(rows.select("arrival_no").join(inserted, "arrival_no", "left_anti"))
-    return _with_verdict(repeats, _known_id(table))
 
+def mentions_of(rows: DataFrame, topic: Topic, is_constrained: bool, *kept: str) -> DataFrame:
+    """``arrival_no``, ``topic``, ``rank`` and ``key`` for each key of some well-formed messages that is enforced."""
+    table = topic.table
+    spelled = [keys.id_key(table), keys.second_key(table), *keys.parent_keys(table).values()]
+    listed = f"posexplode(array({', '.join(spelled if is_constrained else spelled[:1])})) AS (rank, key)"
+    return rows.selectExpr("arrival_no", "topic", listed, *kept).where("key IS NOT NULL")
 
-def judge_all(
-    rows: DataFrame, table: Table, tables: TableSource, new_parents: Mapping[str, DataFrame], scratch: Scratch
+
+def held_keys(
+    mentions: DataFrame, version: Version, topics: Collection[Topic], constrained: Collection[Topic]
 ) -> DataFrame:
-    """Check the primary key, the second key and the foreign keys, in this order of precedence.
+    """Those of the mentioned keys that the tables hold, each with the arrival from which it is ``held``."""
+    strict = {topic.table for topic in constrained}
+    tables = dict.fromkeys([*(topic.table for topic in topics), *(p for t in constrained for p in t.table.parents)])
+    wanted = mentions.select("key").distinct()
+    return union_all(version.keys(table, wanted, ids_only=table not in strict) for table in tables).join(wanted, "key")
 
-    ``new_parents`` holds the rows that this batch inserts into each parent table. Such a row is a parent only
-    to the messages that arrived after it.
-    """
-    refused = refused_offers(_offers(rows, table, tables, new_parents), scratch)
-    verdict = (
-        F.when(F.col("id_taken"), _known_id(table))
-        .when(F.col("key_taken"), _verdict(Outcome.KEY_CLASH, F.lit(",".join(table.second_key))))
-        .otherwise(_verdict(Outcome.MISSING_PARENT, F.col("missing_parent")))
-    )
-    return _with_verdict(refused, verdict)
 
+def judge_ids(mentions: DataFrame, held: DataFrame, topics: Collection[Topic], scratch: Scratch) -> DataFrame:
+    """Check primary keys only: a message is inserted if it is the first with an id that is not held."""
+    inserted = mentions.groupBy("key").agg(F.min("arrival_no").alias("arrival_no")).join(held, "key", "left_anti")
+    repeats = mentions.join(inserted, "arrival_no", "left_anti")
+    return scratch.keep(repeats.select("arrival_no", "topic", _verdict(topics)))
 
-def _offers(rows: DataFrame, table: Table, tables: TableSource, new_parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Settle all that does not depend on the topic's other messages in this batch."""
-    questions = [lookups.own_id(table), lookups.second_key(table), *lookups.parents(table)]
-    known = lookups.known_keys(questions, tables, mark="bigint(NULL)")
-    known += [lookups.ids(parents, name, mark="arrival_no") for name, parents in new_parents.items()]
-    answered = lookups.answer(rows, questions, known, counts_if="mark IS NULL OR mark < arrival_no")
-    return answered.selectExpr(
-        "arrival_no",
-        f"{table.key} AS row_id",
-        f"{lookups.second_key(table).value} AS second_key",
-        "has_id AS id_taken",
-        "has_second_key AS key_taken",
-        f"{lookups.first_missing_parent(table)} AS missing_parent",
-    ).withColumn("eligible", F.isnull("missing_parent"))
 
+def judge_all(
+    mentions: DataFrame, held: DataFrame, topics: Collection[Topic], scratch: Scratch, turn: str = "arrival_no"
+) -> DataFrame:
+    """Check all mentioned keys, taking the messages in the order of the SQL expression ``turn``.
 
-def _known_id(table: Table) -> Column:
-    return _verdict(Outcome.UPDATED if table.mutable else Outcome.IGNORED, F.lit(table.key), "known_id")
+    A row that is ``held`` from some arrival on is a parent only to the messages that arrived after it.
+    """
+    since = held.groupBy("key").agg(F.min("held").alias("since"), F.bool_or(F.isnull("held")).alias("always"))
+    is_held = f"(if({IS_CLAIM}, always IS NOT NULL, always OR since < arrival_no)) IS TRUE AS is_held"
+    answered = skew_join(mentions, since, "key", "left").selectExpr(
+        "arrival_no", "topic", "rank", "key", f"{turn} AS turn", f"{IS_CLAIM} AS is_claim", is_held
+    )
+    first = violations(answered, scratch).groupBy("arrival_no", "topic").agg(F.min("rank").alias("rank"))
+    return scratch.keep(first.select("arrival_no", "topic", _verdict(topics)))
 
 
-def _verdict(outcome: Outcome, field_name: Column, reason: str | None = None) -> Column:
-    return F.struct(
-        F.lit(outcome).alias("outcome"), field_name.alias("field_name"), F.lit(reason or outcome).alias("reason")
-    )
+def _verdict(topics: Collection[Topic]) -> Column:
+    """What it means for a message of some ``topic`` to fail at a ``rank``."""
+    spelled = "named_struct('outcome', '{}', 'field_name', '{}', 'reason', '{}')".format
+    by_rank = {topic.name: ", ".join(spelled(*failure) for failure in _failures(topic.table)) for topic in topics}
+    by_topic = ", ".join(f"'{name}', array({verdicts})" for name, verdicts in by_rank.items())
+    return F.expr(f"map({by_topic})[topic][rank] AS verdict")
 
 
-def _with_verdict(messages: DataFrame, verdict: Column) -> DataFrame:
-    return messages.withColumn("verdict", verdict).select("arrival_no", "verdict.*")
+def _failures(table: Table) -> list[tuple[str, str, str]]:
+    return [
+        (Outcome.UPDATED if table.mutable else Outcome.IGNORED, table.key, "known_id"),
+        (Outcome.KEY_CLASH, ",".join(table.second_key), Outcome.KEY_CLASH),
+        *((Outcome.MISSING_PARENT, name, Outcome.MISSING_PARENT) for name in keys.parent_keys(table)),
+    ]

@@ -2,15 +2,13 @@
 
 Every message that a consumer takes ends up in one of two places: among its table's changes, or in its
 topic's quarantine. That record is what makes redeliveries, repeated batches and whole replays harmless,
-and it lets the consumer put a straggler in its rightful place.
+and it lets the consumer put a straggler in its rightful place, at the cost of only the keys that it touches.
 """
 
 from __future__ import annotations
 
 import logging
-import operator
-from collections.abc import Collection, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators.frames import union_all
-from tillworks.operators.joins import absent_from
-from tillworks.schema import Outcome
+from tillworks.operators.joins import fits_broadcast
+from tillworks.schema import Outcome, Table
 from tillworks.session import concurrently
+from tillworks.sources import keys
 from tillworks.sources.message_log import start_stream, stream_log
 from tillworks.sources.scratch import Scratch
-from tillworks.sources.store import Batch, Store, Version
-from tillworks.streaming import codec, constraints
-from tillworks.streaming.ledger import failures, outcomes, parts_of, taken_messages
+from tillworks.sources.store import Batch, Store, Version, keys_part
+from tillworks.streaming import codec, constraints, ledger, recall
 from tillworks.streaming.live_result import LiveResult
 from tillworks.streaming.topics import Topic, parents_first
 
@@ -53,11 +51,13 @@ class Consumer:
 
     :param constrained: the topics whose second keys and foreign keys are enforced too.
     :param on_error: ``"skip"`` quarantines a malformed message and goes on. ``"stop"`` halts its topic, and
-        only that one, at the message; to go on later, consume the log again with ``"skip"`` and new progress.
+        only that one, at the message, and undoes no earlier batch; to go on later, consume the log again with
+        ``"skip"`` and new progress.
     :param reorder: what to do when a batch brings a message that belongs before some that were applied. By
-        default those are judged again together with it, so the result does not depend on where batches
-        begin and end. Without ``reorder`` it is applied after them.
+        default those that it bears on are judged again together with it, so the result does not depend on where
+        batches begin and end. Without ``reorder`` it is applied after them.
     :param results: live results that are brought up to date in the same commit as the tables.
+    :param before_commit: called with each finished batch, and again if the batch is repeated after a crash.
     """
 
     def __init__(
@@ -69,6 +69,7 @@ class Consumer:
         on_error: str = SKIP,
         reorder: bool = True,
         results: Sequence[LiveResult] = (),
+        before_commit: Callable[[Batch], None] = lambda batch: None,
     ):
         if on_error not in (SKIP, STOP):
             raise ValueError(f"on_error must be {SKIP!r} or {STOP!r}, not {on_error!r}")
@@ -84,6 +85,7 @@ class Consumer:
         self.on_error = on_error
         self.reorder = reorder
         self.results = results
+        self.before_commit = before_commit
 
     def run(self, log: str, progress: str, max_files_per_trigger: int | None = None) -> Version:
         """Consume what the log has gained since ``progress`` was last used, and return the store after it."""
@@ -111,29 +113,41 @@ class Consumer:
         tables.update(table for result in self.results for table in result.also_reads)
         for table in tables:
             self.store.create_table(table)
+        self._put_in_buckets(tables)
         for result in self.results:
             result.catch_up(self.store)
 
+    def _put_in_buckets(self, tables: Collection[Table]) -> None:
+        """Shuffle each table that is too large to broadcast once, so that no batch has to."""
+        batch = Batch(self.store)
+        plain = [table for table in tables if not batch.base.folders(keys_part(table.name))]
+        large = [t for t in plain if (rows := batch.base.table(t.name)).inputFiles() and not fits_broadcast(rows)]
+        if large:
+            concurrently(self.spark, batch.write_buckets, large)
+            batch.commit()
+
     def _apply(self, messages: DataFrame) -> None:
         batch = Batch(self.store)
         with Scratch(self.spark) as scratch:
             pending = self._decode(messages, scratch)
             spans = _spans(pending)
             if self._reaches_back(spans, batch.base):
-                pending = self._without_redelivered(pending, batch.base, scratch)
-                spans = _spans(pending)
-            if self.reorder and self._reaches_back(spans, batch.base):
-                pending = self._with_recalled(pending, batch, _first(spans), scratch)
+                pending = self._without_redelivered(pending, spans, batch.base, scratch)
                 spans = _spans(pending)
             if self.on_error == STOP:
-                spans = self._until_failure(spans, batch.preview())
+                spans = self._until_failure(spans, batch.base)
             if not spans:
                 return
 
             pending = {topic: pending[topic].where(f"arrival_no <= {span.last}") for topic, span in spans.items()}
-            self._write(batch, pending, self._judge(pending, batch.preview(), scratch))
+            later = {}
+            if self.reorder and self._reaches_back(spans, batch.base):
+                is_later = F.col("arrival_no") > _first(spans)
+                later = {topic: ledger.judged_messages(batch.base, topic).where(is_later) for topic in self.topics}
+            self._write(batch, *self._judge(pending, later, batch.base, scratch), scratch)
             for result in self.results:
                 result.update(batch)
+            self.before_commit(batch)
             batch.commit(max(span.last for span in spans.values()))
 
     def _decode(self, messages: DataFrame, scratch: Scratch) -> ByTopic:
@@ -145,29 +159,29 @@ class Consumer:
 
     def _reaches_back(self, spans: Mapping[Topic, _Span], version: Version) -> bool:
         """Whether a batch begins among the messages already taken. Most don't, and need not read the ledger."""
-        last_taken = version.last_arrival(parts_of(self.topics))
+        last_taken = version.last_arrival(ledger.parts_of(self.topics))
         return bool(spans) and last_taken is not None and _first(spans) <= last_taken
 
-    def _without_redelivered(self, pending: ByTopic, version: Version, scratch: Scratch) -> ByTopic:
+    def _without_redelivered(
+        self, pending: ByTopic, spans: Mapping[Topic, _Span], version: Version, scratch: Scratch
+    ) -> ByTopic:
+        """Leave out the messages on record. Skipping takes those again at which a topic stopped, and so frees it."""
+        in_span = F.col("arrival_no").between(_first(spans), max(span.last for span in spans.values()))
+        delivered = union_all(rows.select("arrival_no") for rows in pending.values())
+        known = scratch.keep(ledger.outcomes(version, spans).where(in_span).join(delivered, "arrival_no", "left_semi"))
+        if known.isEmpty():
+            return pending
+        former = known.select("arrival_no", ledger.verdict(F.lit(None), F.lit(None)).alias("former"))
+        is_due = F.isnull("former") | ((F.col("former.outcome") == Outcome.STOPPED) & F.lit(self.on_error == SKIP))
+
         def unseen(topic: Topic) -> DataFrame:
-            return scratch.keep(absent_from(pending[topic], outcomes(version, [topic]), "arrival_no"))
+            return scratch.keep(pending[topic].join(former, "arrival_no", "left").where(is_due))
 
         return concurrently(self.spark, unseen, self.topics)
 
-    def _with_recalled(self, pending: ByTopic, batch: Batch, start: int, scratch: Scratch) -> ByTopic:
-        """Withdraw the messages from ``start`` on from the store, and add them to the pending ones."""
-        logger.info("judging the messages from arrival %d on again", start)
-        batch.supersede(parts_of(self.topics), start)
-
-        def merged(topic: Topic) -> DataFrame:
-            recalled = taken_messages(batch.base, topic).where(f"arrival_no >= {start}")
-            return scratch.keep(pending[topic].unionByName(codec.decode(recalled, topic)))
-
-        return concurrently(self.spark, merged, self.topics)
-
     def _until_failure(self, spans: Mapping[Topic, _Span], version: Version) -> dict[Topic, _Span]:
         """Leave out the topics that are halted, and end the others at their first malformed message."""
-        halted = {failure.topic for failure in failures(version, self.topics)}
+        halted = {failure.topic for failure in ledger.failures(version, self.topics)}
         running = {}
         for topic, span in spans.items():
             if topic.name in halted:
@@ -178,42 +192,40 @@ class Consumer:
             running[topic] = span
         return running
 
-    def _judge(self, pending: ByTopic, tables: Version, scratch: Scratch) -> ByTopic:
-        """Per topic, the verdicts on the well-formed messages that are not inserted."""
-        rows = {topic: codec.well_formed(messages) for topic, messages in pending.items()}
-        verdicts: ByTopic = {}
+    def _judge(self, pending: ByTopic, later: ByTopic, tables: Version, scratch: Scratch) -> tuple[ByTopic, DataFrame]:
+        """The messages to write, namely the new ones and the ``later`` ones that they overturn, and the verdicts."""
+        find, judge = recall.displaced_rows, constraints.judge_ids
+        if self.constrained:
+            find, judge = recall.dependent_messages, constraints.judge_all
+        mentions = self._mentions({topic: codec.well_formed(messages) for topic, messages in pending.items()})
+        if not later:
+            held = constraints.held_keys(mentions, tables, self.topics, self.constrained)
+            return pending, judge(mentions, held, self.topics, scratch)
 
-        def judge(topic: Topic) -> DataFrame:
-            if topic not in self.constrained:
-                return constraints.judge_ids(rows[topic], topic.table, tables, scratch)
-            new_rows = {
-                judged.table.name: rows[judged].join(verdicts[judged], "arrival_no", "left_anti")
-                for judged in verdicts
-                if judged.table in topic.table.parents
-            }
-            return constraints.judge_all(rows[topic], topic.table, tables, new_rows, scratch)
+        recalled = find(mentions, self._mentions(later, "former"), scratch)
+        mentions = mentions.unionByName(recalled.drop("former"))
+        held = keys.not_held_by(constraints.held_keys(mentions, tables, self.topics, self.constrained), recalled)
+        verdicts = judge(mentions, held, self.topics, scratch)
 
-        for level in parents_first(pending, [topic for topic in self.constrained if topic in pending]):
-            verdicts.update(concurrently(self.spark, judge, level))
-        return verdicts
+        overturned = scratch.keep(ledger.overturned(recalled.where(F.col("rank") == constraints.ID_RANK), verdicts))
+        affected = {name for (name,) in overturned.select("topic").distinct().collect()}
+        messages = dict(pending)
+        for topic in (topic for topic in self.topics if topic.name in affected):
+            moved = later[topic].join(overturned, ["topic", "arrival_no"], "left_semi")
+            messages[topic] = moved.unionByName(pending[topic], allowMissingColumns=True) if topic in pending else moved
+        return messages, verdicts
 
-    def _write(self, batch: Batch, pending: ByTopic, verdicts: ByTopic) -> None:
-        def judged(topic: Topic, how: str) -> DataFrame:
-            rows = codec.well_formed(pending[topic]).drop("field_name", "reason")
-            return rows.join(verdicts[topic], "arrival_no", how)
+    def _mentions(self, rows: ByTopic, *kept: str) -> DataFrame:
+        return union_all(constraints.mentions_of(rows[t], t, t in self.constrained, *kept) for t in rows)
 
-        def write_table(topic: Topic) -> None:
-            rows = judged(topic, "left").fillna({"outcome": Outcome.INSERTED})
-            batch.write_changes(topic.table, rows.where(F.col("outcome").isin(Outcome.INSERTED, Outcome.UPDATED)))
+    def _write(self, batch: Batch, messages: ByTopic, verdicts: DataFrame, scratch: Scratch) -> None:
+        unreadable = Outcome.STOPPED if self.on_error == STOP else Outcome.MALFORMED
 
-        def write_quarantine(topic: Topic) -> None:
-            outcome = Outcome.STOPPED if self.on_error == STOP else Outcome.MALFORMED
-            unreadable = codec.malformed(pending[topic]).withColumn("outcome", F.lit(outcome))
-            refused = judged(topic, "inner").where(F.col("outcome") != Outcome.UPDATED)
-            batch.write_quarantine(topic.name, unreadable.unionByName(refused))
+        def write(topic: Topic) -> None:
+            judged = ledger.with_verdicts(messages[topic], verdicts.where(F.col("topic") == topic.name), unreadable)
+            ledger.record(batch, topic, judged.withColumn("is_final", F.lit(not self.reorder)), scratch)
 
-        writes = [partial(write, topic) for topic in pending for write in (write_table, write_quarantine)]
-        concurrently(self.spark, operator.call, writes)
+        concurrently(self.spark, write, messages)
 
 
 def _spans(pending: ByTopic) -> dict[Topic, _Span]:
@@ -223,7 +235,7 @@ def _spans(pending: ByTopic) -> dict[Topic, _Span]:
     bounds = messages.groupBy("topic").agg(
         F.min("arrival_no"), F.max("arrival_no"), F.expr("min(arrival_no) FILTER (WHERE reason IS NOT NULL)")
     )
-    return {by_name[name]: _Span(*span) for name, *span in bounds.collect()}
+    return {by_name[name]: _Span(*span) for name, *span in sorted(bounds.collect())}
 
 
 def _first(spans: Mapping[Topic, _Span]) -> int:

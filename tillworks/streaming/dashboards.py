@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,19 @@ from tillworks.kpis.products import LOW_STOCK_THRESHOLD, conversion_funnel, with
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import skew_join
 from tillworks.operators.ordering import with_running_total
+from tillworks.sources.scratch import checkpoint
 from tillworks.sources.store import Version
 from tillworks.streaming import topics
-from tillworks.streaming.live_result import Change, LiveResult
+from tillworks.streaming.live_result import Change, LiveResult, Previous
 
 AGENT = "Support Agent"
 
 
-def _accumulate(previous: DataFrame, deltas: DataFrame, key: str) -> DataFrame:
+def _accumulate(previous: Previous, deltas: DataFrame, key: str) -> DataFrame:
     """The new totals of the keys that have deltas. All columns but the key are summed."""
     sums = [F.sum(name).alias(name) for name in previous.columns if name != key]
     per_key = deltas.groupBy(key).agg(*sums)
-    return previous.join(per_key, key, "left_semi").unionByName(per_key).groupBy(key).agg(*sums)
+    return previous(per_key).unionByName(per_key).groupBy(key).agg(*sums)
 
 
 class HourlyRevenue(LiveResult):
@@ -35,7 +38,7 @@ class HourlyRevenue(LiveResult):
     columns = "hour_start timestamp_ntz, item_count bigint, units_sold bigint, revenue decimal(31,2)"
     topics = (topics.ORDER_ITEMS,)
 
-    def refresh(self, previous: DataFrame, change: Change) -> DataFrame:
+    def refresh(self, previous: Previous, change: Change) -> DataFrame:
         sign = F.col("sign")
         deltas = change.rows(schema.ORDER_ITEMS).select(
             hour_start("created_at").alias("hour_start"),
@@ -59,15 +62,16 @@ class CartStatus(LiveResult):
 
     def opening(self, tables: Version) -> DataFrame | None:
         carts = tables.table(schema.CARTS.name)
-        return None if carts.isEmpty() else self._count(self.latest_rows(tables), carts.withColumn("sign", F.lit(1)))
+        nothing = partial(self.latest_rows, Version(tables.store))
+        return None if carts.isEmpty() else self._count(nothing, carts.withColumn("sign", F.lit(1)))
 
-    def refresh(self, previous: DataFrame, change: Change) -> DataFrame:
+    def refresh(self, previous: Previous, change: Change) -> DataFrame:
         return self._count(previous, change.rows(schema.CARTS))
 
     def present(self, rows: DataFrame) -> DataFrame:
         return rows.where("cart_count > 0").withColumn("abandoned_cart_rate", percent("abandoned_carts", "cart_count"))
 
-    def _count(self, previous: DataFrame, carts: DataFrame) -> DataFrame:
+    def _count(self, previous: Previous, carts: DataFrame) -> DataFrame:
         per_status = (
             F.when(has_status(status), F.col("sign")).otherwise(0).alias(f"{status}_carts")
             for status in ("active", "abandoned", "completed")
@@ -92,7 +96,7 @@ class ConversionFunnel(LiveResult):
         stored = (tables.table(table.name) for table in self._STAGES.values())
         return conversion_funnel(*stored, how="full").select(self.key, *self._STAGES)
 
-    def refresh(self, previous: DataFrame, change: Change) -> DataFrame:
+    def refresh(self, previous: Previous, change: Change) -> DataFrame:
         deltas = union_all(
             change.rows(table).selectExpr(
                 self.key, *(f"{'sign' if count == stage else 0} AS {count}" for count in self._STAGES)
@@ -108,57 +112,55 @@ class ConversionFunnel(LiveResult):
 class LowStockAlerts(LiveResult):
     """For each product, the first incoming order line after which its stock is below the threshold.
 
-    The result also keeps the units sold so far, so a batch continues from there and reads no earlier line.
+    The result also keeps the units sold so far, so a batch continues from there. Only the products that get a
+    line out of order, or lose one, are recomputed from all their lines.
     """
 
     name = "low_stock_alerts"
     key = "product_id"
-    columns = "product_id string, units_sold bigint, alert struct<arrival_no: bigint, stock_left: bigint>"
+    columns = (
+        "product_id string, units_sold bigint, last_line bigint, alert struct<arrival_no: bigint, stock_left: bigint>"
+    )
     topics = (topics.ORDER_ITEMS,)
     also_reads = (schema.PRODUCTS,)
 
     def __init__(self, threshold: int = LOW_STOCK_THRESHOLD):
         self.threshold = threshold
 
-    def refresh(self, previous: DataFrame, change: Change) -> DataFrame:
-        opening = self._before_new_lines(previous, change)
+    def refresh(self, previous: Previous, change: Change) -> DataFrame:
+        opening = checkpoint(self._before_new_lines(previous, change))
+        lines = change.added(schema.ORDER_ITEMS)
+        if not (restarted := opening.where("restarts").select("product_id")).isEmpty():
+            earlier = change.after.changes(schema.ORDER_ITEMS.name).where(F.col("batch_no") <= change.before.number)
+            lines = lines.unionByName(skew_join(earlier, restarted, "product_id", "left_semi", ["arrival_no"]))
+
         # Each product's opening stock goes first, as a row without arrival number, and its lines follow.
-        balances = opening.selectExpr(
-            "product_id", "stock_quantity - units_sold AS movement", "stock_quantity", "alert"
-        )
-        lines = change.added(schema.ORDER_ITEMS).selectExpr(
-            "product_id", "-bigint(quantity) AS movement", "batch_no", "arrival_no"
-        )
-        ledger = balances.unionByName(lines, allowMissingColumns=True)
-        levels = with_running_total(ledger, "stock_left", "movement", ["batch_no", "arrival_no"], ["product_id"])
+        balance = "stock_quantity - zeroifnull(so_far.units_sold) AS movement"
+        balances = opening.selectExpr("product_id", balance, "stock_quantity", "so_far.alert")
+        movements = lines.selectExpr("product_id", "-bigint(quantity) AS movement", "arrival_no")
+        ledger = balances.unionByName(movements, allowMissingColumns=True)
+        levels = with_running_total(ledger, "stock_left", "movement", ["arrival_no"], ["product_id"])
 
-        is_low = F.col("arrival_no").isNotNull() & (F.col("stock_left") < self.threshold)
-        first_low = F.min_by(F.struct("arrival_no", "stock_left"), F.when(is_low, F.struct("batch_no", "arrival_no")))
+        when_low = F.when(F.col("stock_left") < self.threshold, F.col("arrival_no"))
         products = levels.groupBy("product_id").agg(
             (F.max("stock_quantity") - F.sum("movement")).alias("units_sold"),
-            F.coalesce(F.max("alert"), first_low).alias("alert"),
+            F.max("arrival_no").alias("last_line"),
+            F.coalesce(F.max("alert"), F.min_by(F.struct("arrival_no", "stock_left"), when_low)).alias("alert"),
         )
         return products.where("units_sold IS NOT NULL")
 
     def present(self, rows: DataFrame) -> DataFrame:
         return rows.where("alert IS NOT NULL").select("product_id", "alert.*")
 
-    def _before_new_lines(self, previous: DataFrame, change: Change) -> DataFrame:
-        """The touched products that have a stock, with their sales and alert as far as these still stand."""
-        withdrawn_units = F.sum(F.when(F.col("sign") < 0, F.col("quantity")).otherwise(0))
-        touched = change.messages(schema.ORDER_ITEMS).groupBy("product_id").agg(withdrawn_units.alias("withdrawn"))
+    def _before_new_lines(self, previous: Previous, change: Change) -> DataFrame:
+        """The touched products that have a stock, with their state ``so_far`` unless their count ``restarts``."""
+        touched = change.messages(schema.ORDER_ITEMS).groupBy("product_id")
+        touched = touched.agg(F.min("arrival_no").alias("first_line"), F.min("sign").alias("sign"))
         stocks = change.after.table(schema.PRODUCTS.name).select("product_id", "stock_quantity").dropna()
-        is_withdrawn = F.col("alert.arrival_no") >= F.lit(change.withdrawn_from(schema.ORDER_ITEMS))
-        return (
-            touched.join(stocks, "product_id")
-            .join(previous.join(touched, "product_id", "left_semi"), "product_id", "left")
-            .select(
-                "product_id",
-                "stock_quantity",
-                (F.zeroifnull("units_sold") - F.col("withdrawn")).alias("units_sold"),
-                F.when(is_withdrawn, None).otherwise(F.col("alert")).alias("alert"),
-            )
-        )
+        restarts = "(sign < 0 OR first_line < last_line) IS TRUE"
+        so_far = f"if({restarts}, NULL, struct(units_sold, alert)) AS so_far"
+        known = touched.join(stocks, "product_id").join(previous(touched), "product_id", "left")
+        return known.selectExpr("product_id", "stock_quantity", f"{restarts} AS restarts", so_far)
 
 
 class TicketFirstResponse(LiveResult):
@@ -175,11 +177,10 @@ class TicketFirstResponse(LiveResult):
     )
     topics = (topics.SUPPORT_TICKETS, topics.TICKET_MESSAGES)
 
-    def refresh(self, previous: DataFrame, change: Change) -> DataFrame:
+    def refresh(self, previous: Previous, change: Change) -> DataFrame:
         touched = union_all(change.messages(topic.table).select("ticket_id") for topic in self.topics).distinct()
-        tickets, messages = (
-            change.after.table(topic.table.name).join(touched, "ticket_id", "left_semi") for topic in self.topics
-        )
+        tickets, messages = (change.after.table(topic.table.name) for topic in self.topics)
+        tickets = tickets.join(touched, "ticket_id", "left_semi")
         opened = tickets.selectExpr("ticket_id", "created_at AS opened_at")
         is_response = (F.col("sender_type") == AGENT) & (F.col("created_at") >= F.col("opened_at"))
         conversations = (

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
 from tillworks.schema import MESSAGE_SCHEMA, Outcome
-from tillworks.sources.store import Version, quarantine_part, table_part
-from tillworks.streaming.codec import encode
+from tillworks.session import concurrently
+from tillworks.sources.scratch import Scratch
+from tillworks.sources.store import Batch, Version, quarantine_part, table_part
 from tillworks.streaming.topics import Topic
 
+APPLIED = (Outcome.INSERTED, Outcome.UPDATED)
+
 
 def parts_of(topics: Collection[Topic]) -> list[str]:
     """The parts of a store that hold the messages of some topics."""
@@ -35,16 +40,58 @@ def quarantine(version: Version, topics: Collection[Topic]) -> DataFrame:
 
 
 def failures(version: Version, topics: Collection[Topic]) -> list[Row]:
-    """The message at which each halted topic stopped, with its fault. A topic that went on later has none."""
+    """The message at which each halted topic stopped, with its fault. A topic that has skipped it since has none."""
     stopped = quarantine(version, topics).where(F.col("outcome") == Outcome.STOPPED)
-    last_taken = outcomes(version, topics).groupBy("topic").agg(F.max("arrival_no").alias("arrival_no"))
-    halted = stopped.join(last_taken, ["topic", "arrival_no"], "left_semi")
-    return halted.select("topic", "arrival_no", "field_name", "reason").collect()
+    return stopped.select("topic", "arrival_no", "field_name", "reason").collect()
+
+
+def verdict(field_name: Column, reason: Column) -> Column:
+    """A message's ``outcome`` with its grounds, as one value."""
+    return F.struct("outcome", field_name.cast("string").alias("field_name"), reason.cast("string").alias("reason"))
+
+
+def judged_messages(version: Version, topic: Topic) -> DataFrame:
+    """A topic's well-formed messages so far, as they were sent and decoded, each with its ``former`` verdict."""
+    applied = version.changes(topic.table.name).where("is_final IS NOT TRUE").withColumn("topic", F.lit(topic.name))
+    refused = version.quarantine(topic.name, topic.table)
+    readable = refused.where(~F.col("outcome").isin(Outcome.MALFORMED, Outcome.STOPPED))
+    former = verdict(F.col("field_name"), F.col("reason")).alias("former")
+    no_fault = (F.lit(None).cast("string").alias(name) for name in ("field_name", "reason"))
+    both = readable.unionByName(applied, allowMissingColumns=True)
+    return both.select(*MESSAGE_SCHEMA.names, *topic.columns, *no_fault, former)
+
+
+def overturned(recalled: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``topic`` and ``arrival_no`` of the messages whose ``former`` verdict no longer holds."""
+    compared = recalled.join(verdicts, ["topic", "arrival_no"], "left")
+    is_unchanged = F.coalesce(F.col("verdict") == F.col("former"), F.col("former.outcome") == Outcome.INSERTED)
+    return compared.where(~is_unchanged).select("topic", "arrival_no")
+
+
+def with_verdicts(messages: DataFrame, verdicts: DataFrame, unreadable: Outcome = Outcome.MALFORMED) -> DataFrame:
+    """Decoded messages with their verdicts. A well-formed one that has none is inserted."""
+    given = verdicts.selectExpr("arrival_no", "verdict AS given")
+    by_default = F.when(F.isnull("reason"), Outcome.INSERTED).otherwise(unreadable)
+    grounds = {name: F.coalesce(f"given.{name}", name) for name in ("field_name", "reason")}
+    joined = messages.join(given, "arrival_no", "left")
+    return joined.withColumns({"outcome": F.coalesce("given.outcome", by_default), **grounds}).drop("given")
+
 
+def record(batch: Batch, topic: Topic, judged: DataFrame, scratch: Scratch) -> None:
+    """Write messages where their verdicts put them. One with a ``former`` verdict moves only if that has changed."""
+    writes = []
+    if "former" in judged.columns:
+        judged = scratch.keep(judged.where(~verdict(F.col("field_name"), F.col("reason")).eqNullSafe(F.col("former"))))
+        was_applied = F.col("former.outcome").isin(*APPLIED)
+        undone, released = judged.agg(F.bool_or(was_applied), F.bool_or(~was_applied)).first()
+        if undone:
+            as_before = judged.where(was_applied).withColumn("outcome", F.col("former.outcome"))
+            writes.append(partial(batch.withdraw_changes, topic.table, as_before))
+        if released:
+            writes.append(partial(batch.release, topic.name, judged.where(~was_applied)))
 
-def taken_messages(version: Version, topic: Topic) -> DataFrame:
-    """A topic's messages so far. Those that were applied are spelled anew from the rows they became."""
-    applied = version.changes(topic.table.name).select(
-        "arrival_no", F.lit(topic.name).alias("topic"), "arrived_at", encode(topic).alias("payload")
-    )
-    return version.quarantine(topic.name).select(*MESSAGE_SCHEMA.names).unionByName(applied)
+    is_applied = F.col("outcome").isin(*APPLIED)
+    typed_as = None if topic.holds_secret else topic.table
+    writes.append(partial(batch.write_changes, topic.table, judged.where(is_applied)))
+    writes.append(partial(batch.write_quarantine, topic.name, judged.where(~is_applied), typed_as))
+    concurrently(batch.store.spark, operator.call, writes)

@@ -8,6 +8,9 @@ late it comes.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +20,23 @@ from tillworks.schema import Table
 from tillworks.sources.store import Batch, Store, Version, table_part
 from tillworks.streaming.topics import Topic
 
+# Gives a result's rows so far for the keys in a frame.
+Previous = Callable[[DataFrame], DataFrame]
 
-class Change:
-    """What the batches after number ``since`` did to the tables.
 
-    A batch that puts a straggler in its place withdraws all earlier changes from that arrival on, and adds
-    those that still hold again.
-    """
+class Change(NamedTuple):
+    """What one batch did to the tables, or all batches together if ``before`` is the store without any."""
 
-    def __init__(self, after: Version, since: int):
-        self.before = after.until(since)
-        self.after = after
-        self.since = since
+    before: Version
+    after: Version
 
     def added(self, table: Table) -> DataFrame:
-        return self.after.since(self.since).changes(table.name).where(F.col("batch_no") > self.since)
-
-    def withdrawn_from(self, table: Table) -> int | None:
-        """The arrival number from which a table's earlier changes were withdrawn, if any were."""
-        cuts = (commit.supersedes.get(table_part(table.name)) for commit in self.after.since(self.since).commits)
-        return min((cut for cut in cuts if cut is not None), default=None)
-
-    def withdrawn(self, table: Table) -> DataFrame:
-        return self.before.changes(table.name).where(F.col("arrival_no") >= F.lit(self.withdrawn_from(table)))
+        return self.after.changes(table.name, self.before.number)
 
     def messages(self, table: Table) -> DataFrame:
-        """The added changes with ``sign`` 1 and the withdrawn ones with ``sign`` -1."""
-        return _signed(self.added(table), self.withdrawn(table))
+        """The added changes with ``sign`` 1, and with ``sign`` -1 those that a late message has displaced."""
+        withdrawn = self.after.withdrawn(table.name, self.before.number)
+        return _signed(self.added(table), withdrawn if self.before.number else withdrawn.limit(0))
 
     def rows(self, table: Table) -> DataFrame:
         """The new state of each changed row with ``sign`` 1, and its old state with ``sign`` -1."""
@@ -64,7 +57,7 @@ class LiveResult(ABC):
     also_reads: tuple[Table, ...] = ()
 
     @abstractmethod
-    def refresh(self, previous: DataFrame, change: Change) -> DataFrame:
+    def refresh(self, previous: Previous, change: Change) -> DataFrame:
         """The new row of every key that the change touches."""
 
     @abstractmethod
@@ -86,10 +79,12 @@ class LiveResult(ABC):
     def read(self, version: Version) -> DataFrame:
         return self.present(self.latest_rows(version))
 
-    def latest_rows(self, version: Version) -> DataFrame:
-        """Each key's row from the last batch that touched it."""
+    def latest_rows(self, version: Version, wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the last batch that touched it. Keys that are not ``wanted`` are not even merged."""
         rows = version.read(self.part, self.schema)
-        if len(version.batches(self.part)) <= 1:
+        if wanted is not None:
+            rows = rows.join(wanted, self.key, "left_semi")
+        if len(version.folders(self.part)) <= 1:
             return rows.drop("batch_no")
         values = F.struct(*(name for name in rows.columns if name not in (self.key, "batch_no")))
         return rows.groupBy(self.key).agg(F.max_by(values, "batch_no").alias("row")).select(self.key, "row.*")
@@ -97,28 +92,28 @@ class LiveResult(ABC):
     def catch_up(self, store: Store) -> None:
         """Bring the result up to date if it is new, or if its tables were changed without it."""
         batch = Batch(store)
-        since = self._last_batch(batch.base)
-        missed = batch.base.since(since)
-        if any(missed.batches(table_part(topic.table.name)) for topic in self.topics):
+        if not self._is_current(batch.base) and (self._last_change(batch.base) or self.opening(batch.base) is not None):
             self.update(batch)
             batch.commit()
-        elif not since and (opening := self.opening(batch.base)) is not None:
-            batch.write(self.part, opening.to(self.schema))
-            batch.commit()
 
     def update(self, batch: Batch) -> None:
-        """Add to a batch the rows that have changed since the result was last written."""
-        change = Change(batch.preview(), self._last_batch(batch.base))
-        opening = None if change.since else self.opening(change.before)
-        if opening is None:
-            rows = self.refresh(self.latest_rows(batch.base), change)
+        """Add to a batch the rows that it changes. A result that was not current is computed anew."""
+        if self._is_current(batch.base):
+            rows = self.refresh(partial(self.latest_rows, batch.base), Change(batch.base, batch.preview()))
         else:
-            touched = self.refresh(opening, change)
+            change = Change(Version(batch.store), batch.preview())
+            if (opening := self.opening(change.before)) is None:
+                opening = self.latest_rows(change.before)
+            touched = self.refresh(lambda wanted: opening.join(wanted, self.key, "left_semi"), change)
             rows = opening.join(touched, self.key, "left_anti").unionByName(touched)
+            batch.replace(self.part)
         batch.write(self.part, rows.to(self.schema))
 
-    def _last_batch(self, version: Version) -> int:
-        return max(version.batches(self.part), default=0)
+    def _last_change(self, version: Version) -> int:
+        return max(version.last_batch(table_part(topic.table.name)) for topic in self.topics)
+
+    def _is_current(self, version: Version) -> bool:
+        return version.last_batch(self.part) >= max(self._last_change(version), 1)
 
 
 def _signed(plus: DataFrame, minus: DataFrame) -> DataFrame:

@@ -1,102 +1,40 @@
-"""Look up all keys of a batch of messages in a single join.
-
-An order asks six questions: is its id known, is its second key in use, and do its account, its cart and its
-two addresses exist? Six joins would shuffle the batch six times, each on a key that may be hot. Instead every
-question becomes a row ``(space, value)``, where the space says which set of keys is meant. The known keys of
-all tables are brought into the same form, and one join answers everything.
-"""
+"""Look up several :mod:`~tillworks.sources.keys` of each message in a single join, with the answers as columns."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
-from tillworks.operators.joins import probable_partners, skew_join
-from tillworks.schema import TABLES, Kind, Table
-from tillworks.sources.tables import TableSource
-
-_KEY = ["space", "value"]
-
-# A time as a number, which is several times faster to produce than its usual text.
-_MICROSECONDS = "string(({} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND)"
-
-
-class KeySpace(NamedTuple):
-    """The values that the SQL expression ``key`` takes in a table."""
-
-    name: str
-    table: str
-    key: str
-
-    def keys_of(self, rows: DataFrame, mark: str) -> DataFrame:
-        return rows.selectExpr(f"'{self.name}' AS space", f"{self.key} AS value", f"{mark} AS mark")
-
-
-class Question(NamedTuple):
-    """Is a message's ``value``, a SQL expression, in this space? The answer is the column ``has_<name>``."""
-
-    name: str
-    value: str
-    space: KeySpace
-
+from tillworks.operators.joins import skew_join
+from tillworks.schema import Table
+from tillworks.sources import keys
 
-def own_id(table: Table) -> Question:
-    return Question("id", table.key, _id_space(table.name))
 
-
-def second_key(table: Table) -> Question:
-    """The second key is asked for as one text, which is null if any part is, or if the table has no such key."""
-    times = {field.name for field in table.fields if field.kind is Kind.TIME}
-    parts = (_MICROSECONDS.format(name) if name in times else name for name in table.second_key)
-    text = " || '|' || ".join(parts) or "string(NULL)"
-    return Question("second_key", text, KeySpace("second_key", table.name, text))
-
-
-def parents(table: Table) -> list[Question]:
-    """One question per foreign key into another table. A table's links to its own rows are not enforced."""
-    links = (link for link in table.foreign_keys if link.parent != table.name)
-    return [Question(link.name, link.name, _id_space(link.parent)) for link in links]
-
-
-def known_keys(questions: Sequence[Question], tables: TableSource, mark: str) -> list[DataFrame]:
-    """The keys that the tables hold in the spaces asked about, each with the SQL value ``mark``."""
-    spaces = dict.fromkeys(question.space for question in questions)
-    return [space.keys_of(tables.table(space.table), mark) for space in spaces]
-
-
-def ids(rows: DataFrame, table: str, mark: str) -> DataFrame:
-    """The ids of further rows of a table as known keys, each with the SQL value ``mark``."""
-    return _id_space(table).keys_of(rows, mark)
+def asked(rows: DataFrame, questions: Mapping[str, str]) -> DataFrame:
+    """Each message's ``arrival_no`` with each ``question`` and its ``key``, given as names and SQL."""
+    listed = ", ".join(f"'{name}', {key}" for name, key in questions.items())
+    return rows.selectExpr("arrival_no", f"stack({len(questions)}, {listed}) AS (question, key)").dropna(subset="key")
 
 
 def answer(
-    rows: DataFrame, questions: Sequence[Question], known: Sequence[DataFrame], counts_if: str = "true"
+    rows: DataFrame, questions: Mapping[str, str], known: Sequence[DataFrame], counts_if: str = "true"
 ) -> DataFrame:
-    """Add to each message the answers, and the ``highest_mark`` among the keys that it found.
+    """Add to each message ``has_<question>``, and the greatest ``held`` of the keys that it found, ``last_held``.
 
-    A key only counts where ``counts_if`` holds, a condition on its ``mark`` and the message's ``arrival_no``.
+    A known key only counts where ``counts_if`` holds, a condition on its ``held`` and the message's ``arrival_no``.
     """
-    listed = ", ".join(f"'{name}', '{space.name}', {value}" for name, value, space in questions)
-    asked = rows.selectExpr("arrival_no", f"stack({len(questions)}, {listed}) AS (question, space, value)")
-    asked = asked.where("value IS NOT NULL")
-    hits = skew_join(asked, probable_partners(union_all(known), asked, _KEY), _KEY).where(counts_if)
-
-    flags = {f"has_{question.name}": f"bool_or(question = '{question.name}')" for question in questions}
+    hits = skew_join(asked(rows, questions), union_all(known), "key").where(counts_if)
+    flags = {f"has_{name}": f"bool_or(question = '{name}')" for name in questions}
     found = hits.groupBy("arrival_no").agg(
-        F.max("mark").alias("highest_mark"), *(F.expr(f"{flag} AS {name}") for name, flag in flags.items())
+        F.max("held").alias("last_held"), *(F.expr(f"{flag} AS {name}") for name, flag in flags.items())
     )
     return rows.join(found, "arrival_no", "left").fillna(False, list(flags))
 
 
 def first_missing_parent(table: Table) -> str:
     """SQL, over a message and its answers, for the name of its first foreign key that points nowhere."""
-    cases = (f"if({name} IS NOT NULL AND NOT has_{name}, '{name}', NULL)" for name, _, _ in parents(table))
+    cases = (f"if({name} IS NOT NULL AND NOT has_{name}, '{name}', NULL)" for name in keys.parent_keys(table))
     return f"coalesce({', '.join([*cases, 'string(NULL)'])})"
-
-
-def _id_space(table: str) -> KeySpace:
-    return KeySpace(table, table, TABLES[table].key)

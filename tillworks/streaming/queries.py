@@ -12,19 +12,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.schema import Outcome
+from tillworks.operators.joins import skew_join
+from tillworks.schema import MESSAGE_SCHEMA, Outcome
 from tillworks.sources import files
-from tillworks.sources.message_log import log_in, read_log
+from tillworks.sources.message_log import log_in, read_log, stream_files
 from tillworks.sources.scratch import new_folder
 from tillworks.sources.store import Store, Version
 from tillworks.sources.tables import read_table
-from tillworks.streaming import dashboards, topics
+from tillworks.streaming import dashboards, landing, replay, topics
 from tillworks.streaming.consumer import STOP, Consumer
 from tillworks.streaming.ledger import outcomes, quarantine
 from tillworks.streaming.live_result import LiveResult
-from tillworks.streaming.monitoring import consumer_status
+from tillworks.streaming.monitoring import consumer_status, row_statuses
 from tillworks.streaming.publish import publish_to_folder, read_published
-from tillworks.streaming.replay import replay
 from tillworks.streaming.topics import EVENT_TOPICS, Topic
 
 
@@ -90,16 +90,39 @@ def ingest_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_stop_on_error(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each topic gets under the stop policy. Views are left out, as their consumer always skips."""
+    """How far each topic gets under the stop policy. Views are left out, as their consumer always skips.
+
+    A stop undoes no earlier batch, and the log's files may be in any order, so they are taken as one batch.
+    """
     strict = [topic for topic in EVENT_TOPICS if topic is not topics.PRODUCT_VIEWS]
-    version = _consume(spark, sf_dir, None, strict, on_error=STOP)
-    status = consumer_status(version, strict, read_log(spark, log_in(sf_dir)))
+    store, messages = Store(spark, new_folder(spark, "consumer")), stream_files(spark, log_in(sf_dir), MESSAGE_SCHEMA)
+    Consumer(store, strict, on_error=STOP).start(messages, files.join(store.root, "progress")).awaitTermination()
+    status = consumer_status(store.current(), strict, read_log(spark, log_in(sf_dir)))
     return status.select("topic", "failed_arrival_no", "consumed", "target_rows", "unread")
 
 
 def replay_late_parents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wave in which each new row of the event topics finds all its parents, if it ever does."""
-    return replay(Store(spark, new_folder(spark, "replay"), sf_dir), read_log(spark, log_in(sf_dir)))
+    return replay.replay(Store(spark, new_folder(spark, "replay"), sf_dir), read_log(spark, log_in(sf_dir)))
+
+
+def replay_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Consume under all constraints and retry what lacked a parent; each retry's outcome and its row's last status."""
+    store = _consume(spark, sf_dir, sf_dir, EVENT_TOPICS, constrained=EVENT_TOPICS).store
+    retries = replay.replay_quarantine(store)
+    with_status = skew_join(retries, row_statuses(store.current(), EVENT_TOPICS), ["topic", "row_id"], "left")
+    return with_status.select(*retries.columns, F.col("status").alias("final_status"))
+
+
+def land_broker_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The message log that the broker's records of the event topics make. Its numbers have no gaps."""
+    work = new_folder(spark, "landing")
+    records = stream_files(spark, files.join(sf_dir, "broker_records.parquet"), landing.RECORD_COLUMNS)
+    subscribed = [topic.name for topic in EVENT_TOPICS]
+    landing.land_records(records, subscribed, log_in(work), files.join(work, "progress")).awaitTermination()
+    return landing.read_landed(spark, log_in(work)).selectExpr(
+        "topic", "partition_no", "offset_no", "arrival_no AS log_position", "arrival_no", "arrived_at", "payload"
+    )
 
 
 def publish_order_events(spark: SparkSession, sf_dir: str) -> DataFrame:

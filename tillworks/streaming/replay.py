@@ -1,11 +1,8 @@
-"""Recover the events that came before their parents.
+"""Recover the events that came before their parents. Stop the consumers first.
 
-A consumer refuses a child whose parent has not arrived yet. A replay looks at the same messages without
-regard to their order: wave 1 admits those whose parents are all in the tables, and each later wave those
-whose parents were admitted before. Second keys are not checked.
-
-A row's wave is one more than the latest wave of its parents. So the topics are simply taken parents first,
-each once, and no loop over the waves is needed.
+A consumer refuses a child whose parent has not arrived yet. A replay looks at such messages again when the
+parents are there. The topics are taken parents first, each once, so no loop is needed. The rows that a replay
+admits are final: no late message has them judged again.
 """
 
 from __future__ import annotations
@@ -14,41 +11,52 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import skew_join
-from tillworks.schema import MESSAGE_SCHEMA, Outcome, Table
+from tillworks.schema import Outcome, Table
 from tillworks.session import concurrently
+from tillworks.sources import keys
 from tillworks.sources.scratch import Scratch
 from tillworks.sources.store import Batch, Store, Version, quarantine_part
-from tillworks.streaming import codec, lookups
-from tillworks.streaming.ledger import quarantine
+from tillworks.streaming import codec, constraints, ledger, lookups
 from tillworks.streaming.topics import EVENT_TOPICS, Topic, parents_first
 
-_REPORT_PART = "results/replay_waves"
-_REPORT_COLUMNS = "topic string, row_id string, arrival_no bigint, wave int"
-
 
 def replay_quarantine(store: Store, topics: Sequence[Topic] = EVENT_TOPICS) -> DataFrame:
-    """Replay the messages that the store's consumers refused for a missing parent."""
-    orphans = quarantine(store.current(), topics).where(F.col("outcome") == Outcome.MISSING_PARENT)
-    return replay(store, orphans.select(*MESSAGE_SCHEMA.names), topics)
+    """Retry, by the consumers' rules and in order of arrival, each message that was refused for a missing parent.
+
+    One whose id its table held before the replay is ignored, so that it cannot set a row back. Admitted messages
+    leave the quarantine, and the others stay with their new reason; a second replay changes nothing. Returns
+    ``arrival_no``, ``topic``, ``row_id`` and ``outcome`` of each retry.
+    """
+    spark, batch = store.spark, _begin(store, topics)
+    with Scratch(spark) as scratch:
+
+        def orphans_of(topic: Topic) -> DataFrame:
+            is_orphan = F.col("former.outcome") == Outcome.MISSING_PARENT
+            return scratch.keep(ledger.judged_messages(batch.base, topic).where(is_orphan))
+
+        orphans = concurrently(spark, orphans_of, topics)
+        verdicts = scratch.keep(_retried(orphans, batch.base, scratch))
+
+        def record(topic: Topic) -> DataFrame:
+            judged = ledger.with_verdicts(orphans[topic], verdicts)
+            ledger.record(batch, topic, judged.withColumn("is_final", F.col("outcome") == Outcome.INSERTED), scratch)
+            return judged.selectExpr("arrival_no", "topic", f"{topic.key} AS row_id", "outcome")
+
+        return _commit(batch, "retries", union_all(concurrently(spark, record, topics).values()))
 
 
 def replay(store: Store, messages: DataFrame, topics: Sequence[Topic] = EVENT_TOPICS) -> DataFrame:
-    """Offer, for each id that its table lacks, the earliest well-formed message. Stop the consumers first.
+    """Offer, for each id that its table lacks, the earliest well-formed message of a log, regardless of order.
 
-    Admitted rows are added to their tables and leave the quarantine; the others stay or go there with the
+    Wave 1 admits those whose parents are all in the tables, and each later wave those whose parents were admitted
+    before. Second keys are not checked. Admitted rows leave the quarantine; the others stay or go there with the
     foreign key that points nowhere. Returns ``topic``, ``row_id``, ``arrival_no`` and ``wave`` of each
     candidate, with a null wave if it can never be admitted.
     """
-    spark = store.spark
-    for table in {table for topic in topics for table in (topic.table, *topic.table.parents)}:
-        store.create_table(table)
-
-    batch = Batch(store)
-    batch.supersede([_REPORT_PART, *(quarantine_part(topic.name) for topic in topics)])
+    spark, batch = store.spark, _begin(store, topics)
     with Scratch(spark) as scratch:
         firsts = concurrently(spark, lambda topic: scratch.keep(codec.first_arrivals(messages, topic)), topics)
         placed: dict[Topic, DataFrame] = {}
@@ -58,43 +66,61 @@ def replay(store: Store, messages: DataFrame, topics: Sequence[Topic] = EVENT_TO
 
         for level in parents_first(topics, topics):
             placed.update(concurrently(spark, place, level))
-        concurrently(spark, lambda topic: _write(batch, topic, placed[topic], scratch), topics)
+        concurrently(spark, lambda topic: _write(batch, topic, placed[topic]), topics)
         waves = (placed[topic].selectExpr("topic", f"{topic.key} AS row_id", "arrival_no", "wave") for topic in topics)
-        batch.write(_REPORT_PART, union_all(waves))
+        return _commit(batch, "replay_waves", union_all(waves))
+
+
+def _retried(orphans: Mapping[Topic, DataFrame], tables: Version, scratch: Scratch) -> DataFrame:
+    """The verdicts if every row of the tables counts as a parent, and each topic has its turn after its parents."""
+    mentions = union_all(constraints.mentions_of(rows, topic, True) for topic, rows in orphans.items())
+    held = constraints.held_keys(mentions, tables, orphans, orphans).selectExpr("key", "bigint(NULL) AS held")
+    held = scratch.keep(held)
+    names = ", ".join(repr(topic.name) for level in parents_first(orphans, orphans) for topic in level)
+    turn = f"struct(array_position(array({names}), topic), arrival_no)"
+    verdicts = constraints.judge_all(mentions, held, orphans, scratch, turn)
 
-    report = batch.preview().read(_REPORT_PART, StructType.fromDDL(_REPORT_COLUMNS)).drop("batch_no")
-    batch.commit(report.agg(F.max("arrival_no")).first()[0])
-    return report
+    known = skew_join(mentions.where(F.col("rank") == constraints.ID_RANK), held, "key").select("arrival_no", "key")
+    ignored = F.when(F.isnotnull("key"), F.col("verdict").withField("outcome", F.lit(Outcome.IGNORED)))
+    return verdicts.join(known, "arrival_no", "left").withColumn("verdict", F.coalesce(ignored, "verdict"))
+
+
+def _begin(store: Store, topics: Sequence[Topic]) -> Batch:
+    for table in {table for topic in topics for table in (topic.table, *topic.table.parents)}:
+        store.create_table(table)
+    return Batch(store)
+
+
+def _commit(batch: Batch, name: str, report: DataFrame) -> DataFrame:
+    """Commit a replay together with its report, which replaces the last one, and return that as it was written."""
+    part = f"results/{name}"
+    batch.replace(part)
+    batch.write(part, report)
+    written = batch.preview().read(part, report.schema).drop("batch_no")
+    batch.commit(written.agg(F.max("arrival_no")).first()[0])
+    return written
 
 
 def _candidates(rows: DataFrame, table: Table, tables: Version, placed: Mapping[Topic, DataFrame]) -> DataFrame:
     """The rows with a new id, and their ``wave`` or else the ``field_name`` of their first missing parent."""
-    questions = [lookups.own_id(table), *lookups.parents(table)]
-    known = lookups.known_keys(questions, tables, mark="0")
+    questions = {"id": keys.id_key(table), **keys.parent_keys(table)}
+    asked = lookups.asked(rows, questions)
+    known = [tables.keys(one, asked, ids_only=True).withColumn("held", F.lit(0)) for one in {table, *table.parents}]
     known += [
-        lookups.ids(candidates.where("wave IS NOT NULL"), topic.table.name, mark="wave")
+        keys.listed(candidates.where("wave IS NOT NULL"), [keys.id_key(topic.table)], "wave AS held")
         for topic, candidates in placed.items()
         if topic.table in table.parents
     ]
     new = lookups.answer(rows, questions, known).where("NOT has_id")
     return new.withColumn("field_name", F.expr(lookups.first_missing_parent(table))).selectExpr(
-        *rows.columns, "field_name", "if(field_name IS NULL, coalesce(highest_mark, 0) + 1, NULL) AS wave"
+        *rows.columns, "field_name", "if(field_name IS NULL, coalesce(last_held, 0) + 1, NULL) AS wave"
     )
 
 
-def _write(batch: Batch, topic: Topic, candidates: DataFrame, scratch: Scratch) -> None:
-    admitted = candidates.where("wave IS NOT NULL").withColumn("outcome", F.lit(Outcome.INSERTED))
-    verdict = F.lit(Outcome.MISSING_PARENT)
-    orphans = candidates.where("wave IS NULL").withColumns({"outcome": verdict, "reason": verdict})
-    others = batch.base.quarantine(topic.name).join(candidates, "arrival_no", "left_anti")
-
-    if topic.table.mutable and batch.base.batches(quarantine_part(topic.name)):
-        # The later states of an admitted cart or order were refused for the same reason, and now follow it.
-        waiting = others.where(F.col("outcome") == verdict).select(*MESSAGE_SCHEMA.names)
-        later = skew_join(codec.decode(waiting, topic), admitted.select(topic.key), topic.key, "left_semi")
-        updates = scratch.keep(later.withColumn("outcome", F.lit(Outcome.UPDATED)))
-        admitted = admitted.unionByName(updates, allowMissingColumns=True)
-        others = others.join(updates, "arrival_no", "left_anti")
-
-    batch.write_changes(topic.table, admitted)
-    batch.write_quarantine(topic.name, orphans.unionByName(others, allowMissingColumns=True))
+def _write(batch: Batch, topic: Topic, candidates: DataFrame) -> None:
+    admitted = {"outcome": F.lit(Outcome.INSERTED), "is_final": F.lit(True)}
+    refused = dict.fromkeys(("outcome", "reason"), F.lit(Outcome.MISSING_PARENT))
+    if batch.base.folders(quarantine_part(topic.name)):
+        batch.release(topic.name, candidates)
+    batch.write_changes(topic.table, candidates.where("wave IS NOT NULL").withColumns(admitted))
+    batch.write_quarantine(topic.name, candidates.where("wave IS NULL").withColumns(refused), topic.table)

@@ -207,3 +207,16 @@ FROM ({first_arrivals(topics.SUPPORT_TICKETS)}) t
 LEFT JOIN ({first_arrivals(topics.TICKET_MESSAGES)}) m USING (ticket_id)
 GROUP BY ticket_id, priority, t.created_at
 """
+
+LANDED_LOG = f"""
+WITH records AS (
+    FROM broker_records WHERE topic IN {tuple(topic.name for topic in topics.EVENT_TOPICS)}
+    QUALIFY row_number() OVER (PARTITION BY topic, partition_no, offset_no ORDER BY batch_no, delivery_id) = 1
+), timed AS (
+    SELECT *, max(sent_at) OVER (PARTITION BY batch_no, topic, partition_no ORDER BY offset_no) AS latest FROM records
+)
+SELECT topic, partition_no, offset_no,
+       row_number() OVER (ORDER BY batch_no, latest, topic, partition_no, offset_no) AS log_position,
+       log_position AS arrival_no, sent_at AS arrived_at, try(decode(value)) AS payload
+FROM timed
+"""
