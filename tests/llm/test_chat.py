@@ -66,7 +66,7 @@ def test_control_strings_and_odd_rows_come_back_unchanged(spark):
     spoken = [(chance.choice(["user", "assistant", "system", "tool", nasty[n - 1]]), t) for n, t in enumerate(nasty)]
     long = prose(1, 50_000)
     rows = [(1, n, *turn) for n, turn in enumerate(spoken)] + [(3, 0, "system", "alone"), (None, 0, "assistant", long)]
-    rows += [(2, None, "user", "last"), (2, 1, "user", "b"), (2, 1, "user", "a"), (2, 1, "user", "a"), (2, 0, None, None)]
+    rows += [(2, None, "user", "last"), (2, 1, "user", "b"), *[(2, 1, "user", "a")] * 2, (2, 0, None, None)]
     found = windows_of(spark, rows)
 
     assert own_turns(found[1]) == spoken

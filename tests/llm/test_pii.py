@@ -68,8 +68,8 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers(spark):
 
 def test_odd_rows_are_redacted_with_built_in_functions(spark):
     long = f"{prose(1, 20_000)} {'a' * 200_000} {'1 ' * 100_000}{'9.' * 50_000} "
-    rows = [(1, None, None, None), (2, ""), (None, "😀 1.2.3.4@b.c, password=hunter2hunter2"), (4, "@ " + long + "x@y.z")]
-    docs = documents(spark, rows + [(3, "x@y.z!")] * 2)
+    rows = [(1, None, None, None), (2, ""), (None, "😀 1.2.3.4@b.c, password=hunter2hunter2")]
+    docs = documents(spark, rows + [(3, "x@y.z!")] * 2 + [(4, f"@ {long}x@y.z")])
     redacted = pii.redact_personal_data(docs, [pii.RULES[0], *pii.RULES[2:]], iterations=1).collect()
     expected = [None, "", "😀 <EMAIL>, password=<SECRET>", f"@ {long}<EMAIL>", "<EMAIL>!", "<EMAIL>!"]
     assert sorted((row.text for row in redacted), key=str) == sorted(expected, key=str)

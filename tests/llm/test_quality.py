@@ -62,7 +62,7 @@ def test_thresholds_follow_the_peers_even_of_a_dominant_source(spark, as_if_larg
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = [0.0] * 50 + np.random.default_rng(0).lognormal(0, 3, 950).tolist()
-    rows = literal_rows(spark, [(1, number % 7, value) for number, value in enumerate(values)], "a int, b int, x double")
+    rows = literal_rows(spark, [(1, n % 7, value) for n, value in enumerate(values)], "a int, b int, x double")
     merged = sketches.merge(sketches.sketch(rows, ["a", "b"], "x"), ["a"])
     ranks = {"low": 0.01, "median": 0.5, "top": 1.0}
     found = sketches.quantiles(merged, ["a"], ranks).first()

@@ -28,9 +28,10 @@ def test_the_permutation_mixes_well_at_any_size():
 
 
 def test_shard_and_slot_follow_from_the_row_number(spark, sample_folder):
-    texts = [doc["text"].encode() for doc in sorted(sample_table(sample_folder, "documents"), key=lambda d: d["doc_id"])]
+    docs = sorted(sample_table(sample_folder, "documents"), key=lambda doc: doc["doc_id"])
+    texts = [doc["text"].encode() for doc in docs]
     positions = Permutation(len(texts)).positions(np.arange(len(texts)))
-    expected = [(len(text) + 8, zlib.crc32(text), "rows", at % 24, at // 24, None) for text, at in zip(texts, positions)]
+    expected = [(len(text) + 8, zlib.crc32(text), "rows", n % 24, n // 24, None) for text, n in zip(texts, positions)]
     assert [tuple(row)[1:] for row in sorted(queries.shuffled_shards(spark, sample_folder).collect())] == expected
 
 

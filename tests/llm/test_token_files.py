@@ -64,7 +64,7 @@ def test_the_sample_is_read_back_in_order_of_its_ids(spark, sample_folder):
 @pytest.mark.parametrize(("name", "by_words"), [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows_survive_small_blocks(spark, tmp_path, name, by_words):
     tokenizer, path, chance = load(name), str(tmp_path / "tokens"), random.Random(0)
-    pieces = [" ", "\n", "\t", "\x0b", "\x1c", "\x00", " ", "́", "e", "ΟΣ", "İ", "'s", "<|endoftext|>", "😀", "42"]
+    pieces = [*" \n\t\x0b\x1c\x00 ́eİ😀", "ΟΣ", "'s", "<|endoftext|>", "42"]
     texts = [None, "", "  ", prose(1, 30_000), *("".join(chance.choices(pieces, k=20)) for _ in range(200))]
     rows = [*enumerate(texts, start=-3), (900, "twice"), (900, "twice"), (None, "no id")]
     tokens = tokenize(documents(spark, chance.sample(rows, len(rows))), tokenizer, 1, by_words)
@@ -81,4 +81,4 @@ def test_odd_rows_survive_small_blocks(spark, tmp_path, name, by_words):
 def test_no_documents_give_files_without_blocks(spark, tmp_path):
     tokenizer, path = load(), str(tmp_path / "tokens")
     token_files.write_token_files(tokenize(documents(spark, []), tokenizer, 1), path, tokenizer.get_vocab_size())
-    assert token_files.read_documents(spark, path).collect() == token_files.read_range(spark, path, 0, 9).collect() == []
+    assert token_files.read_documents(spark, path).isEmpty() and token_files.read_range(spark, path, 0, 9).isEmpty()
