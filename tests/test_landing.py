@@ -31,7 +31,7 @@ def test_repeats_and_a_crash_change_nothing_and_no_password_is_written(spark, tm
 
     first = [(1, 0, "carts", 0, 7, at(9), b"\xef\xbb\xbf{}"), (2, 0, "carts", 0, 8, at(1), b"\xff")]
     first += [(3, 0, "carts", 1, 2**40, at(5), b""), (4, 0, "users", 0, 1, at(0), b"hunter2")]
-    expected = [(1, ""), (2, "﻿{}"), (3, None)]
+    expected = [(1, ""), (2, "\ufeff{}"), (3, None)]
     assert land(*first, *first) == expected
 
     # As if the stream had crashed after writing the batch, before it could note that.
