@@ -79,10 +79,10 @@ def fit_tastes(viewings: DataFrame, products: DataFrame, scratch: Scratch) -> tu
     return _totals(evidence, _TRAIL).selectExpr(*_TRAIL, "count AS length", best), probabilities
 
 
-def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``count`` and the sums ``per_taste``. As whole millionths, they add up alike in any order."""
+def _totals(rows: DataFrame, keys: Sequence[str], viewings: str = "count(*)") -> DataFrame:
+    """The ``count`` of viewings and the sums ``per_taste``. As whole millionths, they add up alike in any order."""
     sums = ", ".join(f"sum(bigint(per_taste[{taste}] * 1e6)) / 1e6" for taste in range(TASTES))
-    return rows.groupBy(*keys).agg(F.count("*").alias("count"), F.expr(f"array({sums})").alias("per_taste"))
+    return rows.groupBy(*keys).agg(F.expr(viewings).alias("count"), F.expr(f"array({sums})").alias("per_taste"))
 
 
 def _softmax(logs: str) -> Column:
@@ -94,7 +94,7 @@ def _softmax(logs: str) -> Column:
 
 
 def _smoothed(counts: DataFrame) -> DataFrame:
-    totals = _totals(counts, ["category_id"]).toDF("category_id", "total", "total_per_taste")
+    totals = _totals(counts, ["category_id"], "sum(count)").toDF("category_id", "total", "total_per_taste")
     prior = PRIOR_VIEWINGS * F.col("count") / F.col("total")
     smoothed = F.zip_with("per_taste", "total_per_taste", lambda own, total: (own + prior) / (total + PRIOR_VIEWINGS))
     return skew_join(counts, totals, "category_id").select("category_id", "product_id", smoothed.alias("per_taste"))
