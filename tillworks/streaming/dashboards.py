@@ -25,7 +25,7 @@ AGENT = "Support Agent"
 
 def _accumulate(previous: Previous, deltas: DataFrame, key: str) -> DataFrame:
     """The new totals of the keys that have deltas. All columns but the key are summed."""
-    sums = [F.sum(name).alias(name) for name in previous.columns if name != key]
+    sums = [F.sum(name).alias(name) for name in deltas.columns if name != key]
     per_key = deltas.groupBy(key).agg(*sums)
     return previous(per_key).unionByName(per_key).groupBy(key).agg(*sums)
 
