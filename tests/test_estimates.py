@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.helpers.results import assert_same_rows, rows_of, sql_on
+from tests.helpers.results import rows_of, sql_on
 from tests.helpers.tables import read_shop, write_shop
 from tillworks.insights import queries as insights
 from tillworks.insights import sql

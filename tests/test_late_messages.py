@@ -1,6 +1,5 @@
 """A late message costs only the keys that it touches, and no committed row is lost."""
 
-import random
 import re
 
 import pyarrow.parquet as pq
