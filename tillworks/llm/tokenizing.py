@@ -17,7 +17,7 @@ from tillworks.llm.columns import text_or_empty
 
 _BYTES_AT_ONCE = 1 << 22
 _WORDS_PER_CALL = 256
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 1 << 26
 
 
 def id_type(vocabulary_size: int) -> np.dtype:
@@ -30,17 +30,19 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int, by_words: bool
 
     A null or empty text gives just the end id. Repeated rows and null ids are passed through.
 
-    Set ``by_words`` for a tokenizer that drops white space and never looks across it. A task then encodes each
+    Set ``by_words`` for a tokenizer that drops white space and never looks across it. A worker then encodes each
     distinct word once, which gives the same ids several times as fast.
     """
     if not 0 <= end_id < tokenizer.get_vocab_size():
         raise ValueError(f"the end id {end_id} is not in the vocabulary")
     packing = id_type(tokenizer.get_vocab_size())
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    # A worker loads a broadcast once, so its encoder is kept there for the tasks that follow.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_words else _TextEncoder)(definition.value)
-        end = np.array(end_id, packing).tobytes()
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = (_WordEncoder if by_words else _TextEncoder)(shared.value["definition"])
+        encoder, end = shared.value["encoder"], np.array(end_id, packing).tobytes()
         for batch in by_text_size(batches, _BYTES_AT_ONCE):
             packed = [ids.astype(packing).tobytes() + end for ids in encoder.encode(batch["text"])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(packed, pa.binary())})
@@ -74,12 +76,14 @@ class _WordEncoder(_TextEncoder):
         return np.split(ids.values.to_numpy(), ids.offsets.take(split.offsets).to_numpy()[1:-1])
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        found = pc.index_in(words, self._words)
-        new = words.filter(found.is_null())
-        places = found.fill_null(-1).to_numpy().copy()
+        # The smaller side is the one to hash.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         ids = pa.concat_arrays([self._ids, *map(self._encode_words, batched(strings(new), _WORDS_PER_CALL))])
-        if len(self._words) < _REMEMBERED_WORDS:
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return ids.take(places)
 
