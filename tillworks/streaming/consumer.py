@@ -168,7 +168,8 @@ class Consumer:
         """Leave out the messages on record. Skipping takes those again at which a topic stopped, and so frees it."""
         in_span = F.col("arrival_no").between(_first(spans), max(span.last for span in spans.values()))
         delivered = union_all(rows.select("arrival_no") for rows in pending.values())
-        known = scratch.keep(ledger.outcomes(version, spans).where(in_span).join(delivered, "arrival_no", "left_semi"))
+        # A semi join would be pushed into every branch of the ledger, and read the whole batch for each.
+        known = scratch.keep(ledger.outcomes(version, spans).where(in_span).join(delivered, "arrival_no"))
         if known.isEmpty():
             return pending
         former = known.select("arrival_no", ledger.verdict(F.lit(None), F.lit(None)).alias("former"))
