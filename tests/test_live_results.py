@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers.results import assert_same_rows, rows_of, sql_on
 from tests.helpers.tables import LOG, frame, message, read_shop, uid, write_shop
+from tillworks.operators.frames import literal_rows
 from tillworks.operators.joins import skew_join
 from tillworks.plans.compaction import compact
-from tillworks.sources.store import Store
+from tillworks.sources.store import Batch, Store
 from tillworks.streaming import dashboards, sql
 from tillworks.streaming.consumer import Consumer
 from tillworks.streaming.dashboards import LIVE_RESULTS, HourlyRevenue, LowStockAlerts
@@ -82,3 +83,14 @@ def test_the_messages_of_a_very_busy_ticket_are_spread(spark, tmp_path, as_if_la
     consumer = Consumer(Store(spark, tmp_path), result.topics, results=[result])
     version = consumer.load(frame(spark, LOG, tickets + replies))
     assert shares[0] < 0.25 and max(rows_of(result.read(version), "message_count")) == (1000,)
+
+
+def test_only_the_touched_keys_of_earlier_batches_are_merged(spark, store):
+    result = LIVE_RESULTS["conversion_funnel"]
+    for views in (1, 2):
+        batch = Batch(store)
+        batch.write(result.part, literal_rows(spark, [("touched", views, 0, 0), ("idle", views, 0, 0)], result.columns))
+        batch.commit()
+    previous = result.latest_rows(store.current(), literal_rows(spark, [("touched",)], "product_id string"))
+    plan = previous._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(previous) == [("touched", 2, 0, 0)] and plan.index("Aggregate") < plan.index("LeftSemi")

@@ -19,14 +19,9 @@ def asked(rows: DataFrame, questions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("arrival_no", f"stack({len(questions)}, {listed}) AS (question, key)").dropna(subset="key")
 
 
-def answer(
-    rows: DataFrame, questions: Mapping[str, str], known: Sequence[DataFrame], counts_if: str = "true"
-) -> DataFrame:
-    """Add to each message ``has_<question>``, and the greatest ``held`` of the keys that it found, ``last_held``.
-
-    A known key only counts where ``counts_if`` holds, a condition on its ``held`` and the message's ``arrival_no``.
-    """
-    hits = skew_join(asked(rows, questions), union_all(known), "key").where(counts_if)
+def answer(rows: DataFrame, questions: Mapping[str, str], known: Sequence[DataFrame]) -> DataFrame:
+    """Add to each message ``has_<question>``, and the greatest ``held`` of the keys that it found, ``last_held``."""
+    hits = skew_join(asked(rows, questions), union_all(known), "key")
     flags = {f"has_{name}": f"bool_or(question = '{name}')" for name in questions}
     found = hits.groupBy("arrival_no").agg(
         F.max("held").alias("last_held"), *(F.expr(f"{flag} AS {name}") for name, flag in flags.items())
