@@ -90,7 +90,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, whole, once for each epoch in which the mix takes at least half of their words."""
     identity = F.struct("key", "origin").alias("identity")
     uses = mix.pieces.groupBy(identity, "row_id", "epoch", "size").agg(F.sum("n_words").alias("taken"))
-    return unpacked(skew_join(stored(uses.where("2 * taken >= size")), _distinct_rows(docs), "identity"))
+    return unpacked(_with_rows(stored(uses.where("2 * taken >= size")), docs))
 
 
 def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -107,7 +107,7 @@ def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
         return F.transform("cuts", one)
 
     spaced = F.regexp_extract_all("row.text", F.lit(rf"\s*{WORD}\s*"), 0)
-    joined = skew_join(cuts, _distinct_rows(docs.select("doc_id", "source", "text")), "identity")
+    joined = _with_rows(cuts, docs.select("doc_id", "source", "text"))
     texts = joined.select("row.source", F.inline(let(spaced, cut)))
     in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))["text"]
     return texts.groupBy("slot", "source").agg(in_order.alias("texts"))
@@ -198,6 +198,8 @@ def _section_count(rows: str) -> Column:
     return F.ceil(F.col(rows) / F.greatest(F.sqrt(rows), F.lit(_ROWS_PER_SECTION)))
 
 
-def _distinct_rows(docs: DataFrame) -> DataFrame:
+def _with_rows(uses: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add one ``row`` for each ``identity``. With keys of exactly one type, the texts are shuffled only once."""
     identity = F.struct(document_key().alias("key"), F.struct("source").alias("origin"))
-    return packed(docs, identity=identity).dropDuplicates(["identity"])
+    rows = packed(docs, identity=identity.cast(uses.schema["identity"].dataType))
+    return skew_join(uses, rows.dropDuplicates(["identity"]), "identity")

@@ -70,7 +70,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     """The document with the smallest id of each group, with all its columns, once even if its row is repeated."""
     groups = group_fingerprints(stored(fingerprints(docs, shingle_words)), radius)
     keepers = groups.where("key.doc_id <=> component_id").groupBy("root").agg(F.min("key").alias("key"))
-    return unpacked(packed(docs, key=document_key()).join(keepers, "key", "left_semi").dropDuplicates(["key"]))
+    # Left to Spark, this cast would come inside the join, whose partitioning could then not be used again.
+    rows = packed(docs, key=document_key().cast(keepers.schema["key"].dataType))
+    return unpacked(rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]))
 
 
 def group_fingerprints(prints: DataFrame, radius: int = RADIUS, tile_size: int = TILE_SIZE) -> DataFrame:
