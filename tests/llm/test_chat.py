@@ -49,6 +49,7 @@ def test_windows_cover_each_turn_once_within_the_budget(spark):
         assert own_turns(windows) == turns
         assert [text for window in windows for text in window.masked] == [t for role, t in turns if role == "assistant"]
         assert len(windows) == 1 or cost(turns) + 1 > 100
+        assert [window for window in windows if window.is_last] == windows[-1:]
         for window in windows:
             shown, own = list(map(tuple, window.turns)), own_turns([window])
             history = shown[len(system) : window.n_repeated]
@@ -85,6 +86,20 @@ def test_the_template_escapes_control_strings_with_built_in_functions(spark):
     assert not re.search("Python|Arrow|Pandas", windows._jdf.queryExecution().executedPlan().toString())
 
 
+def test_windows_do_not_depend_on_gaps_between_turn_numbers(spark):
+    turns = [("system", "rules"), *((("user", "assistant")[n % 2], "x" * (n * 7 % 40)) for n in range(60))]
+    rows = [(gap, gap * n, *turn) for gap in (1, 300, 5000) for n, turn in enumerate(turns)]
+    found = windows_of(spark, rows, budget=100, history=30)
+    close, apart, far_apart = ([window[1:] for window in found[gap]] for gap in (1, 300, 5000))
+    assert len(close) > 10 and close == apart == far_apart
+
+
+def test_only_the_cells_of_long_conversations_are_shuffled(spark, as_if_large):
+    windows = chat.format_conversations(literal_rows(spark, [(n, 0, "user", "hello") for n in range(20)], COLUMNS))
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(.*cell", plan)) == 1
+
+
 def test_no_turns_give_no_windows_and_the_history_must_fit(spark):
     assert not windows_of(spark, [])
     with pytest.raises(ValueError):

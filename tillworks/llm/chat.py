@@ -3,6 +3,9 @@
 Prefix sums of the turns' tokens lay a conversation on a grid, and the turns that start in one cell form a window.
 A window opens with the conversation's system turn and repeats the last turns before its own. Only its own
 assistant turns are under the mask, so each is trained on once. No step holds more of a conversation than a cell.
+
+Turns are shuffled once, by conversation and section of turn numbers. Only the turns of a conversation that has
+several sections are shuffled again, because its cells may reach across them.
 """
 
 from __future__ import annotations
@@ -59,7 +62,8 @@ def format_conversations(
 
     A window has ``conv_id``; ``position``, the tokens of the conversation before its first own turn; the
     formatted ``text``; ``loss_spans`` in code points, end exclusive; ``n_repeated``, the leading turns that are
-    only context; and ``n_tokens``. ``tokens`` counts a turn's text and defaults to :func:`estimated_tokens`.
+    only context; ``n_tokens``; and ``is_last``, if it ends its conversation. ``tokens`` counts a turn's text and
+    defaults to :func:`estimated_tokens`.
 
     A window repeats at most ``history`` tokens besides the system turn, which is a conversation's first turn if
     that has the role. Turns are never cut: one that cannot fit is alone in a window marked ``over_budget``.
@@ -83,18 +87,20 @@ def format_conversations(
     # One turn of each cell is enough to carry the system turn there.
     closes_cell = (F.col("cell") == cell(start)) & ((cell(end) > cell(start)) | (end == F.col("total")))
     sent = placed.withColumn("cell", F.explode(F.sequence(cell(start), cell(start + reach)))).select(
-        "conv_id",
+        "piece",
+        "n_sections",
         "cell",
+        "total",
         room.alias("room"),
         reach.alias("reach"),
         F.when(closes_cell, F.col("system")).alias("system"),
         F.when(~is_system_turn, _turn(own=F.col("cell") == cell(start))).alias("turn"),
     )
-    cells = sent.groupBy("conv_id", "cell", "room", "reach").agg(
-        F.sort_array(F.collect_list("turn")).alias("turns"), F.collect_list("system").alias("system")
-    )
+    spread = sent.where("n_sections > 1").withColumn("piece", F.struct("piece.conv_id"))
+    cells = _cells(sent.where("n_sections = 1")).unionByName(_cells(spread))
     spans = cells.withColumn("span", F.explode(let(F.filter("turns", lambda turn: turn["own"]), _spans)))
-    windows = spans.select("conv_id", F.inline(F.array(let(_window_turns(), _rendered))))
+    is_last = (F.col("span.end") == F.col("total")).alias("is_last")
+    windows = spans.select("conv_id", F.inline(F.array(let(_window_turns(), _rendered))), is_last)
     return windows.withColumn("over_budget", F.col("n_tokens") > budget)
 
 
@@ -139,6 +145,7 @@ def _with_prefix_sums(turns: DataFrame) -> DataFrame:
         "piece",
         (F.sum("tokens").over(in_order) - F.col("tokens")).alias("shift"),
         F.sum("tokens").over(whole).alias("total"),
+        F.count("*").over(whole).alias("n_sections"),
         F.when(first["role"] == "system", first).alias("system"),
     )
 
@@ -150,6 +157,14 @@ def _with_prefix_sums(turns: DataFrame) -> DataFrame:
     return joined.withColumns({"conv_id": F.col("piece.conv_id"), **sums})
 
 
+def _cells(sent: DataFrame) -> DataFrame:
+    """Gather each cell's turns. Rows that still lie together by ``piece`` are not moved for it."""
+    cells = sent.groupBy("piece", "cell", "total", "room", "reach").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"), F.collect_list("system").alias("system")
+    )
+    return cells.withColumn("conv_id", F.col("piece.conv_id")).drop("piece")
+
+
 def _turn(own: Column) -> Column:
     return F.struct("start", "tokens", "role", "text", own.alias("own"))
 
