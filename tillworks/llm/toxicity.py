@@ -13,9 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillworks.llm.arrays import by_text_size, code_points, list_array, strings
 from tillworks.llm.columns import text_or_empty
@@ -130,17 +131,18 @@ def _telling_ngrams(counts: DataFrame, max_features: int) -> tuple[np.ndarray, n
 
 
 def _scaled_features(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    """Each example's ``label`` and sparse ``features``, built in Arrow so that a task needs only one Python worker."""
+    field_names = VectorUDT.sqlType().names
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, rows, features, rates in _rates(batches, ngrams):
             lengths = np.bincount(rows, minlength=len(batch))
-            indices, values = features.astype(np.int32), ratios[features] * rates
-            lists = {"indices": list_array(indices, lengths), "values": list_array(values, lengths)}
-            yield pa.record_batch({"label": batch["label"], **lists})
-
-    size = len(ngrams)
-    vector = F.udf(lambda indices, values: SparseVector(size, indices, values), VectorUDT())
-    sparse = examples.mapInArrow(extract, "label int, indices array<int>, values array<double>")
-    return sparse.select("label", vector("indices", "values").alias("features"))
+            sparse_kind, sizes = np.zeros(len(batch), np.int8), np.full(len(batch), len(ngrams), np.int32)
+            lists = (list_array(part, lengths) for part in (features.astype(np.int32), ratios[features] * rates))
+            vectors = pa.StructArray.from_arrays([sparse_kind, sizes, *lists], field_names)
+            yield pa.record_batch({"label": batch["label"], "features": vectors})
+
+    return examples.mapInArrow(extract, StructType().add("label", "integer").add("features", VectorUDT()))
 
 
 def _fit(examples: DataFrame) -> tuple[np.ndarray, float]:
