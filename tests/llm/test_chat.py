@@ -100,6 +100,14 @@ def test_only_the_cells_of_long_conversations_are_shuffled(spark, as_if_large):
     assert len(re.findall(r"Exchange hashpartitioning\(.*cell", plan)) == 1
 
 
+def test_short_conversations_are_aggregated_without_another_shuffle(spark, as_if_large):
+    turns = literal_rows(spark, [(n, 0, "user", "hello") for n in range(20)], COLUMNS)
+    short, _ = chat.short_and_long_conversations(turns)
+    summed = short.groupBy("piece").agg(F.sum(F.length("text")))
+    before, after = (df._jdf.queryExecution().executedPlan().toString().count("Exchange") for df in (short, summed))
+    assert before == after
+
+
 def test_no_turns_give_no_windows_and_the_history_must_fit(spark):
     assert not windows_of(spark, [])
     with pytest.raises(ValueError):

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import count_matches, let, quotient, text_or_empty
+from tillworks.operators.frames import union_all
 
 BUDGET = 1024
 HISTORY = 256
@@ -71,6 +72,17 @@ def format_conversations(
     Null texts and roles are empty ones. Null turn numbers come last, ties are ordered by role and text, and a
     repeated row is a repeated turn. Rows without ``conv_id`` form one conversation. Other columns are ignored.
     """
+    return union_all(some.drop("piece") for some in short_and_long_conversations(turns, budget, history, tokens))
+
+
+def short_and_long_conversations(
+    turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, tokens: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The windows of :func:`format_conversations` for the conversations of one section, and for those of several.
+
+    A further column, ``piece``, stands for the conversation. The first frame is still partitioned by it, which
+    Spark would forget in a union, so it can be aggregated per conversation without moving the texts again.
+    """
     if not 0 <= history < budget:
         raise ValueError("the history must be shorter than the budget")
     placed = _with_prefix_sums(_measured(turns, tokens))
@@ -97,11 +109,7 @@ def format_conversations(
         F.when(~is_system_turn, _turn(own=F.col("cell") == cell(start))).alias("turn"),
     )
     spread = sent.where("n_sections > 1").withColumn("piece", F.struct("piece.conv_id"))
-    cells = _cells(sent.where("n_sections = 1")).unionByName(_cells(spread))
-    spans = cells.withColumn("span", F.explode(let(F.filter("turns", lambda turn: turn["own"]), _spans)))
-    is_last = (F.col("span.end") == F.col("total")).alias("is_last")
-    windows = spans.select("conv_id", F.inline(F.array(let(_window_turns(), _rendered))), is_last)
-    return windows.withColumn("over_budget", F.col("n_tokens") > budget)
+    return _windows(sent.where("n_sections = 1"), budget), _windows(spread, budget)
 
 
 def parse_turns(text: Column) -> Column:
@@ -157,12 +165,15 @@ def _with_prefix_sums(turns: DataFrame) -> DataFrame:
     return joined.withColumns({"conv_id": F.col("piece.conv_id"), **sums})
 
 
-def _cells(sent: DataFrame) -> DataFrame:
-    """Gather each cell's turns. Rows that still lie together by ``piece`` are not moved for it."""
+def _windows(sent: DataFrame, budget: int) -> DataFrame:
+    """Gather each cell's turns and render them. Rows that still lie together by ``piece`` are not moved for it."""
     cells = sent.groupBy("piece", "cell", "total", "room", "reach").agg(
         F.sort_array(F.collect_list("turn")).alias("turns"), F.collect_list("system").alias("system")
     )
-    return cells.withColumn("conv_id", F.col("piece.conv_id")).drop("piece")
+    spans = cells.withColumn("span", F.explode(let(F.filter("turns", lambda turn: turn["own"]), _spans)))
+    is_last = (F.col("span.end") == F.col("total")).alias("is_last")
+    windows = spans.select("piece", "piece.conv_id", F.inline(F.array(let(_window_turns(), _rendered))), is_last)
+    return windows.withColumn("over_budget", F.col("n_tokens") > budget)
 
 
 def _turn(own: Column) -> Column:
