@@ -69,6 +69,23 @@ def test_a_much_copied_item_goes_and_odd_clean_rows_stay(spark, as_if_large):
     assert keeps_extra_columns(rows[0])
 
 
+def test_a_passage_of_many_items_and_many_documents_does_not_pair_them_all(spark, as_if_large, monkeypatch):
+    matches, align = [], decontamination._consistent_alignments
+
+    def counted(rows):
+        matches.append(rows.count())
+        return align(rows)
+
+    monkeypatch.setattr(decontamination, "_consistent_alignments", counted)
+    shared = prose(0, 13)
+    items = [(n, f"{shared} {prose(1000 + n, 12)}") for n in range(150)]
+    texts = [(n, f"{prose(n, n)} {shared} so {prose(2000 + n, 5)}") for n in range(1, 300)] + [(300, items[7][1])]
+    flags = decontamination.flag_contaminated(documents(spark, texts), benchmark(spark, items))
+    found = {row.doc_id: (row.n_items, row.item_id, row.matched_words) for row in flags.collect()}
+    assert found == {**dict.fromkeys(range(1, 300), (150, 0, 13)), 300: (150, 7, 25)}
+    assert sum(matches) < len(items) * len(texts) / 10
+
+
 def test_empty_tables_flag_nothing(spark):
     flags = decontamination.flag_contaminated(documents(spark, [(1, ORIGINAL)]), benchmark(spark, []))
     assert [row.contaminated for row in flags.collect()] == [False]

@@ -6,7 +6,8 @@ repeats, the document must repeat, and two names must not become one. Windows of
 alongside, because a change of case hides the names.
 
 A Bloom filter of bounded size keeps the windows that cannot match out of the join. The benchmark itself is never
-collected, and may have any size.
+collected, and may have any size. Documents that hit the same windows at the same distances have the same *trace*,
+which is judged once. So an instruction that many items and many documents share does not pair them all up.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm import templates
@@ -23,7 +24,7 @@ from tillworks.llm.arrays import by_text_size, list_array, strings
 from tillworks.llm.columns import document_key, text_or_empty
 from tillworks.llm.frames import packed, stored, unpacked
 from tillworks.llm.templates import Canonicaliser, Tokens
-from tillworks.operators.joins import many_to_many_join
+from tillworks.operators.joins import many_to_many_join, skew_join
 from tillworks.sources.scratch import Scratch
 
 WINDOW = 8
@@ -35,6 +36,7 @@ MAX_FILTER_WORDS = 1 << 22
 
 _FILTER_BIT_SHIFTS = (46, 52, 58)
 _BYTES_AT_ONCE = 1 << 17
+_WINDOW_KEY = ("hash", "is_template")
 _WINDOW_COLUMNS = "hash long, is_template boolean, position long, slots array<long>"
 
 
@@ -54,16 +56,18 @@ def find_contamination(
     items = benchmark.groupBy(text_or_empty().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
     with Scratch(docs.sparkSession) as scratch:
         wanted = scratch.keep(_item_windows(items, window))
-        met = scratch.keep(_document_windows(docs, wanted).distinct())
-        matches = many_to_many_join(met, wanted, ["hash", "is_template"])
+        passed = scratch.keep(_document_windows(docs, wanted).distinct())
+        hits = scratch.keep(_with_traces(skew_join(passed, wanted.select(*_WINDOW_KEY).distinct(), _WINDOW_KEY)))
+        matches = many_to_many_join(scratch.keep(hits.drop("key").distinct()), wanted, _WINDOW_KEY)
 
-        evidence = _consistent_alignments(matches).groupBy("key", "item", "n_words")
+        evidence = _consistent_alignments(matches).groupBy("trace", "item", "n_words")
         covered = evidence.agg(F.size(F.collect_set("word")).alias("matched"), F.bool_or("changed").alias("changed"))
         coverage = F.col("matched") / F.col("n_words")
         leaks = covered.where((F.col("matched") >= min_words) | (coverage >= min_coverage))
 
         best = F.min(F.struct((-coverage).alias("rank"), "item.item_id", "matched", "changed"))
-        per_document = leaks.groupBy("key").agg(best.alias("best"), F.count("*").alias("n_items"))
+        per_trace = scratch.keep(leaks.groupBy("trace").agg(best.alias("best"), F.count("*").alias("n_items")))
+        per_document = skew_join(hits.select("key", "trace").distinct(), per_trace, "trace")
         details = ("bigint(best.matched) AS matched_words", "-best.rank AS coverage", "best.changed AS reparameterised")
         return stored(per_document.selectExpr("key", "n_items", "best.item_id", *details))
 
@@ -135,6 +139,18 @@ def _document_windows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, f"{_WINDOW_COLUMNS}, key struct<doc_id: long, digest: long>")
 
 
+def _with_traces(hits: DataFrame) -> DataFrame:
+    """Count positions from a document's first hit in each form, and add a 128-bit digest of its hits, ``trace``."""
+    document = Window.partitionBy("key")
+    in_template, in_words = (
+        F.min(F.when(F.col("is_template") == form, F.col("position"))).over(document) for form in (True, False)
+    )
+    first = F.when(F.col("is_template"), in_template).otherwise(in_words)
+    halves = (F.xxhash64(F.lit(half), *_WINDOW_KEY, "position", "slots") for half in range(2))
+    trace = F.array(*(F.bit_xor(half).over(document) for half in halves))
+    return hits.withColumn("position", F.col("position") - first).withColumn("trace", trace)
+
+
 def _consistent_alignments(matches: DataFrame) -> DataFrame:
     """Each ``word`` of an item that a consistent alignment covers. No alignment is larger than its item."""
 
@@ -145,7 +161,7 @@ def _consistent_alignments(matches: DataFrame) -> DataFrame:
         return F.size(F.array_distinct(values))
 
     offset = F.col("position") - F.col("item_position")
-    alignments = matches.groupBy("key", "item", "n_words", "is_template", offset).agg(
+    alignments = matches.groupBy("trace", "item", "n_words", "is_template", offset).agg(
         union(F.arrays_zip("kinds", "item_slots", "slots")).alias("bindings"),
         union(F.sequence("first_word", F.col("end_word") - 1)).alias("words"),
     )
@@ -153,7 +169,7 @@ def _consistent_alignments(matches: DataFrame) -> DataFrame:
     one_value_each = count(F.col("bindings.item_slots")) == F.size("bindings")
     changed = F.exists("bindings", lambda binding: binding["item_slots"] != binding["slots"])
     consistent = alignments.where(one_value_each & (count(names["slots"]) == F.size(names)))
-    return consistent.select("key", "item", "n_words", changed.alias("changed"), F.explode("words").alias("word"))
+    return consistent.select("trace", "item", "n_words", changed.alias("changed"), F.explode("words").alias("word"))
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
