@@ -29,7 +29,7 @@ def code_points(texts: list[str], separator: str) -> tuple[np.ndarray, np.ndarra
 
 def strings(column: pa.Array) -> list[str]:
     """A text column without nulls as Python strings; bytes that are not UTF-8 become replacement characters."""
-    return [text.decode(errors="replace") for text in column.cast(pa.large_binary()).to_pylist()]
+    return [text.decode(errors="replace") for text in column.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,8 @@ class _WordEncoder(_TextEncoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._packing = id_type(self._tokenizer.get_vocab_size())
+        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self._packing)))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -88,6 +90,9 @@ class _WordEncoder(_TextEncoder):
         return ids.take(places)
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        return list_array(np.array(encoding.ids, np.uint32), lengths)
+        """One joined text passes the tokenizer faster than its words one by one; offsets tell them apart again."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        next_starts = np.cumsum(np.fromiter(map(len, words), np.intp) + 1)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.intp)
+        lengths = np.bincount(np.searchsorted(next_starts, token_starts, "right"), minlength=len(words))
+        return list_array(np.array(encoding.ids, self._packing), lengths)
