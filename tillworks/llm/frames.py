@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tillworks.sources.scratch import Scratch
 
 # Ranges are hashed to partitions, so each partition needs several of them for the load to even out.
 RANGES_PER_PARTITION = 8
+# The rows of one very frequent value are cut by this many leading bits of a hash.
+_TIE_BITS = 12
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -35,16 +38,17 @@ def range_number(df: DataFrame, key: str) -> Column:
 
     The bounds become part of the plan, so every reader and every retried task agrees on them.
     """
-    count = RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    shares = F.expr(f"array({', '.join(f'{number / count}D' for number in range(count))})")
-    bounds = sorted(set(df.agg(F.percentile_approx(key, shares, 10 * count)).first()[0] or [0]))
-    table = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})")
-    strides = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
+    return _range_among(_quantiles(df, key), key)
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(table, found + stride - 1) <= F.col(key), found + stride).otherwise(found)
 
-    return F.when(F.col(key).isNull(), len(bounds) + 1).otherwise(F.aggregate(strides, F.lit(0), advance))
+def balanced_section(df: DataFrame, key: str, tie_hash: Column) -> Column:
+    """Like :func:`range_number`, in order of ``key`` and then a 64-bit hash, which cuts nulls and hot values too."""
+    quantiles = _quantiles(df, key)
+    hot = sorted({value for value, following in pairwise(quantiles) if value == following})
+    is_cut = F.col(key).isNull() | F.col(key).isin(hot)
+    # A hot value is the first of its range, so the rest of the range comes after all its pieces.
+    piece = F.when(is_cut, F.shiftright(tie_hash, 64 - _TIE_BITS)).otherwise(1 << _TIE_BITS)
+    return F.struct(_range_among(quantiles, key).alias("range"), piece.alias("piece"))
 
 
 def with_offset(
@@ -66,3 +70,20 @@ def with_offset(
     within = cut.withColumn("_within", F.sum(amount).over(before.partitionBy("_piece").orderBy(*order)))
     offset = F.zeroifnull("_shift") + F.zeroifnull("_within")
     return within.join(shifts, "_piece").select(*df.columns, offset.alias(name))
+
+
+def _quantiles(df: DataFrame, key: str) -> list[int]:
+    count = RANGES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    shares = F.expr(f"array({', '.join(f'{number / count}D' for number in range(count))})")
+    return df.agg(F.percentile_approx(key, shares, 10 * count)).first()[0] or [0]
+
+
+def _range_among(quantiles: list[int], key: str) -> Column:
+    bounds = sorted(set(quantiles))
+    table = F.expr(f"array({', '.join(f'{bound}L' for bound in bounds)})")
+    strides = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(table, found + stride - 1) <= F.col(key), found + stride).otherwise(found)
+
+    return F.when(F.col(key).isNull(), len(bounds) + 1).otherwise(F.aggregate(strides, F.lit(0), advance))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import scramble
 from tillworks.llm.columns import quotient
-from tillworks.llm.frames import packed, range_number, unpacked, with_offset
+from tillworks.llm.frames import balanced_section, packed, unpacked, with_offset
 
 FEISTEL_STEPS = 8
 
@@ -71,9 +71,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
         raise ValueError("there must be at least one shard")
     rows = packed(docs, doc_id=F.col("doc_id").cast("long"))
     content = F.xxhash64(F.to_json("row"))
-    # Rows without an id have no range to be cut by, so their content cuts them.
-    section = F.struct(range_number(rows, "doc_id"), F.when(F.col("doc_id").isNull(), F.shiftright(content, 52)))
-    numbered = with_offset(rows, "number", F.lit(1), section, ["doc_id", content])
+    numbered = with_offset(rows, "number", F.lit(1), balanced_section(rows, "doc_id", content), ["doc_id", content])
     permutation = Permutation(docs.count(), seed)
 
     @F.arrow_udf("long")
