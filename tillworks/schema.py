@@ -328,8 +328,18 @@ TABLES = {table.name: table for table in (*STORED_TABLES, USER_DEMOGRAPHICS, WIS
 
 def in_key_order(tables: Collection[Table]) -> list[Table]:
     """Sort tables such that each comes after those that it refers to."""
+    return [table for level in key_levels(tables) for table in level]
+
+
+def key_levels(tables: Collection[Table]) -> list[tuple[Table, ...]]:
+    """Group tables such that each refers only to itself and to those of earlier groups."""
     parents = {table: [other for other in table.parents if other in tables and other != table] for table in tables}
-    return list(TopologicalSorter(parents).static_order())
+    sorter, levels = TopologicalSorter(parents), []
+    sorter.prepare()
+    while level := sorter.get_ready():
+        levels.append(level)
+        sorter.done(*level)
+    return levels
 
 
 class Outcome(StrEnum):
