@@ -13,7 +13,13 @@ from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames that have the same column names."""
+    """All rows of one or more frames that have the same column names.
+
+    Spark analyses both sides of each union anew, so uniting halves is cheaper than adding one frame at a time.
+    """
+    frames = list(frames)
+    if len(frames) > 2:
+        frames = [union_all(frames[: len(frames) // 2]), union_all(frames[len(frames) // 2 :])]
     return reduce(DataFrame.unionByName, frames)
 
 
