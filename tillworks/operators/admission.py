@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.components import connected_components
 from tillworks.operators.frames import union_all
-from tillworks.operators.joins import skew_join
+from tillworks.operators.joins import hashed, skew_join
 from tillworks.sources.scratch import Scratch
 
 # Ordinary traffic is settled within these passes; only long chains of conflicts outlast them.
@@ -51,7 +51,7 @@ def _settle_earliest(state: DataFrame) -> DataFrame:
     """The mentions that were not settled, with what the decisions so far mean for them."""
     claimants = state.where("is_claim AND accepted IS NOT FALSE").groupBy("key")
     firsts = claimants.agg(F.min("turn").alias("claimed"), F.expr("min(turn) FILTER (WHERE accepted) AS taken"))
-    known = skew_join(state.where("NOT settled"), firsts, "key", "left")
+    known = skew_join(state.where("NOT settled"), hashed(firsts), "key", "left")
     known = known.withColumn("is_held", F.expr("(is_held OR taken < turn) IS TRUE"))
 
     is_certain = "(is_held OR (claimed < turn) IS NOT TRUE)"

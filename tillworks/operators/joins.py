@@ -53,6 +53,11 @@ def many_to_many_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str]
     return joined.where(F.col("_is_partner") | (salts == 1)).drop("_piece", "_is_partner")
 
 
+def hashed(other: DataFrame) -> DataFrame:
+    """Have a join hash this side, which has one row per key, rather than sort both. A small one is still broadcast."""
+    return other if fits_broadcast(other) else other.hint("shuffle_hash")
+
+
 def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many pieces to cut each key: one, unless it would fill half a partition. ``None`` if none would.
 

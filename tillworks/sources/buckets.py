@@ -7,7 +7,7 @@ as long as it takes to plan a read or a write, so no metastore is needed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +22,34 @@ def write_bucketed(rows: DataFrame, folder: str, column: str) -> None:
     """Write a new folder with one file for each of as many buckets as the session has shuffle partitions."""
     spark, buckets = rows.sparkSession, shuffle_partitions(rows.sparkSession)
     with _catalog_entry(spark) as name:
-        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+        writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
+        # Keys do not repeat, so Parquet would build a dictionary for each file only to discard it.
+        writer = writer.option(f"parquet.enable.dictionary#{column}", "false")
         writer.saveAsTable(name, "parquet", path=files.qualified(spark, folder))
     layout = {"columns": rows.schema.toNullable().toDDL(), "column": column, "buckets": buckets}
     files.create_json(spark, files.join(folder, _LAYOUT_FILE), layout)
 
 
 def read_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    return _read(spark, _definition(spark, folder), folder)
+
+
+def read_all_bucketed(spark: SparkSession, root: str, names: Iterable[str]) -> list[DataFrame]:
+    """Several folders under ``root``, as one scan for each layout among them. A union would lose their buckets."""
+    alike: dict[str, list[str]] = {}
+    for name in names:
+        alike.setdefault(_definition(spark, files.join(root, name)), []).append(name)
+    patterns = {layout: some[0] if len(some) == 1 else f"{{{','.join(some)}}}" for layout, some in alike.items()}
+    return [_read(spark, layout, files.join(root, pattern)) for layout, pattern in patterns.items()]
+
+
+def _definition(spark: SparkSession, folder: str) -> str:
     layout = files.read_json(spark, files.join(folder, _LAYOUT_FILE))
-    definition = "({columns}) USING parquet CLUSTERED BY ({column}) INTO {buckets} BUCKETS".format(**layout)
-    location = files.qualified(spark, folder).replace("'", r"\'")
+    return "({columns}) USING parquet CLUSTERED BY ({column}) INTO {buckets} BUCKETS".format(**layout)
+
+
+def _read(spark: SparkSession, definition: str, path: str) -> DataFrame:
+    location = files.qualified(spark, path).replace("'", r"\'")
     with _catalog_entry(spark) as name:
         spark.sql(f"CREATE TABLE {name} {definition} LOCATION '{location}'")
         return spark.table(name)

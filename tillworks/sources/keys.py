@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.schema import Kind, Table
 
@@ -39,10 +40,13 @@ def listed(rows: DataFrame, keys: Iterable[str], *others: str) -> DataFrame:
     return rows.selectExpr(f"explode(array({', '.join(keys)})) AS key", *others).where("key IS NOT NULL")
 
 
-def not_held_by(known: DataFrame, messages: DataFrame) -> DataFrame:
-    """The ``known`` keys but for those that are ``held`` from the arrival of one of these messages.
+def not_held_by(known: DataFrame, messages: DataFrame, *alike: str) -> DataFrame:
+    """The ``known`` keys but for those ``held`` from the arrival of one of these messages, equal in columns ``alike``.
 
     Spark would move an anti join below the lookup that made ``known``, and so shuffle all keys of the table.
     """
-    holders = messages.selectExpr("arrival_no AS held", "true AS is_excluded")
-    return known.join(holders, "held", "left").where("is_excluded IS NULL").select("key", "held")
+    holders = messages.selectExpr("arrival_no AS holder", "true AS is_excluded", *alike)
+    # Stored keys have no holder. Joined on that null, they would all meet in one task.
+    spread = known.withColumn("holder", F.expr("coalesce(held, xxhash64(key))"))
+    matched = spread.join(holders, ["holder", *alike], "left")
+    return matched.where("held IS NULL OR is_excluded IS NULL").select("key", "held")

@@ -17,7 +17,7 @@ never seen. Any number of jobs may read a store. Of two that write a table at on
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, field
 
@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillworks.operators.frames import union_all
+from tillworks.operators.joins import hashed
 from tillworks.schema import MESSAGE_SCHEMA, SHOP_USERS, TABLES, USER_DEMOGRAPHICS, Kind, Outcome, Table
 from tillworks.sources import files, keys
-from tillworks.sources.buckets import read_bucketed, write_bucketed
+from tillworks.sources.buckets import read_all_bucketed, read_bucketed, write_bucketed
 from tillworks.sources.tables import TableFolder, conform, empty_frame, nested_demographics
 
 BATCH_NO = T.StructField("batch_no", T.IntegerType())
@@ -207,21 +208,37 @@ class Version:
         return union_all(some.join(latest, table.key, "left").selectExpr(*columns) for some in rows)
 
     def keys(self, table: Table, wanted: DataFrame | None = None, ids_only: bool = False) -> DataFrame:
-        """A table's keys, or at least those ``wanted``: each ``key``, and the arrival from which it is ``held``.
+        """A table's keys, or only those ``wanted``: each ``key``, and the arrival from which it is ``held``.
 
         That is null for stored and final rows. Keys that are in buckets are looked up without being shuffled.
         """
-        spelled = [keys.id_key(table)] if ids_only else keys.own_keys(table)
-        since = self.last_batch(keys_part(table.name))
-        held = "if(is_final, NULL, arrival_no) AS held"
-        recent = keys.listed(self.changes(table.name, since).where(_IS_INSERT), spelled, held)
-        if not since:
-            return recent.union(keys.listed(self.store.starting_rows(table), spelled, "NULL"))
-
-        older = read_bucketed(self.store.spark, *self.folders(keys_part(table.name)))
+        return self.keys_of([table], wanted, [table] if ids_only else [])
+
+    def keys_of(self, tables: Iterable[Table], wanted: DataFrame | None, ids_only: Collection[Table]) -> DataFrame:
+        """The :meth:`keys` of several tables. One join serves the buckets of all."""
+        plain, bucketed, withdrawn = [], [], []
+        for table in tables:
+            spelled = [keys.id_key(table)] if table in ids_only else keys.own_keys(table)
+            since = self.last_batch(keys_part(table.name))
+            if self.folders(table_part(table.name), since):
+                inserts = self.changes(table.name, since).where(_IS_INSERT)
+                plain.append(keys.listed(inserts, spelled, "if(is_final, NULL, arrival_no) AS held"))
+            if not since:
+                plain.append(keys.listed(self.store.starting_rows(table), spelled, "bigint(NULL) AS held"))
+                continue
+            bucketed.append(files.join(keys_part(table.name), *self.parts[keys_part(table.name)]))
+            if self.folders(withdrawn_part(table_part(table.name)), since):
+                withdrawn.append(keys.listed(self.withdrawn(table.name, since), keys.own_keys(table), "arrival_no"))
+
+        recent = [union_all(plain)] if plain else []
+        older = read_all_bucketed(self.store.spark, self.store.root, bucketed)
         if wanted is not None:
-            older = older.join(wanted.select("key").distinct(), "key")
-        return recent.union(keys.not_held_by(older, self.withdrawn(table.name, since)))
+            # Keys begin with their table's name, which makes them slow to sort.
+            asked = hashed(wanted.select("key").distinct())
+            recent, older = ([known.join(asked, "key") for known in some] for some in (recent, older))
+        if withdrawn:
+            older = [keys.not_held_by(union_all(older), union_all(withdrawn), "key")]
+        return union_all([*recent, *older])
 
     def changes(self, name: str, since: int = 0) -> DataFrame:
         """A table's inserts and updates after a batch: its columns, the message's, ``outcome`` and ``batch_no``."""

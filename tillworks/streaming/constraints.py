@@ -25,6 +25,7 @@ from tillworks.streaming.topics import Topic
 
 # A mention's rank is its precedence: the id, then the second key, then the foreign keys.
 ID_RANK = 0
+SECOND_KEY_RANK = 1
 IS_CLAIM = "rank < 2"
 
 
@@ -42,8 +43,7 @@ def held_keys(
     """Those of the mentioned keys that the tables hold, each with the arrival from which it is ``held``."""
     strict = {topic.table for topic in constrained}
     tables = dict.fromkeys([*(topic.table for topic in topics), *(p for t in constrained for p in t.table.parents)])
-    wanted = mentions.select("key").distinct()
-    return union_all(version.keys(table, wanted, ids_only=table not in strict) for table in tables).join(wanted, "key")
+    return version.keys_of(tables, mentions, ids_only=tables.keys() - strict)
 
 
 def judge_ids(mentions: DataFrame, held: DataFrame, topics: Collection[Topic], scratch: Scratch) -> DataFrame:
@@ -60,15 +60,33 @@ def judge_all(
 
     A row that is ``held`` from some arrival on is a parent only to the messages that arrived after it.
     """
-    since = held.groupBy("key").agg(F.min("held").alias("since"), F.bool_or(F.isnull("held")).alias("always"))
-    is_held = f"(if({IS_CLAIM}, always IS NOT NULL, always OR since < arrival_no)) IS TRUE AS is_held"
-    answered = skew_join(mentions, since, "key", "left").selectExpr(
-        "arrival_no", "topic", "rank", "key", f"{turn} AS turn", f"{IS_CLAIM} AS is_claim", is_held
-    )
-    first = violations(answered, scratch).groupBy("arrival_no", "topic").agg(F.min("rank").alias("rank"))
+    offers = _in_doubt(mentions, held).selectExpr("*", f"{turn} AS turn")
+    first = violations(offers, scratch).groupBy("arrival_no", "topic").agg(F.min("rank").alias("rank"))
     return scratch.keep(first.select("arrival_no", "topic", _verdict(topics)))
 
 
+def _in_doubt(mentions: DataFrame, held: DataFrame) -> DataFrame:
+    """The mentions that may fail or bear on another message, with ``is_claim``, ``is_held`` and a short ``key``.
+
+    Most do neither: they need a key that is held, or claim a free one that nothing else mentions. The others are
+    shuffled once for each link of a chain, so their keys are named after the first message that claims them.
+    """
+    mentioned = mentions.selectExpr("key", "1 AS mention", f"if({IS_CLAIM}, arrival_no, NULL) AS claimant")
+    holdings = held.selectExpr("key", "held", "held IS NULL AS always")
+    facts = ("count(mention) AS uses", "min(claimant) AS claimant", "min(held) AS since", "bool_or(always) AS always")
+    per_key = mentioned.unionByName(holdings, allowMissingColumns=True).groupBy("key").agg(*map(F.expr, facts))
+    answered = skew_join(mentions, per_key.hint("shuffle_hash"), "key").selectExpr(
+        "arrival_no",
+        "topic",
+        "rank",
+        "uses",
+        f"coalesce(claimant || if(rank = {SECOND_KEY_RANK}, '+', ''), arrival_no || '?') AS key",
+        f"{IS_CLAIM} AS is_claim",
+        f"(if({IS_CLAIM}, always IS NOT NULL, always OR since < arrival_no)) IS TRUE AS is_held",
+    )
+    return answered.where("if(is_claim, is_held OR uses > 1, NOT is_held)").drop("uses")
+
+
 def _verdict(topics: Collection[Topic]) -> Column:
     """What it means for a message of some ``topic`` to fail at a ``rank``."""
     spelled = "named_struct('outcome', '{}', 'field_name', '{}', 'reason', '{}')".format
