@@ -156,6 +156,26 @@ def test_dividing_a_busy_visitor_changes_no_recommendation(request, spark, odd_f
     assert rows_of(models.recommend_products(spark, odd_folder)) == undivided
 
 
+def test_rows_with_text_ids_never_outnumber_the_views(spark, tmp_path, monkeypatch):
+    products = [{"product_id": f"p{n}", "category_id": f"c{n % 12}", "is_active": True} for n in range(144)]
+    sessions = [{"session_id": f"s{n}", "user_id": f"u{n}"} for n in range(20)]
+    views = [
+        {"session_id": f"s{n // 12}", "product_id": f"p{n % 144}", "view_timestamp": CUTOFF - timedelta(days=1)}
+        for n in range(240)
+    ]
+    join, sizes = recommender.skew_join, []
+
+    def watched(rows, *arguments):
+        if "string" in dict(rows.dtypes).values():
+            sizes.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(recommender, "skew_join", watched)
+    folder = write_shop(tmp_path, products=products, shop_sessions=sessions, product_views=views)
+    assert models.recommend_products(spark, folder).count() == 200
+    assert max(sizes) == len(views)
+
+
 @pytest.mark.parametrize("forecast", [models.predict_cart_abandonment, models.predict_customer_churn])
 def test_forecasts_do_not_look_beyond_the_cutoff(spark, tmp_path, odd_folder, forecast):
     shop = read_shop(odd_folder)

@@ -8,6 +8,9 @@ Where plain popularity is higher, that counts instead.
 Everything rests on *viewings*, the distinct pairs of visitor and product, and on all of them: nothing is pruned.
 The work grows with the viewings, never with pairs of products or with visitors times products. It still finds each
 visitor's exact best products, because those lie at the top of the chart of one of their tastes, or of all products.
+
+Ids are long texts, and would be most of every shuffle. So visitors, products and categories are numbered first, and
+only the recommendations get their ids back.
 """
 
 from __future__ import annotations
@@ -30,10 +33,12 @@ ITERATIONS = 3
 # Each taste starts from this many viewings that are spread like those of its whole category.
 PRIOR_VIEWINGS = 10
 
-_TRAIL = ["user_id", "category_id"]
-_CHART = ["category_id", "taste"]
-_ALL_PRODUCTS = ("'' AS category_id", "-1 AS taste")
-_PLACES_PER_TASK = 10_000
+_TRAIL = ["user_no", "category_no"]
+_CHART = ["category_no", "taste"]
+_VIEWING = ["user_no", "product_no"]
+_ALL_PRODUCTS = ("0L AS category_no", "-1 AS taste")
+# Charts are joined in pages of this many places, of which most trails need only the first.
+_PLACES_PER_PAGE = 16
 
 
 def recommend_products(
@@ -41,44 +46,60 @@ def recommend_products(
 ) -> DataFrame:
     """For each visitor with a view before ``cutoff``, the ``n`` best active products that they have not seen."""
     with Scratch(views.sparkSession) as scratch:
-        viewings = scratch.keep(distinct_viewings(views.where(F.col("view_timestamp") < moment(cutoff)), sessions))
-        trails, probabilities = fit_tastes(viewings, products, scratch)
-        charts = scratch.keep(_charts(viewings, probabilities, products))
-
-        candidates = skew_join(_places_to_try(viewings, trails, n), charts, [*_CHART, "place"])
-        scored = candidates.groupBy("user_id", "product_id").agg(F.max(F.col("weight") * F.col("share")).alias("score"))
-        # Spark keeps only a visitor's best n in every task before it shuffles for this window.
-        rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id"))
-        ranked = scored.join(viewings, ["user_id", "product_id"], "left_anti").withColumn("rec_rank", rank)
-        return checkpoint(ranked.where(F.col("rec_rank") <= n).select("user_id", "rec_rank", "product_id", "score"))
+        named = scratch.keep(distinct_viewings(views.where(F.col("view_timestamp") < moment(cutoff)), sessions))
+        visitors = scratch.keep(named.groupBy("user_id").count().withColumn("user_no", F.monotonically_increasing_id()))
+        user_ids = visitors.select("user_id", "user_no")
+        # Products are numbered in the order of their ids, which breaks ties.
+        product_ids = products.select("product_id").distinct()
+        product_ids = scratch.keep(with_row_number(product_ids, "product_no", ["product_id"]))
+        catalog = scratch.keep(_catalog(products, product_ids))
+        viewings = scratch.keep(skew_join(named, product_ids, "product_id").select("user_id", "product_no"))
+        viewings = scratch.keep(skew_join(viewings, user_ids, "user_id").select(*_VIEWING))
+
+        trails, probabilities = fit_tastes(viewings, catalog, scratch)
+        pages = scratch.keep(_pages(_charts(viewings, visitors, probabilities, catalog)))
+        opened = skew_join(scratch.keep(_pages_to_try(visitors, scratch.keep(trails), n)), pages, [*_CHART, "page"])
+        best = scratch.keep(_best_unseen(opened, viewings, n))
+        with_ids = skew_join(best, product_ids, "product_no").join(user_ids, "user_no")
+        return checkpoint(with_ids.select("user_id", "rec_rank", "product_id", "score"))
 
 
 def distinct_viewings(views: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each ``user_id`` with each ``product_id`` that they have seen, so that a crawler's repeats count for nothing."""
-    looks = views.select("session_id", "product_id").dropna().distinct()
+    looks = views.select("session_id", "product_id", "view_timestamp").dropna(subset=["session_id", "product_id"])
     attributed = skew_join(looks, sessions.select("session_id", "user_id").dropna(), "session_id")
     return attributed.select("user_id", "product_id").distinct()
 
 
-def fit_tastes(viewings: DataFrame, products: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def fit_tastes(viewings: DataFrame, catalog: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Each trail with its ``length`` and best ``taste``, and each viewed product with its probability ``per_taste``."""
-    categories = products.select("product_id", "category_id").dropna()
-    steps = scratch.keep(skew_join(viewings, categories, "product_id"))
+    categories = catalog.select("product_no", "category_no", "vote").dropna()
+    steps = scratch.keep(skew_join(viewings, categories, "product_no"))
 
     # At first each product votes for an arbitrary taste, so trails with products in common start alike.
-    vote = F.pmod(F.xxhash64("product_id"), TASTES)
-    evidence = steps.withColumn("per_taste", F.array(*((vote == taste).cast("double") for taste in range(TASTES))))
+    votes = ((F.col("vote") == taste).cast("double") for taste in range(TASTES))
+    evidence = steps.withColumn("per_taste", F.array(*votes))
     for _ in range(ITERATIONS):
         memberships = _totals(evidence, _TRAIL).select(*_TRAIL, _softmax("per_taste").alias("per_taste"))
-        counts = scratch.keep(_totals(skew_join(steps, memberships, _TRAIL), ["category_id", "product_id"]))
+        counts = scratch.keep(_totals(skew_join(steps, memberships, _TRAIL), ["category_no", "product_no"]))
         probabilities = scratch.keep(_smoothed(counts))
-        logs = probabilities.select("product_id", F.transform("per_taste", lambda p: F.ln(p)).alias("per_taste"))
-        evidence = skew_join(steps, logs, "product_id")
+        logs = probabilities.select("product_no", F.transform("per_taste", lambda p: F.ln(p)).alias("per_taste"))
+        evidence = skew_join(steps, logs, "product_no")
 
     best = "int(array_position(per_taste, array_max(per_taste)) - 1) AS taste"
     return _totals(evidence, _TRAIL).selectExpr(*_TRAIL, "count AS length", best), probabilities
 
 
+def _catalog(products: DataFrame, product_ids: DataFrame) -> DataFrame:
+    """The products by number, each with its category's number and the taste for which it casts its first ``vote``."""
+    numbers = product_ids.withColumnRenamed("product_id", "numbered_id")
+    numbered = products.join(numbers, F.expr("product_id <=> numbered_id"))
+    categories = with_row_number(products.select("category_id").dropna().distinct(), "category_no", ["category_id"])
+    vote = F.pmod(F.xxhash64("product_id"), TASTES).alias("vote")
+    listed = numbered.select("product_no", "category_id", "is_active", vote)
+    return skew_join(listed, categories, "category_id", "left").drop("category_id")
+
+
 def _totals(rows: DataFrame, keys: Sequence[str], viewings: str = "count(*)") -> DataFrame:
     """The ``count`` of viewings and the sums ``per_taste``. As whole millionths, they add up alike in any order."""
     sums = ", ".join(f"sum(bigint(per_taste[{taste}] * 1e6)) / 1e6" for taste in range(TASTES))
@@ -94,31 +115,50 @@ def _softmax(logs: str) -> Column:
 
 
 def _smoothed(counts: DataFrame) -> DataFrame:
-    totals = _totals(counts, ["category_id"], "sum(count)").toDF("category_id", "total", "total_per_taste")
+    totals = _totals(counts, ["category_no"], "sum(count)").toDF("category_no", "total", "total_per_taste")
     prior = PRIOR_VIEWINGS * F.col("count") / F.col("total")
     smoothed = F.zip_with("per_taste", "total_per_taste", lambda own, total: (own + prior) / (total + PRIOR_VIEWINGS))
-    return skew_join(counts, totals, "category_id").select("category_id", "product_id", smoothed.alias("per_taste"))
+    return skew_join(counts, totals, "category_no").select("category_no", "product_no", smoothed.alias("per_taste"))
 
 
-def _charts(viewings: DataFrame, probabilities: DataFrame, products: DataFrame) -> DataFrame:
+def _charts(viewings: DataFrame, visitors: DataFrame, probabilities: DataFrame, catalog: DataFrame) -> DataFrame:
     """The active products by ``place``: for each taste by its probability, and all by their ``share`` of viewings."""
-    active, counts = products.where("is_active").select("product_id"), viewings.groupBy("product_id").count()
-    share = F.zeroifnull(F.col("count") / grand_total(counts, "count")).alias("share")
-    overall = active.join(counts, "product_id", "left").select("product_id", share).selectExpr("*", *_ALL_PRODUCTS)
-    by_taste = probabilities.join(active, "product_id").select(
-        "product_id", "category_id", F.posexplode("per_taste").alias("taste", "share")
+    active, counts = catalog.where("is_active").select("product_no"), viewings.groupBy("product_no").count()
+    share = F.zeroifnull(F.col("count") / grand_total(visitors, "count")).alias("share")
+    overall = active.join(counts, "product_no", "left").select("product_no", share).selectExpr("*", *_ALL_PRODUCTS)
+    by_taste = probabilities.join(active, "product_no").select(
+        "product_no", "category_no", F.posexplode("per_taste").alias("taste", "share")
     )
-    return with_row_number(overall.unionByName(by_taste), "place", [F.desc("share"), "product_id"], _CHART)
+    return with_row_number(overall.unionByName(by_taste), "place", [F.desc("share"), "product_no"], _CHART)
+
+
+def _page_of(place: str) -> str:
+    return f"({place} - 1) div {_PLACES_PER_PAGE}"
+
+
+def _pages(charts: DataFrame) -> DataFrame:
+    entries = F.collect_list(F.struct("place", "product_no", "share")).alias("entries")
+    return charts.groupBy(*_CHART, F.expr(_page_of("place")).alias("page")).agg(entries)
+
 
+def _pages_to_try(visitors: DataFrame, trails: DataFrame, n: int) -> DataFrame:
+    """Of each chart that counts for a visitor, the pages down to a ``depth`` that is sure to hold ``n`` unseen."""
+    own = skew_join(trails, visitors.drop("user_id"), "user_no")
+    own = own.selectExpr("user_no", "length", "length / count AS weight", *_CHART)
+    charts = own.unionByName(visitors.selectExpr("user_no", "count AS length", "1D AS weight", *_ALL_PRODUCTS))
+    pages = f"explode(sequence(0L, {_page_of('depth')})) AS page"
+    return charts.withColumn("depth", F.col("length") + n).selectExpr("user_no", "weight", "depth", *_CHART, pages)
 
-def _places_to_try(viewings: DataFrame, trails: DataFrame, n: int) -> DataFrame:
-    """Of each chart that counts for a visitor, as much of the top as is sure to hold ``n`` unseen products."""
-    visitors = viewings.groupBy("user_id").count()
-    own = skew_join(trails, visitors, "user_id").selectExpr("user_id", "length", "length / count AS weight", *_CHART)
-    charts = own.unionByName(visitors.selectExpr("user_id", "count AS length", "1D AS weight", *_ALL_PRODUCTS))
 
-    depth = F.col("length") + n
-    stretches = charts.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))))
-    places = F.sequence("start", F.least(depth, F.col("start") + _PLACES_PER_TASK - 1))
-    spread = stretches.repartition(*_TRAIL, "start")
-    return spread.select("user_id", "weight", *_CHART, F.explode(places).alias("place"))
+def _best_unseen(opened: DataFrame, viewings: DataFrame, n: int) -> DataFrame:
+    """Each visitor's ``n`` best products on the pages opened for them, but for those that they have seen."""
+    entries = opened.select("user_no", "weight", "depth", F.inline("entries")).where("place <= depth")
+    candidates = entries.selectExpr(*_VIEWING, "weight * share AS score")
+    # A viewing outbids every score of its product, so one grouping both merges the charts and finds what was seen.
+    seen = F.lit(float("inf"))
+    # Few candidates come twice, so grouping them before the shuffle too would only fill memory.
+    bids = candidates.unionByName(viewings.withColumn("score", seen)).repartition(*_VIEWING)
+    unseen = bids.groupBy(*_VIEWING).agg(F.max("score").alias("score")).where(F.col("score") < seen)
+    # Spark keeps only a visitor's best n in every task before it shuffles for this window.
+    rank = F.row_number().over(Window.partitionBy("user_no").orderBy(F.desc("score"), "product_no"))
+    return unseen.withColumn("rec_rank", rank).where(F.col("rec_rank") <= n)
