@@ -10,6 +10,7 @@ from tests.helpers.results import assert_same_rows, rows_of
 from tests.helpers.tables import LOG, deliver, frame, message, raw_message, read_shop, uid
 from tillworks.plans.compaction import compact
 from tillworks.sources import files, keys
+from tillworks.sources.scratch import Scratch
 from tillworks.sources.store import Batch, StaleBatchError, Store
 from tillworks.streaming import codec, constraints, ledger, queries, recall
 from tillworks.streaming.consumer import Consumer
@@ -61,6 +62,22 @@ def test_a_late_message_overturns_a_whole_chain_of_conflicts(store, monkeypatch)
     assert rows_of(version.quarantine("sessions"), "arrival_no", "outcome") == [(n, "key_clash") for n in (1, 3, 5)]
 
 
+def test_a_late_message_copies_the_keys_of_only_its_dependants(store, monkeypatch):
+    topics = [SESSIONS, CARTS]
+    load(store, [message(CARTS, n, n, session_id=uid(n)) for n in range(10, 30)], topics, constrained=topics)
+    keep, copied = Scratch.keep, set()
+
+    def watched(scratch, *arguments):
+        kept = keep(scratch, *arguments)
+        copied.update(row.arrival_no for row in kept.collect() if "shop_sessions:" in str(row))
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", watched)
+    version = load(store, [message(SESSIONS, 1, 17)], topics, constrained=topics)
+    assert rows_of(version.table("carts"), "cart_id") == [(uid(17),)]
+    assert copied == {1, 17}
+
+
 def test_a_displaced_row_is_quarantined_as_it_was_sent(store):
     second = message(CART_ITEMS, 2, 1, unit_price="7.005", cart_id=uid(3).upper(), extra=1)
     load(store, [second], [CART_ITEMS])
